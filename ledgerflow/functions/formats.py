@@ -21,7 +21,7 @@ def format_period(c: Column | str, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -
     """A date as dd/MM/yyyy text. Date and timestamp values are formatted directly;
     text is parsed with the given patterns in turn; unparsable text -> null."""
     c = _col(c)
-    parsed = F.coalesce(*[F.try_to_date(c.cast(T.StringType()), F.lit(f)) for f in formats])
+    parsed = F.coalesce(*[F.try_to_date(c.cast(T.StringType()), f) for f in formats])
     return F.date_format(parsed, "dd/MM/yyyy")
 
 

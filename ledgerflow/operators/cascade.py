@@ -373,6 +373,7 @@ class Classification:
     review: DataFrame
     classified: DataFrame
     cfg: CloseConfig
+    persisted: tuple = ()
 
 
 # Collection rows equal in all of these are one line delivered more than once:
@@ -391,12 +392,16 @@ def route_label(cfg: CloseConfig) -> Column:
 
 def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_overrides: DataFrame,
              class_accounts: DataFrame, class_policy: DataFrame, predictions: DataFrame | None,
-             cfg: CloseConfig, predictions_broadcast: bool | None = None) -> Classification:
+             cfg: CloseConfig, predictions_broadcast: bool | None = None,
+             persist_level=None) -> Classification:
     """Compose the whole cascade lazily; no Spark job runs here except the row-count
     check that decides how predictions are joined.
 
     ``predictions`` None means queue-only mode: review rows are not classified and
-    appear only in ``review``.
+    appear only in ``review``. With ``persist_level`` the two branch results (the
+    collection routes and the class tiers) are persisted, so that a job deriving
+    several outputs scans and classifies the ledger once; lost blocks are rebuilt
+    from lineage.
     """
     kept = exclude_classes(ledger, cfg)
     base = enrich_with_chart(kept, chart, cfg)
@@ -422,6 +427,9 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
         "left_anti",
     ).drop("memo_key", "supplier_key")
     tiers = class_tiers(cascade_in, class_accounts, class_policy, cfg)
+    if persist_level is not None:
+        tiers = tiers.persist(persist_level)
+        routed = routed.persist(persist_level)
     review = tiers.where(F.col("route_rank") == F.lit(cfg.review.rank))
 
     if predictions is None:
@@ -447,19 +455,26 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
         review=review,
         classified=classified,
         cfg=cfg,
+        persisted=(tiers, routed) if persist_level is not None else (),
     )
 
 
 def classify_tables(tables, cfg: CloseConfig, predictions: DataFrame | None = "default",
-                    predictions_broadcast: bool | None = None) -> Classification:
+                    predictions_broadcast: bool | None = None, persist_level=None) -> Classification:
     """``classify`` over a ``LedgerTables`` set; ``predictions`` overrides the set's table."""
     preds = tables.predictions if isinstance(predictions, str) else predictions
     return classify(
         tables.ledger, tables.chart, tables.cost_map, tables.group_overrides, tables.class_accounts,
-        tables.class_policy, preds, cfg, predictions_broadcast,
+        tables.class_policy, preds, cfg, predictions_broadcast, persist_level,
     )
 
 
+def release(c: Classification) -> None:
+    """Drop the persisted branch results of a classification."""
+    for df in c.persisted:
+        df.unpersist()
+
+
 CLASSIFIED_COLUMNS = [
     "row_no", "entry_id", "period", "account", "class_name", "management_account", "package",
     "route", "route_rank", "destination_account", "amount",

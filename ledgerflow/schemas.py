@@ -118,6 +118,14 @@ LANDING_FILES = _struct(
     ("length", T.LongType()),
 )
 
+# The audit table as written by the close (partition column last).
+AUDIT = _struct(
+    ("route", S),
+    ("rows", T.LongType()),
+    ("amount", MONEY),
+    ("period", T.DateType()),
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "ledger_entries": LEDGER,
     "account_chart": CHART,
