@@ -164,7 +164,8 @@ def select_present(df: DataFrame, columns: list[str] | tuple[str, ...], table: s
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast and order a frame to a declared schema; absent columns become typed nulls.
 
-    Numeric NaN is turned into null so that one missing value exists downstream.
+    Numeric NaN is turned into null so that one missing value exists downstream;
+    text that does not parse as the declared type becomes null.
     """
     cols = []
     for f in schema.fields:
@@ -173,7 +174,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             src_type = df.schema[f.name].dataType
             if isinstance(src_type, (T.DoubleType, T.FloatType)):
                 c = F.when(F.isnan(c), F.lit(None)).otherwise(c)
-            if src_type != f.dataType:
+            if isinstance(src_type, T.StringType) and not isinstance(f.dataType, T.StringType):
+                c = c.try_cast(f.dataType)
+            elif src_type != f.dataType:
                 c = c.cast(f.dataType)
             cols.append(c.alias(f.name))
         else:

@@ -27,11 +27,19 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet",
                **options: str) -> DataFrame:
-    """Read one table. A declared schema avoids inference; CSV text keeps codes as text."""
+    """Read one table with a declared schema.
+
+    Typed formats take the schema directly, so nothing is inferred. Delimited
+    text is read by header name with every column as text (codes keep their
+    leading zeros and spaces) and then conformed to the schema by name.
+    """
     reader = spark.read.format(fmt).options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+    if schema is None:
+        return reader.load(path)
+    if fmt == "csv":
+        raw = reader.option("header", options.get("header", "true")).option("inferSchema", "false").load(path)
+        return schemas.conform(raw, schema)
+    return reader.schema(schema).load(path)
 
 
 def ledger_scan(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
