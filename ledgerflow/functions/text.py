@@ -43,6 +43,48 @@ def _fold_non_ascii(values: pd.Series) -> pd.Series:
     return values.map(_fold_one, na_action="ignore")
 
 
+# Blocks whose characters fold one at a time: Basic Latin to Latin Extended-B,
+# the combining diacritical marks and Latin Extended Additional.
+FAST_FOLD_BLOCKS = ((0x0000, 0x024F), (0x0300, 0x036F), (0x1E00, 0x1EFF))
+
+
+def _fast_fold_table() -> tuple[str, str, str]:
+    """(matching, replacement, regex of characters outside the table).
+
+    Built from ``unicodedata`` by rule: every character of the blocks above whose
+    fold is one character or none. Folding such text character by character
+    equals folding it whole (decomposition is per character, combining marks are
+    all removed, and lower-casing in these blocks is context-free), so Spark's
+    ``translate`` folds it exactly on the JVM. Characters whose fold expands
+    (ligatures, fractions, a few letters) are left out and sent to Python.
+    """
+    mapped_from, mapped_to, deleted, domain = [], [], [], []
+    for lo, hi in FAST_FOLD_BLOCKS:
+        for cp in range(lo, hi + 1):
+            ch = chr(cp)
+            folded = _fold_one(ch)
+            if len(folded) > 1:
+                continue
+            domain.append(cp)
+            if folded == ch:
+                continue
+            if folded:
+                mapped_from.append(ch)
+                mapped_to.append(folded)
+            else:
+                deleted.append(ch)
+    ranges, start, prev = [], domain[0], domain[0]
+    for cp in domain[1:] + [-1]:
+        if cp != prev + 1:
+            ranges.append(f"\\x{{{start:X}}}" if start == prev else f"\\x{{{start:X}}}-\\x{{{prev:X}}}")
+            start = cp
+        prev = cp
+    return "".join(mapped_from) + "".join(deleted), "".join(mapped_to), "[^" + "".join(ranges) + "]"
+
+
+FOLD_FROM, FOLD_TO, OUTSIDE_FAST_FOLD = _fast_fold_table()
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -56,13 +98,14 @@ def is_ascii(c: Column | str) -> Column:
 def fold_text(c: Column | str) -> Column:
     """NFKD, drop characters with a non-zero combining class, lower-case; null -> ''.
 
-    ASCII text is folded by Spark's ``lower``; only other values reach Python,
-    because the UDF input is masked to null for them.
+    Text made only of characters in the fast-fold table is folded by Spark's
+    ``translate``; only other values reach Python, because the UDF input is
+    masked to null for the rest.
     """
     c = _col(c)
-    ascii_ = is_ascii(c)
-    slow = _fold_non_ascii(F.when(~ascii_, c))
-    return F.coalesce(F.when(ascii_, F.lower(c)).otherwise(slow), F.lit(""))
+    fast = ~c.rlike(OUTSIDE_FAST_FOLD)
+    slow = _fold_non_ascii(F.when(~fast, c))
+    return F.coalesce(F.when(fast, F.translate(c, FOLD_FROM, FOLD_TO)).otherwise(slow), F.lit(""))
 
 
 def strip_whitespace(c: Column | str) -> Column:

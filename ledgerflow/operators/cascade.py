@@ -398,17 +398,24 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
     check that decides how predictions are joined.
 
     ``predictions`` None means queue-only mode: review rows are not classified and
-    appear only in ``review``. With ``persist_level`` the two branch results (the
-    collection routes and the class tiers) are persisted, so that a job deriving
-    several outputs scans and classifies the ledger once; lost blocks are rebuilt
-    from lineage.
+    appear only in ``review``. With ``persist_level`` the chart-joined lines with
+    their collection keys, the collection routes and the classified rows are
+    persisted, so that a job deriving several outputs scans the ledger and runs
+    the Unicode fold once; lost blocks are rebuilt from lineage.
     """
     kept = exclude_classes(ledger, cfg)
     base = enrich_with_chart(kept, chart, cfg)
+    # Keys are computed once, for collection lines only, and shared by both branches.
+    keyed = with_collection_keys(base, cfg, only_collections=True)
+    if persist_level is not None:
+        keyed = keyed.persist(persist_level)
+    key_cols = ["memo_key", "supplier_key"]
 
-    # Collections branch: only collection rows reach the fold UDF and the dedup shuffle.
-    _, coll = split_collections(base, cfg)
-    matches = cost_map_matches(coll, cost_map, cfg)
+    # Collections branch: only collection rows reach the cost map and the dedup shuffle.
+    coll_keyed = keyed.where(is_collection(cfg))
+    matches = coll_keyed.join(_cost_map_side(cost_map), _cost_map_cond(), "inner").drop(
+        "_cm_memo_key", "_cm_supplier_key", *key_cols
+    )
     overridden = apply_group_override(matches, group_overrides)
     routed = collapse_repeats(overridden, COLLECTION_KEY).withColumns(
         {
@@ -419,16 +426,10 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
     )
 
     # Cascade branch: other lines plus collection lines that missed the cost map.
-    keyed = with_collection_keys(base, cfg, only_collections=True)
-    cm_side = _cost_map_side(cost_map).select("_cm_memo_key", "_cm_supplier_key")
-    cascade_in = keyed.join(
-        cm_side,
-        (F.col("supplier_key") == F.col("_cm_supplier_key")) & (F.col("memo_key") == F.col("_cm_memo_key")),
-        "left_anti",
-    ).drop("memo_key", "supplier_key")
+    # The same cost-map side as above, so Spark builds and broadcasts it once.
+    cascade_in = keyed.join(_cost_map_side(cost_map), _cost_map_cond(), "left_anti").drop(*key_cols)
     tiers = class_tiers(cascade_in, class_accounts, class_policy, cfg)
     if persist_level is not None:
-        tiers = tiers.persist(persist_level)
         routed = routed.persist(persist_level)
     review = tiers.where(F.col("route_rank") == F.lit(cfg.review.rank))
 
@@ -439,13 +440,15 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
 
     cols = routed.columns
     classified = routed.unionByName(decided.select(*cols)).withColumn("route", route_label(cfg))
+    if persist_level is not None:
+        classified = classified.persist(persist_level)
     return Classification(
         ledger=ledger,
         after_exclusion=kept,
         excluded=excluded_lines(ledger, cfg),
         not_in_chart=lines_not_in_chart(kept, chart, cfg),
-        after_chart=base,
-        collections=coll,
+        after_chart=keyed.drop(*key_cols),
+        collections=coll_keyed.drop(*key_cols),
         cost_map_matches=matches,
         lost_collections=groups_without_override(matches, group_overrides),
         overridden=overridden,
@@ -455,7 +458,7 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
         review=review,
         classified=classified,
         cfg=cfg,
-        persisted=(tiers, routed) if persist_level is not None else (),
+        persisted=(keyed, routed, classified) if persist_level is not None else (),
     )
 
 

@@ -68,39 +68,40 @@ def occurrence_number(df: DataFrame, group: list[str], first_order: str, second_
     tie_break nulls first). Null group values form their own group, except that
     rows with a null in a ``null_gives_null`` column get a null number.
 
-    Skew-safe: rows are first cut into chunks of ``second_order // chunk_width``
-    (``second_order`` is an integer position such as row_no), so a group holding
-    a large share of all rows is spread over many tasks. The rows of each chunk
-    are counted (partially aggregated), a running sum over the small table of
-    chunk counts gives each chunk's offset, and a window over (group, chunk)
-    numbers rows within their chunk. No window ever spans a whole group.
+    Skew-safe: rows are cut into chunks of ``second_order // chunk_width``
+    (``second_order`` is an integer position such as row_no) and numbered within
+    (group, first_order, chunk) by a window, so a group holding a large share of
+    all rows is spread over many tasks and no window spans a whole group. Each
+    chunk's offset is the running sum of the sizes of the chunks before it,
+    computed over the small table of chunk sizes. The rows are shuffled once:
+    the chunk sizes are aggregated from the already partitioned window output.
     """
     chunk = F.floor(F.col(second_order) / F.lit(chunk_width)).cast(T.LongType())
-    x = df.withColumn("_chunk", chunk)
     keys = [*group, first_order, "_chunk"]
-    counts = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    order_cols = [F.col(second_order).asc()]
+    if tie_break:
+        order_cols.append(F.col(tie_break).asc_nulls_first())
+    within = Window.partitionBy(*keys).orderBy(*order_cols)
+    local = df.withColumn("_chunk", chunk).withColumn("_local", F.row_number().over(within) - 1)
+    sizes = local.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*group).orderBy(first_order, "_chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
     side = offsets.select(*[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)], "_offset")
     cond = None
     for i, k in enumerate(keys):
-        c = x[k].eqNullSafe(side[f"_ok{i}"])
+        c = local[k].eqNullSafe(side[f"_ok{i}"])
         cond = c if cond is None else cond & c
-    joined = x.join(side, cond, "left").drop(*[f"_ok{i}" for i in range(len(keys))])
-    order_cols = [F.col(second_order).asc()]
-    if tie_break:
-        order_cols.append(F.col(tie_break).asc_nulls_first())
-    within = Window.partitionBy(*keys).orderBy(*order_cols)
-    number = F.row_number().over(within) - 1 + F.col("_offset")
+    joined = local.join(side, cond, "left").drop(*[f"_ok{i}" for i in range(len(keys))])
+    number = F.col("_local") + F.col("_offset")
     if null_gives_null:
         any_null = None
         for g in null_gives_null:
             c = F.col(g).isNull()
             any_null = c if any_null is None else any_null | c
         number = F.when(~any_null, number)
-    return joined.withColumn(out, number.cast(T.IntegerType())).drop("_chunk", "_offset")
+    return joined.withColumn(out, number.cast(T.IntegerType())).drop("_chunk", "_local", "_offset")
 
 
 def occurrence_number_window(df: DataFrame, group: list[str], order: list[Column],

@@ -50,6 +50,19 @@ def ledger_scan(spark: SparkSession, path: str, fmt: str = "parquet", **options:
     return read_table(spark, path, schemas.LEDGER, fmt, **options)
 
 
+def spread_small_scan(df: DataFrame, key: str = "row_no") -> DataFrame:
+    """Hash-spread a scan that plans fewer splits than the cluster has task slots.
+
+    A large ledger arrives in many file splits and is left alone (no shuffle);
+    a small one (a single Parquet row group, say) would otherwise run every
+    narrow step of the cascade in one task. Planning the scan runs no job.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, key)
+    return df
+
+
 def chart_scan(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """The chart of accounts: account -> management account and package, with sheet order."""
     df = read_table(spark, path, schemas.CHART, fmt, **options)

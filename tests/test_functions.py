@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 import unicodedata
 from decimal import Decimal
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import functions as fx
+from ledgerflow.functions.text import FAST_FOLD_BLOCKS
 from tests.oracle import fold_text_py
 
 
@@ -114,3 +116,20 @@ def test_supplier_key(spark, key, expected):
 
 def test_memo_key(spark):
     assert apply(spark, fx.memo_key, ["NF.1-AÇÃO X - Y", "Custas", None]) == ["acaox-y", "custas", ""]
+
+
+def test_fold_text_fast_path_matches_python_over_random_text(spark):
+    rnd = random.Random(11)
+    pools = [range(0x20, 0x7F), range(0xA0, 0x250), range(0x300, 0x370), range(0x1E00, 0x1F00),
+             [0xFB01, 0xFB02, 0x2126, 0x2160, 0x3000, 0xFF21, 0x0130, 0x00BD, 0x03A3, 0x1F600]]
+    values = []
+    for _ in range(3000):
+        n = rnd.randint(0, 12)
+        values.append("".join(chr(rnd.choice(list(rnd.choice(pools)))) for _ in range(n)))
+    values.append(None)
+    assert apply(spark, fx.fold_text, values) == [fold_text_py(v) for v in values]
+
+
+def test_fold_text_table_covers_every_fast_character(spark):
+    values = [chr(cp) for lo, hi in FAST_FOLD_BLOCKS for cp in range(lo, hi + 1)]
+    assert apply(spark, fx.fold_text, values) == [fold_text_py(v) for v in values]
