@@ -399,9 +399,9 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
 
     ``predictions`` None means queue-only mode: review rows are not classified and
     appear only in ``review``. With ``persist_level`` the chart-joined lines with
-    their collection keys, the collection routes and the classified rows are
-    persisted, so that a job deriving several outputs scans the ledger and runs
-    the Unicode fold once; lost blocks are rebuilt from lineage.
+    their collection keys are persisted, so that a job deriving several outputs
+    scans the ledger and runs the Unicode fold once; lost blocks are rebuilt from
+    lineage.
     """
     kept = exclude_classes(ledger, cfg)
     base = enrich_with_chart(kept, chart, cfg)
@@ -429,8 +429,6 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
     # The same cost-map side as above, so Spark builds and broadcasts it once.
     cascade_in = keyed.join(_cost_map_side(cost_map), _cost_map_cond(), "left_anti").drop(*key_cols)
     tiers = class_tiers(cascade_in, class_accounts, class_policy, cfg)
-    if persist_level is not None:
-        routed = routed.persist(persist_level)
     review = tiers.where(F.col("route_rank") == F.lit(cfg.review.rank))
 
     if predictions is None:
@@ -440,8 +438,6 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
 
     cols = routed.columns
     classified = routed.unionByName(decided.select(*cols)).withColumn("route", route_label(cfg))
-    if persist_level is not None:
-        classified = classified.persist(persist_level)
     return Classification(
         ledger=ledger,
         after_exclusion=kept,
@@ -458,7 +454,7 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
         review=review,
         classified=classified,
         cfg=cfg,
-        persisted=(keyed, routed, classified) if persist_level is not None else (),
+        persisted=(keyed,) if persist_level is not None else (),
     )
 
 

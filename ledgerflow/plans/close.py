@@ -28,7 +28,7 @@ from ledgerflow.sources.tables import LedgerTables, ledger_scan, load_tables, ta
 AUDIT_SCHEMA = schemas.AUDIT
 
 OUTPUTS = (
-    "consolidated", "review_queue", "audit", "package_report", "exceptions_accounts",
+    "classified", "consolidated", "review_queue", "audit", "package_report", "exceptions_accounts",
     "exceptions_cost_centers", "stage_metrics",
 )
 
@@ -63,6 +63,11 @@ def run_close(spark: SparkSession, tables: LedgerTables, out_root: str, cfg: Clo
     classifies five routes and only queues review rows; ``"scorer"`` scores the
     review queue with ``scorer`` (default: ``AccountHistoryScorer`` fitted on the
     rule-classified lines) and integrates its predictions.
+
+    The chart-joined lines are persisted while the close runs; the classified
+    rows are written once (``classified``, partitioned by period) and every
+    report is derived from that table, so a lost executor costs at most a
+    re-read, never a re-run of the cascade.
     """
     preds = tables.predictions if mode == "predictions" else None
     c = cz.classify_tables(tables, cfg, predictions=preds, persist_level=StorageLevel.MEMORY_AND_DISK)
@@ -74,16 +79,19 @@ def run_close(spark: SparkSession, tables: LedgerTables, out_root: str, cfg: Clo
             c = with_predictions(c, scorer.score(rp.scorer_input(queue)))
         res = CloseResult(out_root)
         keep = ("period", *cfg.scope_columns)
-        write_partitioned(rp.consolidated_ledger(c.classified, cfg, keep=keep), res.path("consolidated"), keep)
+        write_partitioned(c.classified, res.path("classified"), keep)
+        classified = read_back(spark, res.path("classified")).select(*c.classified.columns)
+        written = cz.Classification(**{**c.__dict__, "classified": classified})
+        write_partitioned(rp.consolidated_ledger(classified, cfg, keep=keep), res.path("consolidated"), keep)
         write_partitioned(queue, res.path("review_queue"), keep)
-        write_partitioned(rp.audit_by_route(c.classified, cfg), res.path("audit"), keep)
-        write_partitioned(rp.package_before_after(c.classified, tables.chart, cfg), res.path("package_report"), keep)
+        write_partitioned(rp.audit_by_route(classified, cfg), res.path("audit"), keep)
+        write_partitioned(rp.package_before_after(classified, tables.chart, cfg), res.path("package_report"), keep)
         write_partitioned(rp.unregistered_accounts(c.not_in_chart, cfg), res.path("exceptions_accounts"), keep)
         write_partitioned(
             rp.unregistered_cost_centers(tables.ledger, tables.cost_centers, cfg),
             res.path("exceptions_cost_centers"), keep,
         )
-        write_partitioned(rp.stage_metrics(c), res.path("stage_metrics"), keep)
+        write_partitioned(rp.stage_metrics(written), res.path("stage_metrics"), keep)
         return res
     finally:
         cz.release(c)
