@@ -115,14 +115,20 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
 
 
 def _sheet_targets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
+    """(sheet name, archive member) of every sheet; without a relationships part
+    the sheets map by position to ``xl/worksheets/sheet<n>.xml``."""
     wb = ET.fromstring(z.read("xl/workbook.xml"))
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    target = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_NS_PKG_REL}Relationship")}
+    names = set(z.namelist())
+    target = {}
+    if "xl/_rels/workbook.xml.rels" in names:
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        target = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_NS_PKG_REL}Relationship")}
     out = []
-    for s in wb.iter(f"{_NS_MAIN}sheet"):
-        t = target.get(s.get(f"{_NS_REL}id"), "")
-        t = t.lstrip("/")
-        out.append((s.get("name"), t if t.startswith("xl/") else "xl/" + t))
+    for i, s in enumerate(wb.iter(f"{_NS_MAIN}sheet"), start=1):
+        t = (target.get(s.get(f"{_NS_REL}id")) or f"worksheets/sheet{i}.xml").lstrip("/")
+        member = t if t.startswith("xl/") else "xl/" + t
+        if member in names:
+            out.append((s.get("name"), member))
     return out
 
 
@@ -134,25 +140,40 @@ def _cell_text(c: ET.Element, shared: list[str]) -> str | None:
     if v is None or v.text is None:
         return None
     if kind == "s":
-        return shared[int(v.text)]
+        i = int(v.text) if v.text.isdigit() else -1
+        return shared[i] if 0 <= i < len(shared) else None
     return v.text
 
 
+def _parsed_sheets(data: bytes):
+    """Shared strings and parsed sheets of a workbook, or None if its parts are
+    not well-formed workbook XML (such a file is reported by the manifest)."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(data)) as z:
+            shared = _shared_strings(z)
+            return shared, [(name, ET.fromstring(z.read(member))) for name, member in _sheet_targets(z)]
+    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, OSError, EOFError):
+        return None
+
+
 def workbook_rows(path: str, data: bytes):
     """Yield (sheet_name, row_number, cells) for every row of every sheet; cell
-    text is kept verbatim (numbers as written, formulas as their cached value)."""
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
-        shared = _shared_strings(z)
-        for name, member in _sheet_targets(z):
-            root = ET.fromstring(z.read(member))
-            for row in root.iter(f"{_NS_MAIN}row"):
-                cells: dict[int, str | None] = {}
-                for i, c in enumerate(row.iter(f"{_NS_MAIN}c")):
-                    m = _CELL_REF.match(c.get("r") or "")
-                    idx = _column_index(m.group(1)) if m else i
-                    cells[idx] = _cell_text(c, shared)
-                width = max(cells) + 1 if cells else 0
-                yield name, int(row.get("r")), [cells.get(i) for i in range(width)]
+    text is kept verbatim (numbers as written, formulas as their cached value).
+    A file whose parts do not parse yields no rows."""
+    parsed = _parsed_sheets(data)
+    if parsed is None:
+        return
+    shared, parsed_sheets = parsed
+    for name, root in parsed_sheets:
+        for n, row in enumerate(root.iter(f"{_NS_MAIN}row"), start=1):
+            cells: dict[int, str | None] = {}
+            for i, c in enumerate(row.iter(f"{_NS_MAIN}c")):
+                m = _CELL_REF.match(c.get("r") or "")
+                idx = _column_index(m.group(1)) if m else i
+                cells[idx] = _cell_text(c, shared)
+            width = max(cells) + 1 if cells else 0
+            number = int(row.get("r")) if (row.get("r") or "").isdigit() else n
+            yield name, number, [cells.get(i) for i in range(width)]
 
 
 def workbook_scan(files: DataFrame, rows_per_batch: int = 10_000) -> DataFrame:

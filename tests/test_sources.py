@@ -206,3 +206,19 @@ def test_ledger_scan_keeps_codes_as_text(spark, scratch):
     df = tables.ledger_scan(spark, path, fmt="csv", header="true")
     rows = df.orderBy("row_no").select("row_no", "account", "cost_center", "amount", "period").collect()
     assert [tuple(r) for r in rows] == [(1, code, " 0101 ", Decimal("12.50"), None), (2, code, "abc", None, None)]
+
+
+def test_workbook_scan_tolerates_broken_workbooks(spark):
+    no_rels = io.BytesIO()
+    with zipfile.ZipFile(no_rels, "w") as z:
+        z.writestr("xl/workbook.xml", '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+                                      '<sheets><sheet name="Base" sheetId="1"/></sheets></workbook>')
+        z.writestr("xl/worksheets/sheet1.xml",
+                   '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+                   '<row r="2"><c r="B2" t="inlineStr"><is><t>x</t></is></c></row></sheetData></worksheet>')
+    junk = io.BytesIO()
+    with zipfile.ZipFile(junk, "w") as z:
+        z.writestr("xl/workbook.xml", "<x>not a workbook</y>")
+    files = files_df(spark, [("norels.xlsx", no_rels.getvalue()), ("junk.xlsx", junk.getvalue())])
+    got = [(r.file_path, r.sheet_name, r.row_number, r.cells) for r in landing.workbook_scan(files).collect()]
+    assert got == [("norels.xlsx", "Base", 2, [None, "x"])]
