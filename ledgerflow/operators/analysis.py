@@ -249,7 +249,8 @@ def package_trend(packages: DataFrame, first_period) -> DataFrame:
         F.col("package").alias("_pp"), F.add_months("period", 1).alias("_pn"), F.col("amount_after").alias("_pa")
     )
     j = cur.join(prev, (F.col("package") == F.col("_pp")) & (F.col("period") == F.col("_pn")), "left")
-    change = F.when(F.col("period") == F.lit(first_period), F.lit(None)).otherwise(
+    first = F.col("period").isNull() | (F.col("period") == F.lit(first_period))
+    change = F.when(first, F.lit(None)).otherwise(
         F.col("amount_after") - F.coalesce(F.col("_pa"), F.lit(0))
     )
     return j.select("package", "period", "amount_after", change.cast(MONEY).alias("change"))
