@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 from ledgerflow.config import CloseConfig
 from ledgerflow.functions.text import fold_text
 from ledgerflow.operators.cascade import Classification
+from ledgerflow.operators.relational import join_null_safe
 from ledgerflow.operators.reports import MONEY, money_sum
 from ledgerflow.schemas import LEDGER_VALUE_COLUMNS
 
@@ -113,13 +114,34 @@ def folded_supplier(cfg: CloseConfig) -> F.Column:
     return F.when(s.isNull() | (s == F.lit(cfg.blank_supplier)), F.lit("")).otherwise(fold_text(s))
 
 
+def top_k_per_group(df: DataFrame, group: str, order: list[F.Column], k: int, key: str,
+                    buckets: int = 64) -> DataFrame:
+    """The first k rows of each group by ``order``, with ``rank`` 1..k.
+
+    Two levels, so a group with very many rows is never sorted in one task:
+    the top k of each (group, hash bucket of ``key``) first, then the top k of
+    the at most ``buckets * k`` survivors per group.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    first = Window.partitionBy(group, "_bucket").orderBy(*order)
+    pre = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") <= k)
+        .drop("_r", "_bucket")
+    )
+    final = Window.partitionBy(group).orderBy(*order)
+    ranked = pre.withColumn("rank", F.row_number().over(final).cast(T.IntegerType()))
+    return ranked.where(F.col("rank") <= k)
+
+
 def top_collection_suppliers(classified: DataFrame, cfg: CloseConfig, k: int = 10) -> DataFrame:
-    """The k suppliers with the largest collection-route amount per period."""
+    """The k suppliers with the largest collection-route amount per period
+    (ties by supplier key)."""
     coll = classified.where(F.col("route_rank") == cfg.collection.rank)
     g = coll.groupBy("period", folded_supplier(cfg).alias("supplier_key")).agg(money_sum().alias("amount"))
-    w = Window.partitionBy("period").orderBy(F.desc("amount"), F.asc("supplier_key"))
-    ranked = g.withColumn("rank", F.row_number().over(w).cast(T.IntegerType()))
-    return ranked.where(F.col("rank") <= k).select("period", "rank", "supplier_key", "amount")
+    top = top_k_per_group(g, "period", [F.desc("amount"), F.asc("supplier_key")], k, "supplier_key")
+    return top.select("period", "rank", "supplier_key", "amount")
 
 
 def fan_out_report(classified: DataFrame) -> DataFrame:
@@ -217,7 +239,7 @@ def prediction_coverage(c: Classification, predictions: DataFrame) -> DataFrame:
     )
     nulls = rev.join(pred.where(F.col("_pa").isNull()), F.col("entry_id") == F.col("_pe"), "inner").groupBy(
         "period").agg(F.count(F.lit(1)).alias("null_account"))
-    per = per.join(nulls, ["period"], "left").select(
+    per = join_null_safe(per, nulls, ["period"]).select(
         "period", "review_lines", "predicted", "not_predicted",
         F.coalesce("null_account", F.lit(0)).cast(T.LongType()).alias("null_account"),
         F.lit(0).cast(T.LongType()).alias("orphans"),

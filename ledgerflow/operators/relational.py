@@ -46,6 +46,25 @@ def three_way_join(left: DataFrame, right: DataFrame, left_on: list[str], right_
     return ThreeWay(left_only, matched, right_only)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join on equally named key columns where null equals null (a null period is
+    a group of its own); the result has one copy of each key column."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns]
+    )
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    joined = left.join(renamed, cond, how)
+    others = [c for c in joined.columns if c not in keys and not c.startswith("_r_")]
+    if how in ("left", "inner"):
+        key_cols = [F.col(k) for k in keys]
+    else:
+        key_cols = [F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in keys]
+    return joined.select(*key_cols, *others)
+
+
 def null_safe_split(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
     """(rows where predicate is true, all other rows, null included)."""
     p = F.coalesce(predicate, F.lit(False))

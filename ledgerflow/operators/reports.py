@@ -16,7 +16,7 @@ from ledgerflow.functions.codes import cv_matrix, erp_index, gc_matrix, numeric_
 from ledgerflow.functions.formats import format_date
 from ledgerflow.functions.text import supplier_memo
 from ledgerflow.operators.cascade import Classification
-from ledgerflow.operators.relational import first_row_per_key, occurrence_number
+from ledgerflow.operators.relational import first_row_per_key, join_null_safe, occurrence_number
 
 MONEY = T.DecimalType(18, 2)
 
@@ -141,11 +141,16 @@ def package_before_after(classified: DataFrame, chart: DataFrame, cfg: CloseConf
     ).agg(F.sum("amount").alias("_amt"))
     before = pre.groupBy(*keys, F.col("_origin").alias("package")).agg(money_sum("_amt").alias("amount_before"))
     after = pre.groupBy(*keys, F.col("_dest").alias("package")).agg(money_sum("_amt").alias("amount_after"))
-    joined = before.join(after, [*keys, "package"], "full")
+    # Null periods are a group of their own, so the sides are aligned null-safely.
+    side = after.select(*[F.col(k).alias(f"_a_{k}") for k in [*keys, "package"]], "amount_after")
+    cond = None
+    for k in [*keys, "package"]:
+        c = F.col(k).eqNullSafe(F.col(f"_a_{k}"))
+        cond = c if cond is None else cond & c
+    joined = before.join(side, cond, "full")
     zero = F.lit(0).cast(MONEY)
     return joined.select(
-        *keys,
-        "package",
+        *[F.coalesce(F.col(k), F.col(f"_a_{k}")).alias(k) for k in [*keys, "package"]],
         F.coalesce("amount_before", zero).alias("amount_before"),
         F.coalesce("amount_after", zero).alias("amount_after"),
     ).orderBy(*keys, "package")
@@ -277,12 +282,12 @@ def dropped_row_summary(c: Classification, predictions: DataFrame | None, ledger
         F.count(F.lit(1)).alias("rows"), money_sum().alias("amount")
     )
     lost_groups = c.lost_collections.groupBy(*keys).agg(F.count_distinct("cost_group").alias("distinct_keys"))
-    lost_sum = lost_lines.join(lost_groups, keys, "left")
+    lost_sum = join_null_safe(lost_lines, lost_groups, keys)
     parts.append(lost_sum.select(*keys, F.lit("no_group_override").alias("step"), "rows", "amount",
                                  "distinct_keys"))
     before = c.overridden.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n0"), F.sum("amount").alias("_a0"))
     after = c.collection_routed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n1"), F.sum("amount").alias("_a1"))
-    merged = before.join(after, keys, "left").select(
+    merged = join_null_safe(before, after, keys).select(
         *keys, F.lit("collections_merged").alias("step"),
         (F.col("_n0") - F.coalesce(F.col("_n1"), F.lit(0))).alias("rows"),
         F.coalesce(F.col("_a0") - F.coalesce(F.col("_a1"), F.lit(0)), F.lit(0)).cast(MONEY).alias("amount"),

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.codes import canonical_key
-from ledgerflow.operators.relational import first_row_per_key, null_safe_split, occurrence_number, three_way_join
+from ledgerflow.operators.analysis import top_k_per_group
+from ledgerflow.operators.relational import (
+    first_row_per_key,
+    join_null_safe,
+    null_safe_split,
+    occurrence_number,
+    three_way_join,
+)
 
 
 def test_three_way_join_on_canonical_keys(spark):
@@ -100,3 +107,25 @@ def test_first_row_per_key_keeps_null_values(spark):
                                "account string, row_no long, package string")
     got = {r.account: (r.row_no, r.package) for r in first_row_per_key(df, "account", "row_no", ["package"]).collect()}
     assert got == {"a": (1, None), "b": (5, "P5")}
+
+
+def test_top_k_per_group_matches_a_full_sort(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["p1", "p2", "p3"]), f"s{i}", rnd.randint(-50, 50)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, key string, v int")
+    got = top_k_per_group(df, "g", [F.desc("v"), F.asc("key")], 10, "key", buckets=7)
+    got = sorted((r.g, r.rank, r.key, r.v) for r in got.collect())
+    want = []
+    for g in ("p1", "p2", "p3"):
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:10]
+        want += [(g, i + 1, r[1], r[2]) for i, r in enumerate(ordered)]
+    assert got == sorted(want)
+
+
+def test_join_null_safe_pairs_null_keys(spark):
+    a = spark.createDataFrame([(None, 1), ("x", 2)], "p string, a int")
+    b = spark.createDataFrame([(None, 10), ("y", 20)], "p string, b int")
+    left = sorted(map(tuple, join_null_safe(a, b, ["p"]).collect()), key=str)
+    assert left == sorted([(None, 1, 10), ("x", 2, None)], key=str)
+    full = sorted(map(tuple, join_null_safe(a, b, ["p"], "full").collect()), key=str)
+    assert full == sorted([(None, 1, 10), ("x", 2, None), ("y", None, 20)], key=str)
