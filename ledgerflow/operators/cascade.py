@@ -185,13 +185,17 @@ def collapse_repeats(rows: DataFrame, key_columns: list[str], carry: list[str] |
     task.
     """
     carry = [c for c in (carry or []) if c not in key_columns]
+    has_chart_row = "chart_row_no" in rows.columns and "chart_row_no" not in key_columns
     aggs = [F.min("row_no").alias("row_no")]
-    if "chart_row_no" in rows.columns and "chart_row_no" not in key_columns:
-        aggs.append(F.min("chart_row_no").alias("chart_row_no"))
     if carry:
-        order = F.struct(F.col("row_no"), *[F.col(c) for c in ("chart_row_no",) if c in rows.columns])
+        if has_chart_row:
+            carry = [*carry, "chart_row_no"]
+        order_cols = ["row_no", "chart_row_no"] if has_chart_row else ["row_no"]
+        order = F.struct(*[F.col(c) for c in order_cols])
         picked = F.min_by(F.struct(*[F.col(c) for c in carry]), order).alias("_picked")
         aggs.append(picked)
+    elif has_chart_row:
+        aggs.append(F.min("chart_row_no").alias("chart_row_no"))
     out = rows.groupBy(*key_columns).agg(*aggs)
     if carry:
         out = out.select(*key_columns, "row_no", *[F.col(f"_picked.{c}").alias(c) for c in carry])
@@ -377,8 +381,10 @@ class Classification:
 
 
 # Collection rows equal in all of these are one line delivered more than once:
-# every ledger column but row_no, the chart columns it carries and the destination.
-COLLECTION_KEY = list(LEDGER_VALUE_COLUMNS) + ["management_account", "package", "destination_account"]
+# every ledger column but row_no, and the destination. The chart columns are
+# carried from the kept row: its first chart row in sheet order.
+COLLECTION_KEY = list(LEDGER_VALUE_COLUMNS) + ["destination_account"]
+COLLECTION_CARRY = ["management_account", "package"]
 
 
 def route_label(cfg: CloseConfig) -> Column:
@@ -417,7 +423,7 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
         "_cm_memo_key", "_cm_supplier_key", *key_cols
     )
     overridden = apply_group_override(matches, group_overrides)
-    routed = collapse_repeats(overridden, COLLECTION_KEY).withColumns(
+    routed = collapse_repeats(overridden, COLLECTION_KEY, COLLECTION_CARRY).withColumns(
         {
             "route_rank": F.lit(cfg.collection.rank).cast(T.IntegerType()),
             "treatment": F.lit(None).cast(T.StringType()),

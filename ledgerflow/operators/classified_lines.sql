@@ -38,13 +38,19 @@ coll_hit AS (
     FROM coll c JOIN cmk k ON c.supplier_key = k.supplier_key AND c.memo_key = k.memo_key
 ),
 rank1 AS (
-    SELECT min(h.row_no) AS row_no, h.entry_id, h.period, h.entry_date, h.shareholder_group, h.account_group,
-        h.account, h.account_name, h.amount, h.memo, h.supplier, h.cost_center, h.cost_center_name,
-        h.class_code, h.class_name, h.original_chart, h.gaap_account, h.legal_entity, h.division, h.area,
-        h.manual_adjustment, h.posted_by, h.classification, h.document, h.loaded_at,
-        h.management_account, h.package, o.destination_account
-    FROM coll_hit h JOIN group_overrides o ON h.cost_group = o.cost_group
-    GROUP BY ALL
+    -- One row per group of rows equal in every ledger column and destination:
+    -- the smallest row_no, with the chart columns of its first chart row.
+    SELECT * EXCLUDE (cost_group, chart_row_no, memo_key, supplier_key, _first) FROM (
+        SELECT h.*, o.destination_account,
+            row_number() OVER (
+                PARTITION BY h.entry_id, h.period, h.entry_date, h.shareholder_group, h.account_group,
+                    h.account, h.account_name, h.amount, h.memo, h.supplier, h.cost_center,
+                    h.cost_center_name, h.class_code, h.class_name, h.original_chart, h.gaap_account,
+                    h.legal_entity, h.division, h.area, h.manual_adjustment, h.posted_by,
+                    h.classification, h.document, h.loaded_at, o.destination_account
+                ORDER BY h.row_no, h.chart_row_no) AS _first
+        FROM coll_hit h JOIN group_overrides o ON h.cost_group = o.cost_group
+    ) WHERE _first = 1
 ),
 casc AS (
     SELECT * FROM base b

@@ -131,3 +131,19 @@ def test_cascade_at_sf0_01(spark, tables_root):
     got = oracle.spark_bag(pc.classify_ledger(spark, root), cols)
     want = oracle.duck_bag(oracle.connect(root), oracle.sql_file("operators/classified_lines.sql"), cols)
     assert got == want, oracle.diff(got, want)
+
+
+def test_collection_line_of_a_doubled_chart_account_merges_to_its_first_chart_row(spark):
+    t = fixtures.tables(spark)
+    repeat = spark.createDataFrame([("A1", "OM9", "P9", 0), ("A1", "OM1", "P5", 9)],
+                                   "account string, management_account string, package string, row_no long")
+    chart = t.chart.unionByName(repeat)
+    c = cz.classify(t.ledger, chart, t.cost_map, t.group_overrides, t.class_accounts, t.class_policy,
+                    t.predictions, fixtures.CONFIG)
+    rank1 = sorted((r.row_no, r.management_account, r.package)
+                   for r in c.classified.where(F.col("route_rank") == 1).collect())
+    # Three chart rows for A1: the collection rows stay one per line, carrying
+    # the chart row that comes first in sheet order (row_no 0).
+    assert rank1 == [(3, "OM9", "P9"), (5, "OM9", "P9")]
+    # Outside collections every chart row still emits its own row.
+    assert c.classified.where(F.col("row_no") == 7).count() == 3
