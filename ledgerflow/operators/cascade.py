@@ -399,7 +399,7 @@ def route_label(cfg: CloseConfig) -> Column:
 def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_overrides: DataFrame,
              class_accounts: DataFrame, class_policy: DataFrame, predictions: DataFrame | None,
              cfg: CloseConfig, predictions_broadcast: bool | None = None,
-             persist_level=None) -> Classification:
+             persist_level=None, materialize=None) -> Classification:
     """Compose the whole cascade lazily; no Spark job runs here except the row-count
     check that decides how predictions are joined.
 
@@ -407,7 +407,8 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
     appear only in ``review``. With ``persist_level`` the chart-joined lines with
     their collection keys are persisted, so that a job deriving several outputs
     scans the ledger and runs the Unicode fold once; lost blocks are rebuilt from
-    lineage.
+    lineage. ``materialize`` (a DataFrame -> DataFrame function such as a
+    checkpoint) is applied to the same intermediate instead.
     """
     kept = exclude_classes(ledger, cfg)
     base = enrich_with_chart(kept, chart, cfg)
@@ -415,6 +416,8 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
     keyed = with_collection_keys(base, cfg, only_collections=True)
     if persist_level is not None:
         keyed = keyed.persist(persist_level)
+    elif materialize is not None:
+        keyed = materialize(keyed)
     key_cols = ["memo_key", "supplier_key"]
 
     # Collections branch: only collection rows reach the cost map and the dedup shuffle.
@@ -465,12 +468,13 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
 
 
 def classify_tables(tables, cfg: CloseConfig, predictions: DataFrame | None = "default",
-                    predictions_broadcast: bool | None = None, persist_level=None) -> Classification:
+                    predictions_broadcast: bool | None = None, persist_level=None,
+                    materialize=None) -> Classification:
     """``classify`` over a ``LedgerTables`` set; ``predictions`` overrides the set's table."""
     preds = tables.predictions if isinstance(predictions, str) else predictions
     return classify(
         tables.ledger, tables.chart, tables.cost_map, tables.group_overrides, tables.class_accounts,
-        tables.class_policy, preds, cfg, predictions_broadcast, persist_level,
+        tables.class_policy, preds, cfg, predictions_broadcast, persist_level, materialize,
     )
 
 

@@ -80,6 +80,21 @@ def first_row_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -
     return out.select(key, *[F.col(f"_first.{c}").alias(c) for c in [order, *columns]])
 
 
+def _group_surrogates(columns: list[str], prefix: str) -> dict[str, Column]:
+    """Non-null stand-ins for possibly null key columns: (is null, value as text).
+
+    Equal for equal values and for two nulls, different otherwise, so plain
+    equality on them is null-safe equality on the originals. Joining on the same
+    columns a window partitioned by lets Spark reuse that partitioning instead of
+    shuffling again.
+    """
+    out = {}
+    for i, c in enumerate(columns):
+        out[f"{prefix}n{i}"] = F.col(c).isNull()
+        out[f"{prefix}v{i}"] = F.coalesce(F.col(c).cast(T.StringType()), F.lit(""))
+    return out
+
+
 def occurrence_number(df: DataFrame, group: list[str], first_order: str, second_order: str,
                       tie_break: str | None = None, null_gives_null: tuple[str, ...] = (),
                       chunk_width: int = 1 << 20, out: str = "occurrence") -> DataFrame:
@@ -92,27 +107,28 @@ def occurrence_number(df: DataFrame, group: list[str], first_order: str, second_
     (group, first_order, chunk) by a window, so a group holding a large share of
     all rows is spread over many tasks and no window spans a whole group. Each
     chunk's offset is the running sum of the sizes of the chunks before it,
-    computed over the small table of chunk sizes. The rows are shuffled once:
-    the chunk sizes are aggregated from the already partitioned window output.
+    computed over the small table of chunk sizes (counted with a map-side partial
+    aggregate). The rows are shuffled once: the offsets are joined back on the
+    window's own partition keys, so only the small offset table moves.
     """
-    chunk = F.floor(F.col(second_order) / F.lit(chunk_width)).cast(T.LongType())
-    keys = [*group, first_order, "_chunk"]
+    gkeys = _group_surrogates(group, "_g")
+    fkeys = _group_surrogates([first_order], "_f")
+    # A null position sorts first, so it gets a chunk before every other.
+    chunk = F.coalesce(F.floor(F.col(second_order) / F.lit(chunk_width)).cast(T.LongType()), F.lit(-1))
+    staged = df.withColumns({**gkeys, **fkeys, "_chunk": chunk})
+    part = [*gkeys, *fkeys, "_chunk"]
     order_cols = [F.col(second_order).asc()]
     if tie_break:
         order_cols.append(F.col(tie_break).asc_nulls_first())
-    within = Window.partitionBy(*keys).orderBy(*order_cols)
-    local = df.withColumn("_chunk", chunk).withColumn("_local", F.row_number().over(within) - 1)
-    sizes = local.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*group).orderBy(first_order, "_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    side = offsets.select(*[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)], "_offset")
-    cond = None
-    for i, k in enumerate(keys):
-        c = local[k].eqNullSafe(side[f"_ok{i}"])
-        cond = c if cond is None else cond & c
-    joined = local.join(side, cond, "left").drop(*[f"_ok{i}" for i in range(len(keys))])
+    within = Window.partitionBy(*part).orderBy(*order_cols)
+    local = staged.withColumn("_local", F.row_number().over(within) - 1)
+    # Orders by the rank's surrogates: null first, then the rank's own order.
+    running = Window.partitionBy(*gkeys).orderBy(
+        F.col("_fn0").desc(), F.col("_first"), "_chunk"
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = staged.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), F.first(first_order).alias("_first"))
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n", "_first")
+    joined = local.join(offsets, part, "inner")
     number = F.col("_local") + F.col("_offset")
     if null_gives_null:
         any_null = None
@@ -120,7 +136,7 @@ def occurrence_number(df: DataFrame, group: list[str], first_order: str, second_
             c = F.col(g).isNull()
             any_null = c if any_null is None else any_null | c
         number = F.when(~any_null, number)
-    return joined.withColumn(out, number.cast(T.IntegerType())).drop("_chunk", "_local", "_offset")
+    return joined.withColumn(out, number.cast(T.IntegerType())).drop(*gkeys, *fkeys, "_chunk", "_local", "_offset")
 
 
 def occurrence_number_window(df: DataFrame, group: list[str], order: list[Column],

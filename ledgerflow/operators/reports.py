@@ -134,26 +134,19 @@ def package_before_after(classified: DataFrame, chart: DataFrame, cfg: CloseConf
     x = classified.join(first, F.col("destination_account") == F.col("_dest_account"), "left")
     none = F.lit(cfg.no_package)
     keys = ["period", *cfg.scope_columns]
-    pre = x.groupBy(
-        *keys,
-        F.coalesce(F.col("package"), none).alias("_origin"),
-        F.coalesce(F.col("_dest_package"), none).alias("_dest"),
-    ).agg(F.sum("amount").alias("_amt"))
-    before = pre.groupBy(*keys, F.col("_origin").alias("package")).agg(money_sum("_amt").alias("amount_before"))
-    after = pre.groupBy(*keys, F.col("_dest").alias("package")).agg(money_sum("_amt").alias("amount_after"))
-    # Null periods are a group of their own, so the sides are aligned null-safely.
-    side = after.select(*[F.col(k).alias(f"_a_{k}") for k in [*keys, "package"]], "amount_after")
-    cond = None
-    for k in [*keys, "package"]:
-        c = F.col(k).eqNullSafe(F.col(f"_a_{k}"))
-        cond = c if cond is None else cond & c
-    joined = before.join(side, cond, "full")
-    zero = F.lit(0).cast(MONEY)
-    return joined.select(
-        *[F.coalesce(F.col(k), F.col(f"_a_{k}")).alias(k) for k in [*keys, "package"]],
-        F.coalesce("amount_before", zero).alias("amount_before"),
-        F.coalesce("amount_after", zero).alias("amount_after"),
-    ).orderBy(*keys, "package")
+    # Each row counts once before (under its origin package) and once after
+    # (under its destination's package): one aggregation gives both columns, and
+    # a package seen on one side only gets 0 on the other.
+    sides = F.array(
+        F.struct(F.lit(True).alias("before"), F.coalesce(F.col("package"), none).alias("package")),
+        F.struct(F.lit(False).alias("before"), F.coalesce(F.col("_dest_package"), none).alias("package")),
+    )
+    pairs = x.select(*keys, "amount", F.explode(sides).alias("_side"))
+    out = pairs.groupBy(*keys, F.col("_side.package").alias("package")).agg(
+        money_sum(F.when(F.col("_side.before"), F.col("amount"))).alias("amount_before"),
+        money_sum(F.when(~F.col("_side.before"), F.col("amount"))).alias("amount_after"),
+    )
+    return out.orderBy(*keys, "package")
 
 
 # ---------------------------------------------------------------- exceptions

@@ -9,7 +9,7 @@ from ledgerflow.config import DEFAULT_CONFIG
 from ledgerflow.operators import analysis as an
 from ledgerflow.operators import cascade as cz
 from ledgerflow.operators import reports as rp
-from ledgerflow.plans.classification import classification
+from ledgerflow.plans.classification import classification, shared_classification
 from ledgerflow.sources.tables import load_tables
 
 
@@ -67,7 +67,7 @@ def fan_out_report(spark: SparkSession, root: str) -> DataFrame:
 
 def conservation_check(spark: SparkSession, root: str) -> DataFrame:
     """Money and rows in against out per period, with the reconciliation flag."""
-    return an.conservation_check(classification(spark, root))
+    return an.conservation_check(shared_classification(spark, root))
 
 
 def prediction_coverage(spark: SparkSession, root: str) -> DataFrame:

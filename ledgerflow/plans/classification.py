@@ -16,6 +16,7 @@ from ledgerflow.operators import cascade as cz
 from ledgerflow.operators.relational import three_way_join as three_way
 from ledgerflow.operators.reports import chart_first_package, with_occurrence
 from ledgerflow.schemas import LEDGER_VALUE_COLUMNS
+from ledgerflow.session import checkpointed
 from ledgerflow.sources.tables import load_tables
 
 
@@ -24,6 +25,15 @@ def classification(spark: SparkSession, root: str, cfg: CloseConfig = DEFAULT_CO
     return cz.classify_tables(load_tables(spark, root), cfg)
 
 
+def shared_classification(spark: SparkSession, root: str, cfg: CloseConfig = DEFAULT_CONFIG,
+                          **kw) -> cz.Classification:
+    """The cascade for jobs that read it more than once (several branches, or a
+    numbering that joins the rows with their own counts): the chart-joined lines
+    with their collection keys are checkpointed first, so the ledger scan and the
+    Unicode fold run once per job and every branch starts from the written copy."""
+    return cz.classify_tables(load_tables(spark, root, **kw), cfg, materialize=checkpointed)
+
+
 def classify_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Route and destination of every kept ledger line, all periods."""
     return classification(spark, root).classified.select(*cz.CLASSIFIED_COLUMNS)
@@ -187,12 +197,12 @@ def first_row_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 def occurrence_number(spark: SparkSession, root: str) -> DataFrame:
     """Occurrence numbers of the classified rows of each (period, entry id)."""
-    c = classification(spark, root)
+    c = shared_classification(spark, root)
     return with_occurrence(c.classified, DEFAULT_CONFIG).select("row_no", "entry_id", "route_rank", "occurrence")
 
 
 def erp_index(spark: SparkSession, root: str) -> DataFrame:
     """ERP index of every classified row: the id, suffixed from its second occurrence on."""
-    c = classification(spark, root)
+    c = shared_classification(spark, root)
     x = with_occurrence(c.classified, DEFAULT_CONFIG)
     return x.select("row_no", "entry_id", "occurrence", erp_index_col("entry_id", "occurrence").alias("output"))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "ledgerflow.output.dir"
 
@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files of a job are removed once its DataFrames are garbage.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -67,3 +69,26 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work root for one run of a job."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder: ``spark.checkpoint.dir`` when the cluster
+    names one, else a ``checkpoints`` folder under the shared work root."""
+    sc = spark.sparkContext
+    d = _checkpoint_dir(spark)
+    if not d:
+        d = os.path.join(work_root(spark), "checkpoints")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+    return sc.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the session's checkpoint folder.
+
+    Jobs that read one intermediate several times use it so the work before it
+    runs once; the written copy also cuts the lineage, so a lost executor costs a
+    re-read, not a re-run.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
