@@ -66,3 +66,40 @@ def test_composing_runs_no_job(spark):
     rp.consolidated_ledger(c.classified, fixtures.CONFIG)
     rp.package_before_after(c.classified, t.chart, fixtures.CONFIG)
     assert len(tracker.getJobIdsForGroup(None)) == before
+
+
+def _exchanges_above(plan: str, marker: str) -> int:
+    """Exchanges on the path from the first plan line containing ``marker`` up to
+    the root of the tree text."""
+    lines = plan.splitlines()
+    i = next(n for n, line in enumerate(lines) if marker in line)
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :|+-"))
+
+    count, level = 0, depth(lines[i])
+    for line in reversed(lines[:i]):
+        if depth(line) < level:
+            level = depth(line)
+            count += "Exchange" in line
+    return count
+
+
+def test_numbered_rows_are_shuffled_once(spark, tmp_path):
+    from ledgerflow.operators.relational import occurrence_number
+
+    path = str(tmp_path / "rows")
+    spark.range(200).selectExpr(
+        "id % 7 AS e", "id AS row", "CAST(id % 3 AS INT) AS rank", "CAST(id AS STRING) AS d"
+    ).write.parquet(path)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = occurrence_number(spark.read.parquet(path), ["e"], "rank", "row", tie_break="d")
+        plan = physical_plan(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    # The scan that carries every column (d included) feeds the numbering window
+    # and then the join with the offsets: one shuffle on that path.
+    assert _exchanges_above(plan, "ReadSchema: struct<e:bigint,row:bigint,rank:int,d:string>") == 1
+    assert sorted(r.occurrence for r in df.where("e = 3").collect()) == list(range(29))
