@@ -22,7 +22,7 @@ from ledgerflow.sources.tables import load_tables
 
 def classification(spark: SparkSession, root: str, cfg: CloseConfig = DEFAULT_CONFIG) -> cz.Classification:
     """The cascade over the tables under ``root`` with supplied predictions."""
-    return cz.classify_tables(load_tables(spark, root), cfg)
+    return cz.classify_tables(load_tables(spark, root, spread_ledger=True), cfg)
 
 
 def shared_classification(spark: SparkSession, root: str, cfg: CloseConfig = DEFAULT_CONFIG,
@@ -31,7 +31,7 @@ def shared_classification(spark: SparkSession, root: str, cfg: CloseConfig = DEF
     numbering that joins the rows with their own counts): the chart-joined lines
     with their collection keys are checkpointed first, so the ledger scan and the
     Unicode fold run once per job and every branch starts from the written copy."""
-    return cz.classify_tables(load_tables(spark, root, **kw), cfg, materialize=checkpointed)
+    return cz.classify_tables(load_tables(spark, root, spread_ledger=True, **kw), cfg, materialize=checkpointed)
 
 
 def classify_ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -105,21 +105,21 @@ def _audit_back(spark: SparkSession, res: CloseResult) -> DataFrame:
 def close_period(spark: SparkSession, root: str) -> DataFrame:
     """Whole close with supplied predictions; returns the audit read back."""
     out = os.path.join(work_root(spark), "close_period")
-    res = run_close(spark, load_tables(spark, root), out)
+    res = run_close(spark, load_tables(spark, root, spread_ledger=True), out)
     return _audit_back(spark, res)
 
 
 def close_period_queue_only(spark: SparkSession, root: str) -> DataFrame:
     """Close without predictions: five routes classified, review lines only queued."""
     out = os.path.join(work_root(spark), "close_period_queue_only")
-    res = run_close(spark, load_tables(spark, root, with_predictions=False), out, mode="queue_only")
+    res = run_close(spark, load_tables(spark, root, with_predictions=False, spread_ledger=True), out, mode="queue_only")
     return _audit_back(spark, res)
 
 
 def close_period_with_scorer(spark: SparkSession, root: str) -> DataFrame:
     """Close whose review lines are scored by a model fitted on the rule-classified lines."""
     out = os.path.join(work_root(spark), "close_period_with_scorer")
-    res = run_close(spark, load_tables(spark, root, with_predictions=False), out, mode="scorer")
+    res = run_close(spark, load_tables(spark, root, with_predictions=False, spread_ledger=True), out, mode="scorer")
     return _audit_back(spark, res)
 
 

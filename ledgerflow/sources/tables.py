@@ -139,8 +139,13 @@ class LedgerTables:
 
 
 def load_tables(spark: SparkSession, root: str, with_predictions: bool = True,
-                with_registry: bool = True) -> LedgerTables:
-    """Load the standard table set stored as ``<root>/<name>.parquet``."""
+                with_registry: bool = True, spread_ledger: bool = False) -> LedgerTables:
+    """Load the standard table set stored as ``<root>/<name>.parquet``.
+
+    ``spread_ledger`` hash-spreads a ledger scan that plans fewer splits than
+    the session has task slots (see ``spread_small_scan``); jobs that run the
+    whole cascade use it, so a small ledger is not classified by one task.
+    """
     def p(name: str) -> str:
         return table_path(root, name)
 
@@ -150,8 +155,9 @@ def load_tables(spark: SparkSession, root: str, with_predictions: bool = True,
     registry = None
     if with_registry:
         registry = optional_registry_scan(spark, p("cost_center_registry"))
+    ledger = ledger_scan(spark, p("ledger_entries"))
     return LedgerTables(
-        ledger=ledger_scan(spark, p("ledger_entries")),
+        ledger=spread_small_scan(ledger) if spread_ledger else ledger,
         chart=chart_scan(spark, p("account_chart")),
         cost_map=cost_map_scan_table(spark, p("cost_mappings")),
         group_overrides=group_overrides_scan(spark, p("group_overrides")),
