@@ -265,17 +265,19 @@ def review_backlog_by_class(review: DataFrame, class_policy: DataFrame) -> DataF
 
 def package_trend(packages: DataFrame, first_period) -> DataFrame:
     """Per (package, period): amount after reclassification and its change from the
-    package's previous calendar month (missing month = 0; first month of the data null)."""
+    package's previous calendar month (missing month = 0; first month of the data null).
+
+    A lag over each package's periods: the input is already aggregated, so a
+    window holds one row per period of one package, and the report reads its
+    input once.
+    """
+    w = Window.partitionBy("package").orderBy("period")
     cur = packages.select("package", "period", "amount_after")
-    prev = cur.select(
-        F.col("package").alias("_pp"), F.add_months("period", 1).alias("_pn"), F.col("amount_after").alias("_pa")
-    )
-    j = cur.join(prev, (F.col("package") == F.col("_pp")) & (F.col("period") == F.col("_pn")), "left")
+    prev_period, prev_amount = F.lag("period").over(w), F.lag("amount_after").over(w)
+    month_before = F.when(prev_period == F.add_months("period", -1), prev_amount).otherwise(F.lit(0))
     first = F.col("period").isNull() | (F.col("period") == F.lit(first_period))
-    change = F.when(first, F.lit(None)).otherwise(
-        F.col("amount_after") - F.coalesce(F.col("_pa"), F.lit(0))
-    )
-    return j.select("package", "period", "amount_after", change.cast(MONEY).alias("change"))
+    change = F.when(first, F.lit(None)).otherwise(F.col("amount_after") - month_before)
+    return cur.select("package", "period", "amount_after", change.cast(MONEY).alias("change"))
 
 
 def cost_center_exception_trend(exceptions: DataFrame) -> DataFrame:
