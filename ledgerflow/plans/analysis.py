@@ -73,8 +73,7 @@ def conservation_check(spark: SparkSession, root: str) -> DataFrame:
 def prediction_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How supplied predictions cover the review lines of each period."""
     t = load_tables(spark, root)
-    c = cz.classify_tables(t, DEFAULT_CONFIG)
-    return an.prediction_coverage(c, t.predictions)
+    return an.prediction_coverage(shared_classification(spark, root), t.predictions)
 
 
 def review_backlog_by_class(spark: SparkSession, root: str) -> DataFrame:

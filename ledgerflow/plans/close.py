@@ -21,7 +21,7 @@ from ledgerflow.config import DEFAULT_CONFIG, CloseConfig
 from ledgerflow.operators import cascade as cz
 from ledgerflow.operators import reports as rp
 from ledgerflow.operators.scoring import AccountHistoryScorer, Scorer
-from ledgerflow.session import new_run_dir, work_root
+from ledgerflow.session import checkpointed, new_run_dir, work_root
 from ledgerflow.sinks.writers import audit_json, package_json, read_back, write_dataset, write_partitioned
 from ledgerflow.sources.tables import LedgerTables, ledger_scan, load_tables, table_path
 
@@ -150,9 +150,12 @@ def ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- sinks and merges
 
 
-def _classification(spark: SparkSession, root: str, **kw) -> tuple[LedgerTables, cz.Classification]:
-    t = load_tables(spark, root, **kw)
-    return t, cz.classify_tables(t, DEFAULT_CONFIG)
+def _classification(spark: SparkSession, root: str, shared: bool = False,
+                    **kw) -> tuple[LedgerTables, cz.Classification]:
+    """The tables and their classification; ``shared`` checkpoints the keyed
+    lines first, for jobs that read the classification more than once."""
+    t = load_tables(spark, root, spread_ledger=True, **kw)
+    return t, cz.classify_tables(t, DEFAULT_CONFIG, materialize=checkpointed if shared else None)
 
 
 def upsert_by_period(df: DataFrame, table: str) -> None:
@@ -163,7 +166,7 @@ def upsert_by_period(df: DataFrame, table: str) -> None:
 def upsert_consolidated(spark: SparkSession, root: str) -> DataFrame:
     """Apply one run's consolidated rows twice to an empty cumulative table."""
     table = os.path.join(new_run_dir(spark, "cumulative"), "consolidated")
-    _, c = _classification(spark, root)
+    _, c = _classification(spark, root, shared=True)
     rows = rp.consolidated_ledger(c.classified, DEFAULT_CONFIG, keep=("period",))
     upsert_by_period(rows, table)
     upsert_by_period(rows, table)
@@ -173,7 +176,7 @@ def upsert_consolidated(spark: SparkSession, root: str) -> DataFrame:
 def review_queue_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write the review queue per period (twice, as a rerun) and read it back."""
     path = os.path.join(new_run_dir(spark, "review_queue"), "review_queue")
-    _, c = _classification(spark, root, with_predictions=False)
+    _, c = _classification(spark, root, with_predictions=False, shared=True)
     queue = rp.review_queue(c.review)
     write_partitioned(queue, path)
     write_partitioned(queue, path)
@@ -183,7 +186,7 @@ def review_queue_sink(spark: SparkSession, root: str) -> DataFrame:
 def consolidated_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write the consolidated ledger partitioned by period and read it back."""
     path = os.path.join(new_run_dir(spark, "consolidated"), "consolidated")
-    _, c = _classification(spark, root)
+    _, c = _classification(spark, root, shared=True)
     write_partitioned(rp.consolidated_ledger(c.classified, DEFAULT_CONFIG, keep=("period",)), path)
     return read_back(spark, path).select("period", "erp_index", "destination_account", "amount")
 
@@ -219,7 +222,7 @@ def exceptions_sink(spark: SparkSession, root: str) -> DataFrame:
 def report_json_sink(spark: SparkSession, root: str) -> DataFrame:
     """Audit and package totals of the whole input as JSON records (money as
     Brazilian text), one per route and one per package."""
-    t, c = _classification(spark, root)
+    t, c = _classification(spark, root, shared=True)
     cfg = DEFAULT_CONFIG
     audit = c.classified.groupBy("route").agg(F.count("entry_id").alias("rows"), rp.money_sum().alias("amount"))
     pkg = rp.package_before_after(c.classified.withColumn("period", F.lit(None).cast(T.DateType())), t.chart, cfg)
