@@ -58,7 +58,10 @@ def close_batch(rules: LedgerTables, state: str, cfg: CloseConfig = DEFAULT_CONF
         spark = batch.sparkSession
         staged = batch.withColumn("batch", F.lit(batch_id))
         write_partitioned(staged, lines_path, ("period", "batch"))
-        periods = [r["period"] for r in batch.select("period").distinct().collect()]
+        # The periods this batch touched, from the staged folder names: partition
+        # columns only, so no data is read again (at most one row per period).
+        mine = read_back(spark, lines_path).where(F.col("batch") == F.lit(batch_id))
+        periods = [r["period"] for r in mine.select("period").distinct().collect()]
         if not periods:
             return
         lines = read_back(spark, lines_path).where(_period_filter(periods)).drop("batch")
