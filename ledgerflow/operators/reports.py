@@ -211,20 +211,19 @@ def stage_metrics(c: Classification, consolidated_columns: int = len(CONSOLIDATE
         F.count(F.lit(1)).alias("ledger"), F.count_if(~excluded).alias("after_exclusion")
     )
     width = len(c.after_exclusion.columns)
-    a = ledger_counts.select(*keys, F.lit("ledger").alias("stage"), F.col("ledger").alias("rows"),
-                             F.lit(width).alias("columns"))
-    b = ledger_counts.select(*keys, F.lit("after_exclusion").alias("stage"),
-                             F.col("after_exclusion").alias("rows"), F.lit(width).alias("columns"))
-    parts = [a, b]
+
+    def stages(counts: DataFrame, names: list[str], columns: int) -> DataFrame:
+        # One output row per stage from one aggregate row; a select per stage
+        # would let Spark prune each copy differently and scan the input twice.
+        long = counts.unpivot(keys, names, "stage", "rows")
+        return long.select(*keys, "stage", "rows", F.lit(columns).alias("columns"))
+
+    parts = [stages(ledger_counts, ["ledger", "after_exclusion"], width)]
     coll = F.coalesce(F.col("shareholder_group").contains(cfg.collection_marker), F.lit(False))
     base_counts = c.after_chart.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("after_chart"), F.count_if(coll).alias("collections")
     )
-    bw = len(c.after_chart.columns)
-    parts.append(base_counts.select(*keys, F.lit("after_chart").alias("stage"), F.col("after_chart").alias("rows"),
-                                    F.lit(bw).alias("columns")))
-    parts.append(base_counts.select(*keys, F.lit("collections").alias("stage"), F.col("collections").alias("rows"),
-                                    F.lit(bw).alias("columns")))
+    parts.append(stages(base_counts, ["after_chart", "collections"], len(c.after_chart.columns)))
     parts.append(_count_by_period(c.cascade_input, "cascade_input", cfg))
     cw = len(c.classified.columns)
     routes = c.classified.groupBy(*keys, "route_rank", "route").agg(F.count(F.lit(1)).alias("rows"))
