@@ -5,10 +5,13 @@ Every function takes (spark, folder of <table>.parquet files).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination
+from ledgerflow.llm import contamination, mixing, personal_data, quality_rules, token_counts, warc
+from ledgerflow.session import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +40,59 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         contaminated().alias("contaminated"),
         "spans",
     )
+
+
+def _spans_text(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the personal data found by pattern and the words that reveal it."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    order = F.create_map(*[F.lit(x) for pair in zip((*personal_data.KINDS, "generalise", "remove"), range(6), strict=True) for x in pair])
+    placed = F.transform(F.concat("base", "revealing"), lambda s: F.struct(s["start"].alias("start"), order[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
+    return found.select(
+        "doc_id",
+        *map(number, personal_data.KINDS),
+        F.sha2(_spans_text(F.col("base")), 256).alias("base_sha256"),
+        _spans_text(F.array_sort(placed)).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What the training mix takes of each document, in the order in which it is first due."""
+    mixed = mixing.mix(_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    first = F.get("positions", F.lit(0))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", first.alias("position")).orderBy(F.col("position").asc_nulls_last(), "doc_id")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the rules' counts and whether it is kept.
+
+    Texts under ten words, or with over a fifth of their words repeated, always go.
+    """
+    judged = quality_rules.judged(_table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "p_good"
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 2048."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), path)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to whole-file gzip archives, normalised, and read back by their index."""
+    pages, target = _table(spark, folder, "pages"), new_run_dir(spark, "archives")
+    kind = pages.schema["page_id"].dataType.simpleString()
+    captured = warc.capture(pages, f"{target}/captured")
+    archives = warc.normalise(captured.select("archive"), f"{target}/captured", f"{target}/normalised", warc.repeated_payloads(captured, kind))
+    return warc.read_pages(archives, f"{target}/normalised").select(
+        F.col("page").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to")
+    )
