@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, mixing, personal_data, quality_rules, token_counts, warc
+from ledgerflow.llm import contamination, mixing, personal_data, quality_rules, simhash, token_counts, warc
 from ledgerflow.session import new_run_dir
 
 
@@ -96,3 +96,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_pages(archives, f"{target}/normalised").select(
         F.col("page").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to")
     )
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its fingerprint and its group of near-duplicates."""
+    return simhash.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
