@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, mixing, personal_data, quality_rules, simhash, token_counts, warc
+from ledgerflow.llm import contamination, mixing, neighbours, personal_data, quality_rules, samples, simhash, token_counts, toxicity, warc
 from ledgerflow.session import new_run_dir
 
 
@@ -101,3 +101,28 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its fingerprint and its group of near-duplicates."""
     return simhash.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
+
+
+MOST_LABELLED = 6000
+
+
+def _scored(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", _in_fold(0).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> toxicity.SpanTagger:
+    """A span tagger learned from up to ``MOST_LABELLED`` labelled documents outside the held-out fold."""
+    docs = _table(spark, folder, "documents") if docs is None else docs
+    return toxicity.train(*samples.labelled_texts(docs, _table(spark, folder, "labels"), "toxic", ~_in_fold(0), MOST_LABELLED))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that it is toxic."""
+    return _scored(toxicity.toxic_spans(_table(spark, folder, "documents"), toxicity_model(spark, folder)), 0.5)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that it is of good quality."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = neighbours.fit(*samples.labelled_texts(docs, labels, "quality", ~_in_fold(0), MOST_LABELLED))
+    return _scored(neighbours.quality_scores(docs, model), 0.3)
