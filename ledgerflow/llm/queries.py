@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, mixing, neighbours, personal_data, quality_rules, samples, simhash, token_counts, toxicity, warc
+from ledgerflow.llm import contamination, language_model, mixing, neighbours, personal_data, quality_rules, samples, simhash, token_counts, toxicity, warc
 from ledgerflow.session import new_run_dir
 
 
@@ -126,3 +126,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     model = neighbours.fit(*samples.labelled_texts(docs, labels, "quality", ~_in_fold(0), MOST_LABELLED))
     return _scored(neighbours.quality_scores(docs, model), 0.3)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability by word counts and by the recurrent network."""
+    docs = _table(spark, folder, "documents")
+    model, counts = language_model.train(docs.where(~_in_fold(1)))
+    scores = language_model.score_texts(docs, model, counts)
+    return scores.select("doc_id", _in_fold(1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
