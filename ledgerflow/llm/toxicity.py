@@ -165,15 +165,15 @@ class Emissions(dict):
         return value
 
 
-def toxic_spans(docs: DataFrame, tagger: SpanTagger, doc_id: str = "doc_id", text_col: str = "text", likely: float = 0.5, lanes: int = 1024) -> DataFrame:
-    """One row per document: its id, ``score`` (0 to 1) and ``spans`` of words that are ``likely`` toxic.
+def toxic_spans(docs: DataFrame, tagger: SpanTagger, doc_id: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = (), likely: float = 0.5, lanes: int = 1024) -> DataFrame:
+    """One row per document: its id, the ``keep`` columns, ``score`` (0 to 1) and ``spans`` of words that are ``likely`` toxic.
 
     Whole texts are read. Spans count characters, end exclusive; neighbouring toxic words
     share one. A null or empty text has no spans and the score of a clean text.
     Repeated documents each get a row; an empty table gives an empty result.
     """
     model = docs.sparkSession.sparkContext.broadcast(tagger)
-    read = docs.select(F.col(text_col).cast("string").alias("__text"), F.col(doc_id))
+    read = docs.select(F.col(text_col).cast("string").alias("__text"), F.col(doc_id), *[F.col(c) for c in keep])
 
     def spans(text: bytes, hit: np.ndarray) -> list[dict[str, int]]:
         edge = np.diff(np.r_[0, hit, 0])
@@ -193,7 +193,7 @@ def toxic_spans(docs: DataFrame, tagger: SpanTagger, doc_id: str = "doc_id", tex
                 hits = (p >= likely).astype(np.int8)
                 any_ = sums(hits, lengths) > 0
                 found = [spans(t, hits[a : a + n]) if h else [] for t, a, n, h in zip(texts[part], starts, lengths, any_, strict=True)]
-                yield pa.record_batch([batch.column(1).slice(part.start, len(words)), pa.array(score), pa.array(found, SPANS)], names=["__id", "score", "spans"])
+                yield pa.record_batch([*batch.slice(part.start, len(words)).columns[1:], pa.array(score), pa.array(found, SPANS)], names=[*batch.schema.names[1:], "score", "spans"])
 
-    kind = read.schema[1].dataType.simpleString()
-    return read.mapInArrow(tag, f"__id {kind}, score double, spans array<struct<start: long, end: long>>").withColumnRenamed("__id", doc_id)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema.fields[1:])
+    return read.mapInArrow(tag, f"{columns}, score double, spans array<struct<start: long, end: long>>")
