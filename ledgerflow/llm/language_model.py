@@ -52,12 +52,31 @@ class Shape:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    """The logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _chosen(logits: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probability of one column in each row of ``logits`` (changed to their exponents), and the rows' sums.
+
+    States lie between -1 and 1, so exponents of the logits don't overflow.
+    """
+    rows = np.arange(len(at))
+    own = logits[rows, at]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
+    return own - np.log(total), total, rows
+
+
+def _miss(powers: np.ndarray, total: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How the log-probability changes with each logit."""
+    powers /= -total[:, None]
+    powers[rows, at] += 1
+    return powers
 
 
 class Network:
@@ -66,18 +85,20 @@ class Network:
     def __init__(self, shape: Shape, flat: np.ndarray):
         self.shape, self.flat, self.p = shape, flat, shape.parts(flat)
 
-    def forward(self, symbols: np.ndarray, first: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """States after each step. ``symbols`` are the inputs; a text's first step starts from zero."""
+    def forward(self, symbols: np.ndarray, first: np.ndarray, h: np.ndarray, keep: bool = True) -> tuple[np.ndarray, list]:
+        """States after each step, and what ``backward`` needs if ``keep``. ``symbols`` are the inputs; a text's first step starts from zero."""
         n, again = self.shape.hidden, self.p["again"]
         given = self.p["table"][symbols]
         states, kept = np.empty((*symbols.shape, n), np.float32), []
         for t in range(len(symbols)):
-            h = h * ~first[t][:, None]
+            if first[t].any():
+                h = h * ~first[t][:, None]
             back = h @ again
             gates = _sigmoid(given[t, :, : 2 * n] + back[:, : 2 * n])
             z, r = gates[:, :n], gates[:, n:]
             new = np.tanh(given[t, :, 2 * n :] + r * back[:, 2 * n :])
-            kept.append((h, gates, new, back[:, 2 * n :]))
+            if keep:
+                kept.append((h, gates, new, back[:, 2 * n :]))
             h = states[t] = new + z * (h - new)
         return states, kept
 
@@ -85,12 +106,10 @@ class Network:
         """Log-probability of each ``wanted`` symbol, and how it changes with the state if a gradient is asked for."""
         n, group = self.shape.hidden, wanted // self.shape.members
         states = np.concatenate((states, np.ones((len(states), 1), np.float32)), axis=1)
-        rows = np.arange(len(wanted))
-        log = _log_softmax(states @ self.p["group"])
-        score, back = log[rows, group], None
+        logits, back = states @ self.p["group"], None
+        score, *sums_ = _chosen(logits, group)
         if gradient is not None:
-            miss = -np.exp(log)
-            miss[rows, group] += 1
+            miss = _miss(logits, *sums_, group)
             gradient["group"] += states.T @ miss
             back = miss @ self.p["group"].T
         order = np.argsort(group, kind="stable")
@@ -98,16 +117,16 @@ class Network:
         for c in np.flatnonzero(np.diff(edges)):
             own = order[edges[c] : edges[c + 1]]
             x, member = states[own], wanted[own] % self.shape.members
-            log = _log_softmax(x @ self.p["member"][c])
-            score[own] += log[np.arange(len(own)), member]
+            logits = x @ self.p["member"][c]
+            log, *sums_ = _chosen(logits, member)
+            score[own] += log
             if gradient is not None:
-                miss = -np.exp(log)
-                miss[np.arange(len(own)), member] += 1
+                miss = _miss(logits, *sums_, member)
                 gradient["member"][c] += x.T @ miss
                 back[own] += miss @ self.p["member"][c].T
         return score, None if back is None else back[:, :n]
 
-    def backward(self, symbols: np.ndarray, first: np.ndarray, kept: tuple, back: np.ndarray, gradient: dict[str, np.ndarray]) -> None:
+    def backward(self, symbols: np.ndarray, first: np.ndarray, kept: list, back: np.ndarray, gradient: dict[str, np.ndarray]) -> None:
         """Adds the gradient through the steps of one window; it isn't carried further back."""
         n, again = self.shape.hidden, self.p["again"]
         given, carried = np.empty((*symbols.shape, 3 * n), np.float32), np.zeros_like(back[0])
@@ -141,7 +160,7 @@ class Network:
         mean, square = (np.zeros_like(self.flat) for _ in range(2)) if rate else (None, None)
         for step, start in enumerate(range(0, len(target), w), 1):
             part = slice(start, start + w)
-            states, kept = self.forward(given[part], side.first[part], h)
+            states, kept = self.forward(given[part], side.first[part], h, rate > 0)
             h, used = states[-1], target[part] >= 0
             flat = np.zeros_like(self.flat) if rate else None
             gradient = self.shape.parts(flat) if rate else None
