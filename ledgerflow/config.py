@@ -54,9 +54,6 @@ class CloseConfig:
     review: Route = Route("Reclassificador", 6)
     # Null join keys never match unless this is set.
     nulls_match: bool = False
-    # Largest prediction table, in rows, that is broadcast to the classified lines;
-    # above it predictions are joined by a shuffle on entry_id.
-    max_broadcast_predictions: int = 2_000_000
     # Extra scope columns that separate independent closes (besides period).
     scope_columns: tuple[str, ...] = field(default_factory=tuple)
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# The same, if nothing but zeros follows the point.
+WHOLE_TEXT = r"^[+-]?([0-9]+(\.0*)?|\.0+)\z"
 _WIDE = T.DecimalType(38, 10)
 
 
@@ -24,9 +26,8 @@ def parse_decimal(c: Column | str) -> Column:
 
 def numeric_code(c: Column | str) -> Column:
     """Lenient integer code: '0101' and '101.0' give 101; fractions, junk and null -> null."""
-    d = parse_decimal(c)
-    whole = F.floor(d) == d
-    return F.when(whole, d.try_cast(T.LongType()))
+    whole = _col(c).cast(T.StringType()).rlike(WHOLE_TEXT)
+    return F.when(whole, parse_decimal(c).try_cast(T.LongType()))
 
 
 def truncated_code(c: Column | str) -> Column:

@@ -4,6 +4,8 @@ quality, rule usage, reconciliation and trends. Each is a grouped aggregation
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,60 +160,49 @@ def fan_out_report(classified: DataFrame) -> DataFrame:
                     (F.col("_a") - F.col("_b")).cast(MONEY).alias("extra_amount"))
 
 
-def _totals(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("period").agg(
-        F.count(F.lit(1)).alias(f"{name}_rows"), F.coalesce(F.sum("amount"), F.lit(0)).alias(f"{name}_amt")
-    )
-
-
 def conservation_check(c: Classification, with_predictions: bool = True) -> DataFrame:
     """Per period: ledger money and rows in against classified out, reconciled as
     in - dropped - merged + fan_out = out.
 
     dropped: excluded lines, lines not in the chart, cost-map matches without an
-    override; merged: collection rows collapsed as repeats; fan_out: rows (and
-    their money) added by repeated chart, cost-map, rule, policy and prediction
-    matches, each taken as the rows out of a join minus the rows into it.
+    override, and review rows that only wait in the queue; merged: collection rows
+    collapsed as repeats; fan_out: rows (and their money) beyond the first of each ledger
+    line, among cost-map matches and among the other lines' results. A line that a step
+    loses has no row left to count, so its period doesn't balance.
     """
-    cfg = c.cfg
-    coll = F.coalesce(F.col("shareholder_group").contains(cfg.collection_marker), F.lit(False))
-    review = F.col("route_rank") == cfg.review.rank
+    collection = F.col("route_rank") == c.cfg.collection.rank
     parts = {
         "in": c.ledger,
         "exc": c.excluded,
         "nic": c.not_in_chart,
-        "base": c.after_chart,
-        "coll": c.after_chart.where(coll),
-        "cas": c.cascade_input,
         "mat": c.cost_map_matches,
         "lost": c.lost_collections,
         "over": c.overridden,
-        "routed": c.collection_routed,
-        "tiers": c.tiers,
-        "rev": c.tiers.where(review),
+        "routed": c.classified.where(collection),
+        "rest": c.classified.where(~collection) if with_predictions else c.tiers,
         "out": c.classified,
     }
-    if with_predictions:
-        parts["rev_out"] = c.classified.where(review)
-    tables = [_totals(df, n) for n, df in parts.items()]
-    j = c.ledger.select("period").distinct()
-    for t in tables:
-        t = t.withColumnRenamed("period", "_tp")
-        j = j.join(t, F.col("period").eqNullSafe(F.col("_tp")), "left").drop("_tp")
-    z = F.lit(0)
+    if not with_predictions:
+        parts["wait"] = c.tiers.where(F.col("route_rank") == c.cfg.review.rank)
+    rows = reduce(
+        DataFrame.unionByName,
+        [df.select("period", "row_no", F.col("amount").cast(MONEY).alias("amount"), F.lit(n).alias("part")) for n, df in parts.items()],
+    )
+    lines = rows.groupBy("period", "part", "row_no").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"), F.first("amount").alias("own")
+    )
+    sums = {"rows": F.col("n"), "amt": F.col("amt"), "lines_rows": F.lit(1), "lines_amt": F.col("own")}
+    j = lines.groupBy("period").agg(
+        *[F.sum(F.when(F.col("part") == n, x)).alias(f"{n}_{k}") for n in parts for k, x in sums.items()]
+    )
 
     def v(name: str, kind: str) -> F.Column:
-        return F.coalesce(F.col(f"{name}_{kind}"), z)
+        return F.coalesce(F.col(f"{name}_{kind}"), F.lit(0)) if name in parts else F.lit(0)
 
     def balance(kind: str):
-        dropped = v("exc", kind) + v("nic", kind) + v("lost", kind)
+        dropped = v("exc", kind) + v("nic", kind) + v("lost", kind) + v("wait", kind)
         merged = v("over", kind) - v("routed", kind)
-        chart_fan = v("base", kind) - (v("in", kind) - v("exc", kind) - v("nic", kind))
-        matched_lines = v("coll", kind) - (v("cas", kind) - (v("base", kind) - v("coll", kind)))
-        map_fan = v("mat", kind) - matched_lines
-        tier_fan = v("tiers", kind) - v("cas", kind)
-        pred_fan = (v("rev_out", kind) - v("rev", kind)) if with_predictions else -v("rev", kind)
-        fan = chart_fan + map_fan + tier_fan + pred_fan
+        fan = v("mat", kind) - v("mat", f"lines_{kind}") + v("rest", kind) - v("rest", f"lines_{kind}")
         return v("in", kind) - dropped - merged + fan, v("out", kind)
 
     rows_calc, rows_out = balance("rows")

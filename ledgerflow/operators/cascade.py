@@ -21,9 +21,7 @@ with no shuffle. Tiers are *gated* left joins: a tier's join condition includes
 "no earlier tier matched", so one pass assigns all routes and a later rule table
 can never multiply an already classified line. Collections are a separate branch
 so that their wide dedup shuffles only collection rows. Predictions grow with the
-ledger: they are broadcast only after their row count is checked against
-``CloseConfig.max_broadcast_predictions``; beyond it the review rows alone are
-joined by a shuffle on entry_id.
+ledger, so Spark chooses how to join them, by entry id.
 """
 
 from __future__ import annotations
@@ -320,32 +318,14 @@ def _line_key(lines: DataFrame, predictions: DataFrame) -> Column:
     return F.col("entry_id")
 
 
-def predictions_fit_broadcast(predictions: DataFrame, cfg: CloseConfig) -> bool:
-    """Row-count check that bounds a broadcast of the prediction table."""
-    limit = cfg.max_broadcast_predictions
-    return predictions.limit(limit + 1).count() <= limit
-
-
-def integrate_predictions(rows: DataFrame, predictions: DataFrame, cfg: CloseConfig,
-                          broadcast: bool | None = None) -> DataFrame:
+def integrate_predictions(rows: DataFrame, predictions: DataFrame, cfg: CloseConfig) -> DataFrame:
     """Review rows (rank 6) take ``adjusted_account`` of each prediction of equal
     entry id, even a null one, and ``predicted`` true; review rows without a
     prediction keep their own account. Other ranks pass unchanged. Null entry ids
     never match; predictions with no line are ignored."""
-    if broadcast is None:
-        broadcast = predictions_fit_broadcast(predictions, cfg)
     side = _prediction_side(predictions, rows.schema["entry_id"].dataType)
-    key = _line_key(rows, predictions)
     review = F.col("route_rank") == F.lit(cfg.review.rank)
-    if broadcast:
-        x = rows.join(F.broadcast(side), (key == F.col("_pred_entry")) & review, "left")
-    else:
-        rev = rows.where(review).join(side, key == F.col("_pred_entry"), "left")
-        rest = rows.where(~review).withColumns(
-            {"_pred_entry": F.lit(None).cast(side.schema["_pred_entry"].dataType),
-             "_pred_account": F.lit(None).cast(T.StringType())}
-        )
-        x = rev.unionByName(rest)
+    x = rows.join(side, (_line_key(rows, predictions) == F.col("_pred_entry")) & review, "left")
     predicted = F.col("_pred_entry").isNotNull()
     dest = F.when(review, F.when(predicted, F.col("_pred_account")).otherwise(F.col("account"))).otherwise(
         F.col("destination_account")
@@ -398,8 +378,7 @@ def route_label(cfg: CloseConfig) -> Column:
 
 def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_overrides: DataFrame,
              class_accounts: DataFrame, class_policy: DataFrame, predictions: DataFrame | None,
-             cfg: CloseConfig, predictions_broadcast: bool | None = None,
-             persist_level=None, materialize=None) -> Classification:
+             cfg: CloseConfig, persist_level=None, materialize=None) -> Classification:
     """Compose the whole cascade lazily; no Spark job runs here except the row-count
     check that decides how predictions are joined.
 
@@ -443,7 +422,7 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
     if predictions is None:
         decided = tiers.where(F.col("route_rank") != F.lit(cfg.review.rank)).withColumn("predicted", F.lit(False))
     else:
-        decided = integrate_predictions(tiers, predictions, cfg, predictions_broadcast)
+        decided = integrate_predictions(tiers, predictions, cfg)
 
     cols = routed.columns
     classified = routed.unionByName(decided.select(*cols)).withColumn("route", route_label(cfg))
@@ -468,13 +447,13 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
 
 
 def classify_tables(tables, cfg: CloseConfig, predictions: DataFrame | None = "default",
-                    predictions_broadcast: bool | None = None, persist_level=None,
+                    persist_level=None,
                     materialize=None) -> Classification:
     """``classify`` over a ``LedgerTables`` set; ``predictions`` overrides the set's table."""
     preds = tables.predictions if isinstance(predictions, str) else predictions
     return classify(
         tables.ledger, tables.chart, tables.cost_map, tables.group_overrides, tables.class_accounts,
-        tables.class_policy, preds, cfg, predictions_broadcast, persist_level, materialize,
+        tables.class_policy, preds, cfg, persist_level, materialize,
     )
 
 

@@ -113,7 +113,7 @@ def audit_by_route(classified: DataFrame, cfg: CloseConfig) -> DataFrame:
     out = classified.groupBy(*keys).agg(
         F.count("entry_id").alias("rows"), money_sum().alias("amount")
     )
-    return out.orderBy(*keys)
+    return out.orderBy("route", *keys[:-1])
 
 
 def chart_first_package(chart: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def unregistered_accounts(not_in_chart: DataFrame, cfg: CloseConfig) -> DataFram
     out = not_in_chart.groupBy(*keys, F.col("account").alias("code")).agg(
         _first_named("account_name").alias("description"), money_sum().alias("amount")
     )
-    return out.orderBy(*keys, F.desc("amount"), F.asc_nulls_first("code"))
+    return out.orderBy(F.desc("amount"), F.asc_nulls_first("code"), *keys)
 
 
 def unregistered_cost_centers(ledger: DataFrame, registry_codes: DataFrame | None,
@@ -185,7 +185,7 @@ def unregistered_cost_centers(ledger: DataFrame, registry_codes: DataFrame | Non
     out = unreg.groupBy(*keys, F.col("cost_center").alias("code")).agg(
         _first_named("cost_center_name").alias("description"), money_sum().alias("amount")
     )
-    return out.orderBy(*keys, F.desc("amount"), F.asc_nulls_first("code"))
+    return out.orderBy(F.desc("amount"), F.asc_nulls_first("code"), *keys)
 
 
 # ---------------------------------------------------------------- reconciliation

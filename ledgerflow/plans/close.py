@@ -2,13 +2,15 @@
 
 ``run_close`` is the whole job: classify once (the two branch results are
 persisted), then derive and write every output from that one classification.
-All outputs carry the period and are written partitioned by it with dynamic
-overwrite, so rerunning a close replaces exactly the periods in its input.
+All outputs carry the period; rerunning a close replaces exactly the periods in
+its input.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -16,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow import schemas
 from ledgerflow.config import DEFAULT_CONFIG, CloseConfig
 from ledgerflow.operators import cascade as cz
 from ledgerflow.operators import reports as rp
@@ -25,8 +26,6 @@ from ledgerflow.session import checkpointed, new_run_dir, work_root
 from ledgerflow.sinks.writers import audit_json, package_json, read_back, write_dataset, write_partitioned
 from ledgerflow.sources.tables import LedgerTables, ledger_scan, load_tables, table_path
 
-AUDIT_SCHEMA = schemas.AUDIT
-
 OUTPUTS = (
     "classified", "consolidated", "review_queue", "audit", "package_report", "exceptions_accounts",
     "exceptions_cost_centers", "stage_metrics",
@@ -35,12 +34,30 @@ OUTPUTS = (
 
 @dataclass
 class CloseResult:
-    """Where a close wrote its outputs."""
+    """The outputs under one root, and the run that wrote last.
+
+    Every run writes tables of its own, ``<output>/run=<number>``, and ends by naming the
+    periods it closed in ``periods``. A period's rows are those of its latest run, so a
+    rerun replaces exactly its periods, solved exceptions vanish, and a run that fails
+    changes nothing.
+    """
 
     root: str
+    run: int = 0
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        return os.path.join(self.root, name, f"run={self.run}")
+
+    def write(self, df: DataFrame, name: str) -> None:
+        df.hint("rebalance", "period").write.parquet(self.path(name))
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """The current rows of an output, all periods ever closed under the root."""
+        rows = spark.read.parquet(os.path.join(self.root, name))
+        closed = spark.read.parquet(os.path.join(self.root, "periods"))
+        latest = closed.groupBy(F.col("period").alias("_period")).agg(F.max("run").alias("_run"))
+        current = F.col("period").eqNullSafe(F.col("_period")) & (F.col("run") == F.col("_run"))
+        return rows.join(latest, current, "left_semi").drop("run")
 
 
 def with_predictions(c: cz.Classification, predictions: DataFrame) -> cz.Classification:
@@ -65,7 +82,7 @@ def run_close(spark: SparkSession, tables: LedgerTables, out_root: str, cfg: Clo
     rule-classified lines) and integrates its predictions.
 
     The chart-joined lines are persisted while the close runs; the classified
-    rows are written once (``classified``, partitioned by period) and every
+    rows are written once (``classified``) and every
     report is derived from that table, so a lost executor costs at most a
     re-read, never a re-run of the cascade.
     """
@@ -77,50 +94,48 @@ def run_close(spark: SparkSession, tables: LedgerTables, out_root: str, cfg: Clo
             if scorer is None:
                 scorer = AccountHistoryScorer(c.tiers.where(F.col("route_rank") != cfg.review.rank), tables.chart)
             c = with_predictions(c, scorer.score(rp.scorer_input(queue)))
-        res = CloseResult(out_root)
+        res = CloseResult(out_root, time.time_ns())
         keep = ("period", *cfg.scope_columns)
-        write_partitioned(c.classified, res.path("classified"), keep)
-        classified = read_back(spark, res.path("classified")).select(*c.classified.columns)
+        res.write(c.classified, "classified")
+        classified = spark.read.parquet(res.path("classified"))
         written = cz.Classification(**{**c.__dict__, "classified": classified})
-        write_partitioned(rp.consolidated_ledger(classified, cfg, keep=keep), res.path("consolidated"), keep)
-        write_partitioned(queue, res.path("review_queue"), keep)
-        write_partitioned(rp.audit_by_route(classified, cfg), res.path("audit"), keep)
-        write_partitioned(rp.package_before_after(classified, tables.chart, cfg), res.path("package_report"), keep)
-        write_partitioned(rp.unregistered_accounts(c.not_in_chart, cfg), res.path("exceptions_accounts"), keep)
-        write_partitioned(
-            rp.unregistered_cost_centers(tables.ledger, tables.cost_centers, cfg),
-            res.path("exceptions_cost_centers"), keep,
-        )
-        write_partitioned(rp.stage_metrics(written), res.path("stage_metrics"), keep)
+        res.write(rp.consolidated_ledger(classified, cfg, keep=keep), "consolidated")
+        res.write(queue, "review_queue")
+        res.write(rp.audit_by_route(classified, cfg), "audit")
+        res.write(rp.package_before_after(classified, tables.chart, cfg), "package_report")
+        res.write(rp.unregistered_accounts(c.not_in_chart, cfg), "exceptions_accounts")
+        res.write(rp.unregistered_cost_centers(tables.ledger, tables.cost_centers, cfg), "exceptions_cost_centers")
+        res.write(rp.stage_metrics(written), "stage_metrics")
+        tables.ledger.select("period").distinct().write.parquet(res.path("periods"))
         return res
     finally:
         cz.release(c)
 
 
-def _audit_back(spark: SparkSession, res: CloseResult) -> DataFrame:
-    df = read_back(spark, res.path("audit"), AUDIT_SCHEMA)
-    return df.select("period", "route", "rows", "amount")
+def input_dir(spark: SparkSession, job: str, root: str) -> str:
+    """A job's lasting folder for one input, so that the outputs of two inputs never mix."""
+    return os.path.join(work_root(spark), job, hashlib.sha256(root.encode()).hexdigest()[:16])
+
+
+def _close(spark: SparkSession, root: str, job: str, mode: str) -> DataFrame:
+    tables = load_tables(spark, root, with_predictions=mode == "predictions")
+    res = run_close(spark, tables, input_dir(spark, job, root), mode=mode)
+    return res.read(spark, "audit").select("period", "route", "rows", "amount")
 
 
 def close_period(spark: SparkSession, root: str) -> DataFrame:
     """Whole close with supplied predictions; returns the audit read back."""
-    out = os.path.join(work_root(spark), "close_period")
-    res = run_close(spark, load_tables(spark, root, spread_ledger=True), out)
-    return _audit_back(spark, res)
+    return _close(spark, root, "close_period", "predictions")
 
 
 def close_period_queue_only(spark: SparkSession, root: str) -> DataFrame:
     """Close without predictions: five routes classified, review lines only queued."""
-    out = os.path.join(work_root(spark), "close_period_queue_only")
-    res = run_close(spark, load_tables(spark, root, with_predictions=False, spread_ledger=True), out, mode="queue_only")
-    return _audit_back(spark, res)
+    return _close(spark, root, "close_period_queue_only", "queue_only")
 
 
 def close_period_with_scorer(spark: SparkSession, root: str) -> DataFrame:
     """Close whose review lines are scored by a model fitted on the rule-classified lines."""
-    out = os.path.join(work_root(spark), "close_period_with_scorer")
-    res = run_close(spark, load_tables(spark, root, with_predictions=False, spread_ledger=True), out, mode="scorer")
-    return _audit_back(spark, res)
+    return _close(spark, root, "close_period_with_scorer", "scorer")
 
 
 # ---------------------------------------------------------------- ingest
@@ -133,12 +148,9 @@ def ingest_ledger(spark: SparkSession, source: str, target: str, fmt: str = "par
 
 
 def ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the ledger twice into one table (the rerun must not duplicate lines)
-    and summarise it per period: lines, distinct entries, amount."""
-    target = os.path.join(work_root(spark), "ledger")
-    src = table_path(root, "ledger_entries")
-    ingest_ledger(spark, src, target)
-    ingest_ledger(spark, src, target)
+    """Ingest the ledger into a table by period and summarise it: lines, distinct entries, amount."""
+    target = input_dir(spark, "ledger", root)
+    ingest_ledger(spark, table_path(root, "ledger_entries"), target)
     df = read_back(spark, target)
     return df.groupBy("period").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -154,7 +166,7 @@ def _classification(spark: SparkSession, root: str, shared: bool = False,
                     **kw) -> tuple[LedgerTables, cz.Classification]:
     """The tables and their classification; ``shared`` checkpoints the keyed
     lines first, for jobs that read the classification more than once."""
-    t = load_tables(spark, root, spread_ledger=True, **kw)
+    t = load_tables(spark, root, **kw)
     return t, cz.classify_tables(t, DEFAULT_CONFIG, materialize=checkpointed if shared else None)
 
 

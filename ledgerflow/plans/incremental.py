@@ -5,17 +5,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.session import new_run_dir
-from ledgerflow.sources.tables import load_tables
+from ledgerflow.plans.close import input_dir
+from ledgerflow.sources.tables import load_tables, table_path
 from ledgerflow.streaming.incremental import incremental_audit, ledger_stream, start_incremental_close
 
 
 def incremental_period_close(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the ledger files under ``root`` through the incremental close until
-    all have arrived, then return the committed audit rows per (period, route)."""
-    state = new_run_dir(spark, "incremental")
+    """Close all ledger files that arrived under ``root`` since the last call, then
+    return the committed audit rows per (period, route).
+
+    The ledger may be one file or a folder of part files. Progress is kept for each
+    input, so a call after a failure goes on where the last one ended.
+    """
+    state = input_dir(spark, "incremental", root)
     rules = load_tables(spark, root, with_registry=False)
-    stream = ledger_stream(spark, root, glob="ledger_entries*.parquet", files_per_batch=1)
+    stream = ledger_stream(spark, table_path(root, "ledger_entries") + "*", files_per_batch=1)
     q = start_incremental_close(stream, rules, state)
     q.awaitTermination()
     if q.exception() is not None:

@@ -49,7 +49,7 @@ def _zip_members(data: bytes | None) -> list[str] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as z:
             return z.namelist()
-    except (zipfile.BadZipFile, ValueError, OSError, EOFError):
+    except (zipfile.BadZipFile, NotImplementedError, ValueError, OSError, EOFError):
         return None
 
 

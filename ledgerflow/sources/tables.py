@@ -50,19 +50,6 @@ def ledger_scan(spark: SparkSession, path: str, fmt: str = "parquet", **options:
     return read_table(spark, path, schemas.LEDGER, fmt, **options)
 
 
-def spread_small_scan(df: DataFrame, key: str = "row_no") -> DataFrame:
-    """Hash-spread a scan that plans fewer splits than the cluster has task slots.
-
-    A large ledger arrives in many file splits and is left alone (no shuffle);
-    a small one (a single Parquet row group, say) would otherwise run every
-    narrow step of the cascade in one task. Planning the scan runs no job.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, key)
-    return df
-
-
 def chart_scan(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """The chart of accounts: account -> management account and package, with sheet order."""
     df = read_table(spark, path, schemas.CHART, fmt, **options)
@@ -100,30 +87,38 @@ def predictions_scan(df: DataFrame) -> DataFrame:
     )
 
 
-def optional_registry_scan(spark: SparkSession, path: str | None, fmt: str = "parquet",
-                           code_column: str = "cost_center", **options: str) -> DataFrame:
-    """The optional cost-center registry as distinct integer codes.
+def registry_codes(spark: SparkSession, path: str | None, fmt: str = "parquet",
+                   code_column: str = "cost_center", **options: str) -> DataFrame | None:
+    """The optional cost-center registry as distinct integer codes; None, with a
+    warning, if it is absent, unreadable or lacks its code column.
 
     Codes are parsed leniently and truncated toward zero ('12345.0' and '012345'
-    give 12345); unparsable values give no row. A registry that is absent,
-    unreadable, empty or lacks its code column gives an empty table and a warning.
+    give 12345); unparsable values give no row.
     """
-    empty = spark.createDataFrame([], T.StructType([T.StructField("code", T.LongType(), True)]))
     if path is None:
         log.warning("cost-center registry not given; its exception report will be empty")
-        return empty
+        return None
     try:
         df = spark.read.format(fmt).options(**options).load(path)
     except Exception as exc:
         log.warning("cost-center registry unreadable (%s); its exception report will be empty", exc)
-        return empty
+        return None
     if code_column not in df.columns:
         log.warning("cost-center registry lacks column %r; its exception report will be empty", code_column)
-        return empty
+        return None
     codes = df.select(truncated_code(F.col(code_column)).alias("code")).where(F.col("code").isNotNull())
     return codes.distinct()
 
 
+def optional_registry_scan(spark: SparkSession, path: str | None, fmt: str = "parquet",
+                           code_column: str = "cost_center", **options: str) -> DataFrame:
+    """The codes of ``registry_codes``; an empty table if there is no registry."""
+    codes = registry_codes(spark, path, fmt, code_column, **options)
+    if codes is None:
+        return spark.createDataFrame([], T.StructType([T.StructField("code", T.LongType(), True)]))
+    return codes
+
+
 @dataclass
 class LedgerTables:
     """The inputs of one close, as lazy DataFrames."""
@@ -139,12 +134,10 @@ class LedgerTables:
 
 
 def load_tables(spark: SparkSession, root: str, with_predictions: bool = True,
-                with_registry: bool = True, spread_ledger: bool = False) -> LedgerTables:
+                with_registry: bool = True) -> LedgerTables:
     """Load the standard table set stored as ``<root>/<name>.parquet``.
 
-    ``spread_ledger`` hash-spreads a ledger scan that plans fewer splits than
-    the session has task slots (see ``spread_small_scan``); jobs that run the
-    whole cascade use it, so a small ledger is not classified by one task.
+    Without a readable cost-center registry ``cost_centers`` is None.
     """
     def p(name: str) -> str:
         return table_path(root, name)
@@ -154,10 +147,9 @@ def load_tables(spark: SparkSession, root: str, with_predictions: bool = True,
         preds = read_table(spark, p("predicted_accounts"), schemas.PREDICTIONS)
     registry = None
     if with_registry:
-        registry = optional_registry_scan(spark, p("cost_center_registry"))
-    ledger = ledger_scan(spark, p("ledger_entries"))
+        registry = registry_codes(spark, p("cost_center_registry"))
     return LedgerTables(
-        ledger=spread_small_scan(ledger) if spread_ledger else ledger,
+        ledger=ledger_scan(spark, p("ledger_entries")),
         chart=chart_scan(spark, p("account_chart")),
         cost_map=cost_map_scan_table(spark, p("cost_mappings")),
         group_overrides=group_overrides_scan(spark, p("group_overrides")),

@@ -3,6 +3,7 @@ DuckDB branch-and-union oracle over the table sets."""
 
 from __future__ import annotations
 
+import dataclasses
 import os
 from decimal import Decimal
 
@@ -99,10 +100,10 @@ def test_empty_predictions_keep_own_accounts(spark):
 
 def test_shuffle_join_of_predictions_gives_same_rows(spark):
     t = fixtures.tables(spark)
-    a = cz.classify_tables(t, fixtures.CONFIG, predictions_broadcast=True).classified
-    b = cz.classify_tables(t, fixtures.CONFIG, predictions_broadcast=False).classified
     cols = cz.CLASSIFIED_COLUMNS
-    assert oracle.spark_bag(a, cols) == oracle.spark_bag(b, cols)
+    a = oracle.spark_bag(cz.classify_tables(t, fixtures.CONFIG).classified, cols)
+    shuffled = dataclasses.replace(t, predictions=t.predictions.hint("merge"))
+    assert oracle.spark_bag(cz.classify_tables(shuffled, fixtures.CONFIG).classified, cols) == a
 
 
 def test_duplicate_rules_multiply_lines(spark):

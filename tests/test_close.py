@@ -3,6 +3,7 @@ trips, schemas kept for empty reports, the three prediction modes."""
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
 import json
 import os
@@ -10,8 +11,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerflow import schemas
 from ledgerflow.operators import reports as rp
+from ledgerflow.operators.analysis import conservation_check
 from ledgerflow.operators.scoring import PandasBatchScorer
 from ledgerflow.plans import close
 from ledgerflow.sinks.writers import audit_json, package_json, read_back, write_partitioned
@@ -34,17 +35,16 @@ def test_dynamic_overwrite_replaces_only_rewritten_periods(spark, scratch):
 def test_run_close_writes_every_output_and_reruns_identically(spark, scratch):
     t = fixtures.tables(spark)
     out = os.path.join(scratch, "close")
-    close.run_close(spark, t, out, fixtures.CONFIG)
-    first = {n: sorted(map(tuple, read_back(spark, os.path.join(out, n)).collect()), key=str)
-             for n in close.OUTPUTS}
-    close.run_close(spark, t, out, fixtures.CONFIG)
-    second = {n: sorted(map(tuple, read_back(spark, os.path.join(out, n)).collect()), key=str)
-              for n in close.OUTPUTS}
+    first, second = (
+        {n: sorted(map(tuple, res.read(spark, n).collect()), key=str) for n in close.OUTPUTS}
+        for res in (close.run_close(spark, t, out, fixtures.CONFIG) for _ in range(2))
+    )
     assert first == second
-    consolidated = read_back(spark, os.path.join(out, "consolidated"))
-    assert consolidated.columns[:15] == rp.CONSOLIDATED_COLUMNS
+    res = close.CloseResult(out)
+    consolidated = res.read(spark, "consolidated")
+    assert set(rp.CONSOLIDATED_COLUMNS) <= set(consolidated.columns)
     assert consolidated.count() == 10
-    stages = {r.stage: r.rows for r in read_back(spark, os.path.join(out, "stage_metrics")).collect()}
+    stages = {r.stage: r.rows for r in res.read(spark, "stage_metrics").collect()}
     assert stages["ledger"] == 14 and stages["consolidated"] == 10
     assert stages["consolidated"] == sum(stages[r.label] for r in fixtures.CONFIG.routes if r.label in stages)
 
@@ -52,16 +52,16 @@ def test_run_close_writes_every_output_and_reruns_identically(spark, scratch):
 def test_close_modes(spark, scratch):
     t = fixtures.tables(spark, with_predictions=False)
     q = close.run_close(spark, t, os.path.join(scratch, "q"), fixtures.CONFIG, mode="queue_only")
-    audit = read_back(spark, q.path("audit"), schemas.AUDIT)
+    audit = q.read(spark, "audit")
     assert fixtures.CONFIG.review.label not in {r.route for r in audit.collect()}
-    assert read_back(spark, q.path("review_queue")).count() == 3
+    assert q.read(spark, "review_queue").count() == 3
 
     def model(batch):
         return batch["account_code"].map(lambda a: "A4")
 
     s = close.run_close(spark, t, os.path.join(scratch, "s"), fixtures.CONFIG, mode="scorer",
                         scorer=PandasBatchScorer(model))
-    review = read_back(spark, s.path("consolidated")).where(F.col("erp_index").isin("10", "11", "12"))
+    review = s.read(spark, "consolidated").where(F.col("erp_index").isin("10", "11", "12"))
     assert sorted(r.destination_account for r in review.collect()) == ["A4", "A4", "A4"]
 
 
@@ -104,3 +104,33 @@ def test_upsert_is_idempotent(spark, tables_root):
     assert df.count() == df.dropDuplicates().count()
     erp = df.where(F.col("erp_index").isNotNull()).groupBy("period", "erp_index").count()
     assert erp.where(F.col("count") > 1).count() == 0
+
+
+def test_a_close_replaces_exactly_its_periods(spark, scratch):
+    t = fixtures.tables(spark)
+    april, may = datetime.date(2031, 4, 1), datetime.date(2031, 5, 1)
+    month = lambda p, ledger=t.ledger: dataclasses.replace(t, ledger=ledger.withColumn("period", F.lit(p)))
+    rows = lambda res, n, p: sorted(map(str, res.read(spark, n).where(F.col("period") == F.lit(p)).collect()))
+    first = close.run_close(spark, month(april), scratch, fixtures.CONFIG)
+    before = {n: rows(first, n, april) for n in close.OUTPUTS}
+    assert before["exceptions_accounts"]
+    second = close.run_close(spark, month(may), scratch, fixtures.CONFIG)
+    assert {n: rows(second, n, april) for n in close.OUTPUTS} == before
+    # The missing account now stands in the chart, and its exception is gone.
+    missing = second.read(spark, "exceptions_accounts").select(F.col("code").alias("account")).distinct()
+    chart = t.chart.unionByName(missing.withColumn("row_no", F.lit(10**6).cast("long")), allowMissingColumns=True)
+    third = close.run_close(spark, dataclasses.replace(month(may), chart=chart), scratch, fixtures.CONFIG)
+    assert not rows(third, "exceptions_accounts", may) and rows(third, "exceptions_accounts", april)
+
+
+def test_a_close_without_classified_lines_gives_empty_tables(spark, scratch):
+    t = fixtures.tables(spark)
+    res = close.run_close(spark, dataclasses.replace(t, ledger=t.ledger.limit(0)), scratch, fixtures.CONFIG)
+    assert all(res.read(spark, n).count() == 0 and "period" in res.read(spark, n).columns for n in close.OUTPUTS)
+
+
+def test_lost_lines_do_not_balance(spark):
+    c = close.cz.classify_tables(fixtures.tables(spark), fixtures.CONFIG)
+    assert all(r.balanced for r in conservation_check(c).collect())
+    lost = close.cz.Classification(**{**c.__dict__, "classified": c.classified.where("route_rank != 4")})
+    assert not all(r.balanced for r in conservation_check(lost).collect())

@@ -62,7 +62,7 @@ def test_composing_runs_no_job(spark):
     t = fixtures.tables(spark)
     tracker = spark.sparkContext.statusTracker()
     before = len(tracker.getJobIdsForGroup(None))
-    c = cz.classify_tables(t, fixtures.CONFIG, predictions_broadcast=True)
+    c = cz.classify_tables(t, fixtures.CONFIG)
     rp.consolidated_ledger(c.classified, fixtures.CONFIG)
     rp.package_before_after(c.classified, t.chart, fixtures.CONFIG)
     assert len(tracker.getJobIdsForGroup(None)) == before
