@@ -103,38 +103,54 @@ def token_labels(texts: list[list[bytes]], toxic: np.ndarray) -> set[str]:
     return found
 
 
-def train(texts: list[bytes], toxic: list[int], rounds: int = 40, rate: float = 0.4, decay: float = 1e-4, lanes: int = 1024) -> SpanTagger:
+def sections(lengths: np.ndarray, most: int) -> np.ndarray:
+    """Lengths of the sections, of ``most`` words at most, that texts of these lengths are divided into."""
+    n = -(-lengths // most)
+    out, full = np.full(n.sum(), most), lengths > 0
+    out[np.cumsum(n)[full] - 1] = (lengths - (n - 1) * most)[full]
+    return out
+
+
+def train(texts: list[bytes], toxic: list[int], rounds: int = 40, rate: float = 0.4, decay: float = 1e-4, lanes: int = 1024, section: int = 256) -> SpanTagger:
     """Fits a tagger to labelled texts.
 
     Words of toxic texts that carry a marking feature are labelled toxic, all others
     clean; the field is then fitted to these labels by gradient steps (Adam), and the
-    document score to the texts' labels. Without both labels the score stays low.
+    document score to the texts' labels. For fitting, texts are divided into sections of
+    ``section`` words; all of them count. Without both labels the score stays low.
     """
     tagger, y = SpanTagger(), np.array(toxic, bool)
     if not y.any() or y.all():
         return tagger
-    words = [split_words(t, ALPHANUMERIC) for t in texts]
+    same: dict[bytes, bytes] = {}  # one object for all occurrences of a word
+    words = [[same.setdefault(w, w) for w in split_words(t, ALPHANUMERIC)] for t in texts]
     lengths = np.array(list(map(len, words)))
     marking = token_labels(words, y)
     ids, types = numbered(words)
+    del words, same
     own = [features(w) for w in types]
     names = {f: i for i, f in enumerate(f for f, n in Counter(chain.from_iterable(own)).items() if n > 1 or f in marking)}
     pairs = np.array([(i, names[f]) for i, fs in enumerate(own) for f in fs if f in names]).reshape(-1, 2)
     marked = np.array([not marking.isdisjoint(fs) for fs in own])
     truth = marked[ids] & np.repeat(y, lengths)
-    side, n = Lanes(lengths, lanes), len(ids)
-    laid = side.lay(truth.astype(np.int64), -1)
-    a, b = laid[:-1], laid[1:]
-    linked = (a >= 0) & (b >= 0) & ~side.first[1:]
-    moves = np.bincount(2 * a[linked] + b[linked], minlength=4).reshape(2, 2)
+    # Sections of texts side by side, a block at a time: neither a long text nor a large sample needs much memory or many steps.
+    cut = sections(lengths, section)
+    ends = np.cumsum(cut)
+    linked = np.ones(len(ids) + 1, bool)
+    linked[ends - cut] = False
+    moves = np.bincount((2 * truth[:-1] + truth[1:])[linked[1:-1]], minlength=4).reshape(2, 2)
+    blocks = [(slice(ends[k] - cut[k], ends[min(k + lanes, len(cut)) - 1]), Lanes(cut[k : k + lanes], lanes)) for k in range(0, len(cut), lanes)]
 
     size = len(names) + 5  # features, bias, moves
     x, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
     x[len(names)] = tagger.bias
     for step in range(1, rounds + 1):
         emission = x[len(names)] + np.bincount(pairs[:, 0], x[pairs[:, 1]], len(types))
-        p, expected = marginals(emission[ids], side, x[-4:].reshape(2, 2))
-        by_type = np.bincount(ids, p - truth, len(types))
+        by_type, expected = np.zeros(len(types)), np.zeros((2, 2))
+        for tokens, side in blocks:
+            p, moved = marginals(emission[ids[tokens]], side, x[-4:].reshape(2, 2))
+            by_type += np.bincount(ids[tokens], p - truth[tokens], len(types))
+            expected += moved
         gradient = np.concatenate((np.bincount(pairs[:, 1], by_type[pairs[:, 0]], len(names)), [by_type.sum()], (expected - moves).ravel())) / max(1, truth.sum())
         gradient += decay * x
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
@@ -143,7 +159,7 @@ def train(texts: list[bytes], toxic: list[int], rounds: int = 40, rate: float =
     tagger.bias, tagger.move = float(x[len(names)]), x[-4:].reshape(2, 2)
 
     emission = np.array([tagger.emission(w) for w in types])
-    facts = evidence(marginals(emission[ids], side, tagger.move)[0], lengths)
+    facts = evidence(np.concatenate([marginals(emission[ids[tokens]], side, tagger.move)[0] for tokens, side in blocks]), lengths)
     score = np.zeros(3)
     for _ in range(30):  # logistic regression by Newton's method
         q = 1 / (1 + np.exp(-np.clip(facts @ score, -30, 30)))

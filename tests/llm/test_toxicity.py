@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from ledgerflow.llm.sequences import Lanes
-from ledgerflow.llm.toxicity import marginals, toxic_spans, train
+from ledgerflow.llm.toxicity import marginals, sections, toxic_spans, train
 
 
 def test_marginals_equal_enumeration():
@@ -27,6 +27,11 @@ def test_marginals_equal_enumeration():
     assert np.allclose(p, want) and np.allclose(moves, expected)
 
 
+def test_sections_cover_whole_texts():
+    assert sections(np.array([0, 5, 4, 0, 1, 9]), 4).tolist() == [4, 1, 4, 1, 4, 4, 1]
+    assert sections(np.array([0, 0]), 4).tolist() == []
+
+
 def test_finds_toxic_words_and_offsets(spark):
     rng = random.Random(5)
     plain = ["sun", "tree", "Väter", "walks", "over", "the", "hill", "gnome", "and", "sea"]
