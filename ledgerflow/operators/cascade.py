@@ -379,8 +379,7 @@ def route_label(cfg: CloseConfig) -> Column:
 def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_overrides: DataFrame,
              class_accounts: DataFrame, class_policy: DataFrame, predictions: DataFrame | None,
              cfg: CloseConfig, persist_level=None, materialize=None) -> Classification:
-    """Compose the whole cascade lazily; no Spark job runs here except the row-count
-    check that decides how predictions are joined.
+    """Compose the whole cascade lazily; only ``materialize`` may start a Spark job here.
 
     ``predictions`` None means queue-only mode: review rows are not classified and
     appear only in ``review``. With ``persist_level`` the chart-joined lines with
