@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.sequences import Lanes, sums
-from ledgerflow.llm.words import numbered, slices, split_words, term_counts, utf8, word_keys
+from ledgerflow.llm.words import slices, term_counts, utf8, word_keys
 from ledgerflow.session import checkpointed
 
 OTHER, END = 0, 1  # the symbol of all words outside the network's vocabulary, and of a text's end
@@ -25,7 +26,7 @@ OTHER, END = 0, 1  # the symbol of all words outside the network's vocabulary, a
 
 @dataclass(frozen=True)
 class Shape:
-    """Sizes of the network: its symbols are ``classes`` groups of ``members``."""
+    """Sizes of the network: its symbols are ``OTHER``, a group of its own, and ``classes`` groups of ``members``."""
 
     hidden: int = 16
     classes: int = 32
@@ -34,13 +35,16 @@ class Shape:
 
     @property
     def symbols(self) -> int:
-        return self.classes * self.members
+        return self.classes * self.members + 1
+
+    def group(self, symbols: np.ndarray) -> np.ndarray:
+        return (symbols + (self.members - 1)) // self.members
 
     def parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Views of one flat array: input table, recurrent weights, class and member outputs."""
         h, c, m = self.hidden, self.classes, self.members
         out, at = {}, 0
-        for name, shape in {"table": (self.symbols, 3 * h), "again": (h, 3 * h), "group": (h + 1, c), "member": (c, h + 1, m)}.items():
+        for name, shape in {"table": (self.symbols, 3 * h), "again": (3 * h, h), "group": (h + 1, c + 1), "member": (c, h + 1, m)}.items():
             n = int(np.prod(shape))
             out[name], at = flat[at : at + n].reshape(shape), at + n
         return out
@@ -48,7 +52,7 @@ class Shape:
     @property
     def size(self) -> int:
         h = self.hidden
-        return self.symbols * 3 * h + 3 * h * h + (h + 1) * self.classes + self.classes * (h + 1) * self.members
+        return self.symbols * 3 * h + 3 * h * h + (h + 1) * (self.classes + 1) + self.classes * (h + 1) * self.members
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -80,31 +84,43 @@ def _miss(powers: np.ndarray, total: np.ndarray, rows: np.ndarray, at: np.ndarra
 
 
 class Network:
-    """Gated recurrent units with a class-factored softmax: first the word's group, then the word."""
+    """Gated recurrent units with a class-factored softmax: first the word's group, then the word.
+
+    Within a window, arrays are laid out by step, unit and lane, so that numpy runs along the lanes.
+    """
 
     def __init__(self, shape: Shape, flat: np.ndarray):
         self.shape, self.flat, self.p = shape, flat, shape.parts(flat)
 
-    def forward(self, symbols: np.ndarray, first: np.ndarray, h: np.ndarray, keep: bool = True) -> tuple[np.ndarray, list]:
-        """States after each step, and what ``backward`` needs if ``keep``. ``symbols`` are the inputs; a text's first step starts from zero."""
+    def forward(self, symbols: np.ndarray, going: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+        """States before and after each step, the gates with the new states, and what the states before gave them.
+
+        ``symbols`` are the inputs. A text's first step, where ``going`` is 0, starts from zero.
+        """
         n, again = self.shape.hidden, self.p["again"]
-        given = self.p["table"][symbols]
-        states, kept = np.empty((*symbols.shape, n), np.float32), []
+        gates = np.ascontiguousarray(self.p["table"][symbols].transpose(0, 2, 1))
+        inner, starts = np.empty_like(gates), (going == 0).any(axis=1)
+        before, after = (np.empty((len(symbols), *h.shape), np.float32) for _ in range(2))
         for t in range(len(symbols)):
-            if first[t].any():
-                h = h * ~first[t][:, None]
-            back = h @ again
-            gates = _sigmoid(given[t, :, : 2 * n] + back[:, : 2 * n])
-            z, r = gates[:, :n], gates[:, n:]
-            new = np.tanh(given[t, :, 2 * n :] + r * back[:, 2 * n :])
-            if keep:
-                kept.append((h, gates, new, back[:, 2 * n :]))
-            h = states[t] = new + z * (h - new)
-        return states, kept
+            before[t] = h * going[t] if starts[t] else h
+            h, back, gate, new = before[t], inner[t], gates[t, : 2 * n], gates[t, 2 * n :]
+            np.matmul(again, h, out=back)
+            gate += back[: 2 * n]
+            _sigmoid(gate)
+            new += gate[n:] * back[2 * n :]
+            np.tanh(new, out=new)
+            kept = np.subtract(h, new, out=after[t])
+            kept *= gate[:n]
+            kept += new
+            h = kept
+        return before, after, gates, inner[:, 2 * n :]
 
     def output(self, states: np.ndarray, wanted: np.ndarray, gradient: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log-probability of each ``wanted`` symbol, and how it changes with the state if a gradient is asked for."""
-        n, group = self.shape.hidden, wanted // self.shape.members
+        """Log-probability of each ``wanted`` symbol, and how it changes with the state if a gradient is asked for.
+
+        ``wanted`` is sorted by group, and ``states`` has a row for each.
+        """
+        n, group = self.shape.hidden, self.shape.group(wanted)
         states = np.concatenate((states, np.ones((len(states), 1), np.float32)), axis=1)
         logits, back = states @ self.p["group"], None
         score, *sums_ = _chosen(logits, group)
@@ -112,11 +128,10 @@ class Network:
             miss = _miss(logits, *sums_, group)
             gradient["group"] += states.T @ miss
             back = miss @ self.p["group"].T
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(self.shape.classes + 1))
+        edges = np.searchsorted(group, np.arange(1, self.shape.classes + 2))
         for c in np.flatnonzero(np.diff(edges)):
-            own = order[edges[c] : edges[c + 1]]
-            x, member = states[own], wanted[own] % self.shape.members
+            own = slice(edges[c], edges[c + 1])
+            x, member = states[own], (wanted[own] - 1) % self.shape.members
             logits = x @ self.p["member"][c]
             log, *sums_ = _chosen(logits, member)
             score[own] += log
@@ -126,22 +141,26 @@ class Network:
                 back[own] += miss @ self.p["member"][c].T
         return score, None if back is None else back[:, :n]
 
-    def backward(self, symbols: np.ndarray, first: np.ndarray, kept: list, back: np.ndarray, gradient: dict[str, np.ndarray]) -> None:
-        """Adds the gradient through the steps of one window; it isn't carried further back."""
-        n, again = self.shape.hidden, self.p["again"]
-        given, carried = np.empty((*symbols.shape, 3 * n), np.float32), np.zeros_like(back[0])
+    def backward(self, symbols: np.ndarray, going: np.ndarray, kept: tuple[np.ndarray, ...], back: np.ndarray, gradient: dict[str, np.ndarray]) -> None:
+        """Adds the gradient through the steps of one window; it isn't carried further back. ``back`` is changed."""
+        n, again = self.shape.hidden, self.p["again"].T
+        before, _, gates, inner = kept
+        z, r, new = gates[:, :n], gates[:, n : 2 * n], gates[:, 2 * n :]
+        slope = (1 - z) * (1 - new * new)
+        # How the two gates and the part of the old state in the new one change with the state after a step.
+        change = np.stack(((before - new) * z * (1 - z), slope * inner * r * (1 - r), slope * r), axis=1)
+        carried = np.zeros_like(back[0])
         for t in range(len(symbols) - 1, -1, -1):
-            h, gates, new, inner = kept[t]
-            z, r = gates[:, :n], gates[:, n:]
-            d = back[t] + carried
-            d_new = d * (1 - z) * (1 - new * new)
-            given[t, :, :n] = d * (h - new) * z * (1 - z)
-            given[t, :, n : 2 * n] = d_new * inner * r * (1 - r)
-            given[t, :, 2 * n :] = d_new
-            through = np.concatenate((given[t, :, : 2 * n], d_new * r), axis=1)
-            gradient["again"] += h.T @ through
-            carried = (d * z + through @ again.T) * ~first[t][:, None]
-        flat, rows = symbols.ravel(), given.reshape(-1, 3 * n)
+            d, through = back[t], change[t]
+            d += carried
+            through *= d
+            carried = again @ through.reshape(3 * n, -1)
+            carried += d * z[t]
+            carried *= going[t]
+        through = change.reshape(gates.shape)
+        gradient["again"] += (through @ before.transpose(0, 2, 1)).sum(axis=0)
+        np.multiply(back, slope, out=through[:, 2 * n :])
+        flat, rows = symbols.ravel(), through.transpose(0, 2, 1).reshape(-1, 3 * n)
         order = np.argsort(flat, kind="stable")
         starts = np.flatnonzero(np.r_[True, np.diff(flat[order]) > 0])
         gradient["table"][flat[order][starts]] += np.add.reduceat(rows[order], starts)
@@ -152,24 +171,28 @@ class Network:
         Windows follow one another with the state carried over, so a text is scored as a
         whole. With a ``rate`` the weights are also trained (Adam), window by window.
         """
-        side, w = Lanes(lengths, lanes), self.shape.window
-        target = side.lay(symbols, -1)
-        given = np.concatenate((np.full((1, target.shape[1]), END), np.maximum(target[:-1], 0)))
+        side, n, w = Lanes(lengths, lanes), self.shape.hidden, self.shape.window
+        target = side.lay(symbols.astype(np.int16), -1)  # numpy sorts short integers fastest
+        given = np.concatenate((np.full((1, target.shape[1]), END, np.int16), np.maximum(target[:-1], 0)))
         given[side.first] = END
-        h, scores = np.zeros((target.shape[1], self.shape.hidden), np.float32), np.zeros(target.shape, np.float32)
+        going, scores = (~side.first).astype(np.float32), np.zeros(target.shape, np.float32)
+        h = np.zeros((n, target.shape[1]), np.float32)
         mean, square = (np.zeros_like(self.flat) for _ in range(2)) if rate else (None, None)
         for step, start in enumerate(range(0, len(target), w), 1):
             part = slice(start, start + w)
-            states, kept = self.forward(given[part], side.first[part], h, rate > 0)
-            h, used = states[-1], target[part] >= 0
+            kept, wanted = self.forward(given[part], going[part], h), target[part].ravel()
+            h, places = kept[1][-1], np.flatnonzero(wanted >= 0)
+            places = places[np.argsort(self.shape.group(wanted[places]), kind="stable")]
             flat = np.zeros_like(self.flat) if rate else None
             gradient = self.shape.parts(flat) if rate else None
-            scores[part][used], back = self.output(states[used], target[part][used], gradient)
+            states = kept[1].transpose(0, 2, 1).reshape(-1, n)
+            scores[part].reshape(-1)[places], back = self.output(states[places], wanted[places], gradient)
             if rate:
-                whole = np.zeros_like(states)
-                whole[used] = back
-                self.backward(given[part], side.first[part], kept, whole, gradient)
-                flat /= max(1, int(used.sum()))
+                states[:] = 0
+                states[places] = back
+                back = np.ascontiguousarray(states.reshape(-1, target.shape[1], n).transpose(0, 2, 1))
+                self.backward(given[part], going[part], kept, back, gradient)
+                flat /= max(1, len(places))
                 mean += 0.1 * (flat - mean)
                 square += 0.01 * (flat * flat - square)
                 self.flat += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
@@ -201,14 +224,15 @@ class LanguageModel:
         return keys, np.where(known, self.counts[at], 0), np.where(known, self.symbols[at], OTHER)
 
 
-def _numbered_texts(texts: list[bytes | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _numbered_texts(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Lengths with the end, symbols, and by distinct word: numbers of the words, keys, counts."""
-    words = [split_words(t) for t in texts]
-    lengths = np.array(list(map(len, words)), np.int64)
-    ids, types = numbered(words)
-    keys, counts, symbol = model.look_up(types)
-    ends = np.cumsum(lengths)
-    return lengths + 1, np.insert(symbol[ids], ends, END), ids, keys, counts
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
+    lengths = pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    coded = pc.list_flatten(words).dictionary_encode()
+    ids = coded.indices.to_numpy(zero_copy_only=False)
+    keys, counts, symbol = model.look_up(utf8(coded.dictionary))
+    return lengths + 1, np.insert(symbol[ids], np.cumsum(lengths), END), ids, keys, counts
 
 
 def _average_weights(docs: DataFrame, text_col: str, model: LanguageModel, lanes: int, rate: float) -> np.ndarray:
@@ -220,8 +244,8 @@ def _average_weights(docs: DataFrame, text_col: str, model: LanguageModel, lanes
         model = sent.value
         network, seen = Network(model.shape, model.weights.copy()), 0
         for batch in batches:
-            texts = utf8(batch.column(0))
-            for part in slices(texts, 8 << 20):
+            texts = batch.column(0)
+            for part in slices(utf8(texts), 8 << 20):
                 lengths, symbols, *_ = _numbered_texts(texts[part], model)
                 network.run(symbols, lengths, lanes, rate)
                 seen += len(symbols)
@@ -288,8 +312,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, doc_id
         model = sent.value
         network = Network(model.shape, model.weights)
         for batch in batches:
-            texts = utf8(batch.column(0))
-            for part in slices(texts, 8 << 20):
+            texts = batch.column(0)
+            for part in slices(utf8(texts), 8 << 20):
                 lengths, symbols, ids, keys, n = _numbered_texts(texts[part], model)
                 words, known = lengths - 1, n[ids] > 0
                 log = np.log10(n + 0.5)[ids]

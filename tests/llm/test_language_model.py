@@ -14,7 +14,7 @@ def test_gradient_equals_differences():
     shape = Shape(hidden=3, classes=2, members=3, window=50)
     rng = np.random.default_rng(0)
     flat = rng.normal(0, 0.5, shape.size)
-    symbols, lengths = rng.integers(1, 6, 12), np.array([5, 1, 6])
+    symbols, lengths = rng.integers(0, 7, 12), np.array([5, 1, 6])
     network = Network(shape, flat)
     from ledgerflow.llm.sequences import Lanes
 
@@ -22,32 +22,34 @@ def test_gradient_equals_differences():
     target = side.lay(symbols, -1)
     given = np.concatenate((np.ones((1, target.shape[1]), int), np.maximum(target[:-1], 0)))
     given[side.first] = 1
-    used = target >= 0
+    going = (~side.first).astype(np.float32)
+    places = np.flatnonzero(target.ravel() >= 0)
+    places = places[np.argsort(shape.group(target.ravel()[places]), kind="stable")]
 
     def total():
-        states, kept = network.forward(given, side.first, np.zeros((target.shape[1], 3), np.float32))
-        return network.output(states[used], target[used])[0].sum(dtype=float), states, kept
+        kept = network.forward(given, going, np.zeros((3, target.shape[1]), np.float32))
+        return kept, kept[1].transpose(0, 2, 1).reshape(-1, 3)[places], target.ravel()[places]
 
     gradient = np.zeros(shape.size)
     parts = shape.parts(gradient)
-    _, states, kept = total()
-    _, back = network.output(states[used], target[used], parts)
-    whole = np.zeros_like(states)
-    whole[used] = back
-    network.backward(given, side.first, kept, whole, parts)
+    kept, *rows = total()
+    _, back = network.output(*rows, parts)
+    whole = np.zeros((target.size, 3))
+    whole[places] = back
+    network.backward(given, going, kept, whole.reshape(*target.shape, 3).transpose(0, 2, 1).copy(), parts)
     for i in rng.choice(shape.size, 60, replace=False):
         old = flat[i]
         flat[i] = old + 1e-2
-        up = total()[0]
+        up = network.output(*total()[1:])[0].sum(dtype=float)
         flat[i] = old - 1e-2
-        down = total()[0]
+        down = network.output(*total()[1:])[0].sum(dtype=float)
         flat[i] = old
         assert gradient[i] == pytest.approx((up - down) / 2e-2, abs=2e-3)
 
 
 def test_state_is_carried_across_windows():
     rng = np.random.default_rng(1)
-    symbols, lengths = rng.integers(1, 6, 200), np.array([150, 50])
+    symbols, lengths = rng.integers(0, 7, 200), np.array([150, 50])
     runs = []
     for window in (7, 500):
         shape = Shape(hidden=4, classes=2, members=3, window=window)
