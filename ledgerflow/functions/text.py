@@ -44,8 +44,8 @@ def _fold_non_ascii(values: pd.Series) -> pd.Series:
 
 
 # Blocks whose characters fold one at a time: Basic Latin to Latin Extended-B,
-# the combining diacritical marks and Latin Extended Additional.
-FAST_FOLD_BLOCKS = ((0x0000, 0x024F), (0x0300, 0x036F), (0x1E00, 0x1EFF))
+# the combining diacritical marks, Latin Extended Additional and General Punctuation.
+FAST_FOLD_BLOCKS = ((0x0000, 0x024F), (0x0300, 0x036F), (0x1E00, 0x1EFF), (0x2000, 0x206F))
 
 
 def _fast_fold_table() -> tuple[str, str, str]:

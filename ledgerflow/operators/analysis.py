@@ -160,6 +160,32 @@ def fan_out_report(classified: DataFrame) -> DataFrame:
                     (F.col("_a") - F.col("_b")).cast(MONEY).alias("extra_amount"))
 
 
+def entry_balance_report(ledger: DataFrame, classified: DataFrame) -> DataFrame:
+    """Per (period, entry_id), ledger lines and money in against classified rows and money out.
+
+    ``flagged`` entries have lines that were dropped or multiplied. Nulls are values of
+    their own; null amounts count as 0. Lines are first compared one by one, so a large
+    entry is spread over many tasks.
+    """
+    money = F.coalesce("amount", F.lit(0).cast(MONEY))
+    side = lambda df, out: df.select("period", "entry_id", "row_no", money.alias("amount"), F.lit(out).alias("_out"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
+    lines = side(ledger, False).unionByName(side(classified, True)).groupBy("period", "entry_id", "row_no").agg(
+        F.count_if("_out").alias("_n"),
+        F.sum(F.when(~F.col("_out"), F.col("amount"))).alias("_in"),
+        F.sum(F.when(F.col("_out"), F.col("amount"))).alias("_out"),
+    )
+    out = lines.groupBy("period", "entry_id").agg(
+        F.count(F.lit(1)).alias("lines_in"),
+        F.sum("_n").alias("rows_out"),
+        total("_in").alias("amount_in"),
+        total("_out").alias("amount_out"),
+        F.count_if(F.col("_n") == 0).alias("dropped_lines"),
+        F.count_if(F.col("_n") > 1).alias("multiplied_lines"),
+    )
+    return out.withColumn("flagged", (F.col("dropped_lines") > 0) | (F.col("multiplied_lines") > 0))
+
+
 def conservation_check(c: Classification, with_predictions: bool = True) -> DataFrame:
     """Per period: ledger money and rows in against classified out, reconciled as
     in - dropped - merged + fan_out = out.

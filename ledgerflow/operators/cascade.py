@@ -27,7 +27,6 @@ ledger, so Spark chooses how to join them, by entry id.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -174,30 +173,15 @@ def groups_without_override(matches: DataFrame, overrides: DataFrame) -> DataFra
     return matches.join(side, F.col("cost_group") == F.col("_ov_group"), "left_anti")
 
 
-def collapse_repeats(rows: DataFrame, key_columns: list[str], carry: list[str] | None = None) -> DataFrame:
+def collapse_repeats(rows: DataFrame, key_columns: list[str]) -> DataFrame:
     """Rows equal in ``key_columns`` collapse to one keeping the smallest row_no
-    (nulls compare equal). Columns in ``carry`` are taken from that kept row.
+    (nulls compare equal).
 
     A group-by with a min: Spark aggregates partially before the shuffle, so a
     line delivered many times is merged map-side and no group lands whole in one
     task.
     """
-    carry = [c for c in (carry or []) if c not in key_columns]
-    has_chart_row = "chart_row_no" in rows.columns and "chart_row_no" not in key_columns
-    aggs = [F.min("row_no").alias("row_no")]
-    if carry:
-        if has_chart_row:
-            carry = [*carry, "chart_row_no"]
-        order_cols = ["row_no", "chart_row_no"] if has_chart_row else ["row_no"]
-        order = F.struct(*[F.col(c) for c in order_cols])
-        picked = F.min_by(F.struct(*[F.col(c) for c in carry]), order).alias("_picked")
-        aggs.append(picked)
-    elif has_chart_row:
-        aggs.append(F.min("chart_row_no").alias("chart_row_no"))
-    out = rows.groupBy(*key_columns).agg(*aggs)
-    if carry:
-        out = out.select(*key_columns, "row_no", *[F.col(f"_picked.{c}").alias(c) for c in carry])
-    return out
+    return rows.groupBy(*key_columns).agg(F.min("row_no").alias("row_no"))
 
 
 # ---------------------------------------------------------------- class tiers
@@ -360,11 +344,9 @@ class Classification:
     persisted: tuple = ()
 
 
-# Collection rows equal in all of these are one line delivered more than once:
-# every ledger column but row_no, and the destination. The chart columns are
-# carried from the kept row: its first chart row in sheet order.
-COLLECTION_KEY = list(LEDGER_VALUE_COLUMNS) + ["destination_account"]
-COLLECTION_CARRY = ["management_account", "package"]
+# Collection rows equal in all of these are one line delivered more than once: every
+# ledger column but row_no, and what the chart, the cost map and the override gave.
+COLLECTION_KEY = [*LEDGER_VALUE_COLUMNS, "management_account", "package", "finalization", "cost_group", "destination_account"]
 
 
 def route_label(cfg: CloseConfig) -> Column:
@@ -404,7 +386,7 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
         "_cm_memo_key", "_cm_supplier_key", *key_cols
     )
     overridden = apply_group_override(matches, group_overrides)
-    routed = collapse_repeats(overridden, COLLECTION_KEY, COLLECTION_CARRY).withColumns(
+    routed = collapse_repeats(overridden, COLLECTION_KEY).drop("finalization", "cost_group").withColumns(
         {
             "route_rank": F.lit(cfg.collection.rank).cast(T.IntegerType()),
             "treatment": F.lit(None).cast(T.StringType()),
@@ -466,11 +448,3 @@ CLASSIFIED_COLUMNS = [
     "row_no", "entry_id", "period", "account", "class_name", "management_account", "package",
     "route", "route_rank", "destination_account", "amount",
 ]
-
-
-def union_in_rank_order(parts: list[DataFrame], schema_from: DataFrame) -> DataFrame:
-    """Union route outputs by name in the order given; an all-empty list gives an
-    empty frame typed like ``schema_from``."""
-    if not parts:
-        return schema_from.limit(0)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -252,8 +252,8 @@ def _distinct_lines(df: DataFrame, keys: list[str]) -> DataFrame:
 def dropped_row_summary(c: Classification, predictions: DataFrame | None, ledger: DataFrame) -> DataFrame:
     """Lines and money lost or multiplied at each step, per period.
 
-    rows counts ledger lines (distinct row_no) for the drop and prediction steps,
-    rows removed for the collection merge, and prediction rows for orphans.
+    rows counts ledger lines (distinct row_no), for the collection merge those that
+    vanish into an identical line, and prediction rows for orphans.
     """
     cfg = c.cfg
     keys = ["period", *cfg.scope_columns]
@@ -277,12 +277,16 @@ def dropped_row_summary(c: Classification, predictions: DataFrame | None, ledger
     lost_sum = join_null_safe(lost_lines, lost_groups, keys)
     parts.append(lost_sum.select(*keys, F.lit("no_group_override").alias("step"), "rows", "amount",
                                  "distinct_keys"))
-    before = c.overridden.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n0"), F.sum("amount").alias("_a0"))
-    after = c.collection_routed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n1"), F.sum("amount").alias("_a1"))
+    before = _distinct_lines(c.overridden, keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n0"), F.sum("amount").alias("_a0")
+    )
+    after = _distinct_lines(c.collection_routed, keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n1"), F.sum("amount").alias("_a1")
+    )
     merged = join_null_safe(before, after, keys).select(
         *keys, F.lit("collections_merged").alias("step"),
         (F.col("_n0") - F.coalesce(F.col("_n1"), F.lit(0))).alias("rows"),
-        F.coalesce(F.col("_a0") - F.coalesce(F.col("_a1"), F.lit(0)), F.lit(0)).cast(MONEY).alias("amount"),
+        (F.coalesce("_a0", F.lit(0)) - F.coalesce("_a1", F.lit(0))).cast(MONEY).alias("amount"),
         null_keys.alias("distinct_keys"),
     )
     parts.append(merged)

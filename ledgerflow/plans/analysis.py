@@ -70,6 +70,11 @@ def conservation_check(spark: SparkSession, root: str) -> DataFrame:
     return an.conservation_check(shared_classification(spark, root))
 
 
+def entry_balance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each journal entry's ledger amount against its classified amount."""
+    return an.entry_balance_report(load_tables(spark, root, False, False).ledger, classification(spark, root).classified)
+
+
 def prediction_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How supplied predictions cover the review lines of each period."""
     t = load_tables(spark, root)

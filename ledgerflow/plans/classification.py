@@ -15,7 +15,6 @@ from ledgerflow.functions.codes import erp_index as erp_index_col
 from ledgerflow.operators import cascade as cz
 from ledgerflow.operators.relational import three_way_join as three_way
 from ledgerflow.operators.reports import chart_first_package, with_occurrence
-from ledgerflow.schemas import LEDGER_VALUE_COLUMNS
 from ledgerflow.session import checkpointed
 from ledgerflow.sources.tables import load_tables
 
@@ -109,12 +108,11 @@ def apply_group_override(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_collections(spark: SparkSession, root: str) -> DataFrame:
     """Overridden collection rows merged when equal in every ledger column but
-    row_no and in destination, finalization and cost group."""
+    row_no and in what the chart, the cost map and the override gave."""
     t, coll = _collection_lines(spark, root)
     matches = cz.cost_map_matches(coll, t.cost_map, DEFAULT_CONFIG)
     over = cz.apply_group_override(matches, t.group_overrides)
-    key = [*LEDGER_VALUE_COLUMNS, "destination_account", "finalization", "cost_group"]
-    return cz.collapse_repeats(over, key).select("row_no", "entry_id", "destination_account", "amount")
+    return cz.collapse_repeats(over, cz.COLLECTION_KEY).select("row_no", "entry_id", "destination_account", "amount")
 
 
 def match_class_account(spark: SparkSession, root: str) -> DataFrame:

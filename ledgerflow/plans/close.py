@@ -48,12 +48,20 @@ class CloseResult:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name, f"run={self.run}")
 
-    def write(self, df: DataFrame, name: str) -> None:
-        df.hint("rebalance", "period").write.parquet(self.path(name))
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The current rows of an output, all periods ever closed under the root."""
-        rows = spark.read.parquet(os.path.join(self.root, name))
+    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
+        df.hint("rebalance", "period").write.partitionBy(*partition_by).parquet(self.path(name))
+
+    def finish(self, ledger: DataFrame) -> None:
+        """Make this run the current one for the periods of its ledger."""
+        ledger.select("period").distinct().write.parquet(self.path("periods"))
+
+    def read(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The current rows of an output, all periods ever closed under the root. An output in
+        folders by period needs its ``schema``, as it may have no rows at all."""
+        reader = spark.read
+        if schema is not None:
+            reader = reader.schema(T.StructType([*schema.fields, T.StructField("run", T.LongType())]))
+        rows = reader.parquet(os.path.join(self.root, name))
         closed = spark.read.parquet(os.path.join(self.root, "periods"))
         latest = closed.groupBy(F.col("period").alias("_period")).agg(F.max("run").alias("_run"))
         current = F.col("period").eqNullSafe(F.col("_period")) & (F.col("run") == F.col("_run"))
@@ -106,7 +114,7 @@ def run_close(spark: SparkSession, tables: LedgerTables, out_root: str, cfg: Clo
         res.write(rp.unregistered_accounts(c.not_in_chart, cfg), "exceptions_accounts")
         res.write(rp.unregistered_cost_centers(tables.ledger, tables.cost_centers, cfg), "exceptions_cost_centers")
         res.write(rp.stage_metrics(written), "stage_metrics")
-        tables.ledger.select("period").distinct().write.parquet(res.path("periods"))
+        res.finish(tables.ledger)
         return res
     finally:
         cz.release(c)
@@ -185,14 +193,30 @@ def upsert_consolidated(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, table).select("period", "erp_index", "destination_account", "amount", "account")
 
 
+def replace_periods(rows: DataFrame, ledger: DataFrame, root: str, name: str) -> DataFrame:
+    """Write rows in folders by period and return the whole table, read back.
+
+    They replace what earlier runs wrote for the periods of ``ledger``, also for those
+    without new rows; other periods stay.
+    """
+    res = CloseResult(root, time.time_ns())
+    res.write(rows, name, ("period",))
+    res.finish(ledger)
+    return res.read(rows.sparkSession, name, rows.schema)
+
+
 def review_queue_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Write the review queue per period (twice, as a rerun) and read it back."""
-    path = os.path.join(new_run_dir(spark, "review_queue"), "review_queue")
-    _, c = _classification(spark, root, with_predictions=False, shared=True)
-    queue = rp.review_queue(c.review)
-    write_partitioned(queue, path)
-    write_partitioned(queue, path)
-    return read_back(spark, path).select("entry_id", "account", "amount", "supplier_memo", "period")
+    """Write the review queue by period and read it back."""
+    t, c = _classification(spark, root, with_predictions=False)
+    queue = replace_periods(rp.review_queue(c.review), t.ledger, input_dir(spark, "review_queue", root), "review_queue")
+    return queue.select("entry_id", "account", "amount", "supplier_memo", "period")
+
+
+def classified_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write the classified ledger, with all its columns, by period and read it back."""
+    t, c = _classification(spark, root)
+    rows = c.classified.select(*t.ledger.columns, "management_account", "package", "route", "route_rank", "destination_account")
+    return replace_periods(rows, t.ledger, input_dir(spark, "classified", root), "classified").select(*rows.columns)
 
 
 def consolidated_sink(spark: SparkSession, root: str) -> DataFrame:
@@ -232,10 +256,7 @@ def exceptions_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_json_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Audit and package totals of the whole input as JSON records (money as
-    Brazilian text), one per route and one per package."""
+    """Audit and package rows of every period as JSON records, money as Brazilian text."""
     t, c = _classification(spark, root, shared=True)
-    cfg = DEFAULT_CONFIG
-    audit = c.classified.groupBy("route").agg(F.count("entry_id").alias("rows"), rp.money_sum().alias("amount"))
-    pkg = rp.package_before_after(c.classified.withColumn("period", F.lit(None).cast(T.DateType())), t.chart, cfg)
-    return audit_json(audit).unionByName(package_json(pkg))
+    audit = audit_json(rp.audit_by_route(c.classified, DEFAULT_CONFIG))
+    return audit.unionByName(package_json(rp.package_before_after(c.classified, t.chart, DEFAULT_CONFIG)))

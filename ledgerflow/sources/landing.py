@@ -12,6 +12,8 @@ import io
 import re
 import sys
 import zipfile
+import zlib
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -103,15 +105,16 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
+def _text(node: ET.Element) -> str:
+    """Text of a string item: its own or that of its formatted runs, without phonetic hints."""
+    parts = [*node.findall(f"{_NS_MAIN}t"), *node.findall(f"{_NS_MAIN}r/{_NS_MAIN}t")]
+    return "".join(t.text or "" for t in parts)
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    try:
-        data = z.read("xl/sharedStrings.xml")
-    except KeyError:
+    if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    out = []
-    for si in ET.fromstring(data).iter(f"{_NS_MAIN}si"):
-        out.append("".join(t.text or "" for t in si.iter(f"{_NS_MAIN}t")))
-    return out
+    return [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_NS_MAIN}si")]
 
 
 def _sheet_targets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -127,15 +130,15 @@ def _sheet_targets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     for i, s in enumerate(wb.iter(f"{_NS_MAIN}sheet"), start=1):
         t = (target.get(s.get(f"{_NS_REL}id")) or f"worksheets/sheet{i}.xml").lstrip("/")
         member = t if t.startswith("xl/") else "xl/" + t
-        if member in names:
-            out.append((s.get("name"), member))
+        out.append((s.get("name"), member))
     return out
 
 
 def _cell_text(c: ET.Element, shared: list[str]) -> str | None:
     kind = c.get("t")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in c.iter(f"{_NS_MAIN}t"))
+        item = c.find(f"{_NS_MAIN}is")
+        return None if item is None else _text(item)
     v = c.find(f"{_NS_MAIN}v")
     if v is None or v.text is None:
         return None
@@ -145,53 +148,71 @@ def _cell_text(c: ET.Element, shared: list[str]) -> str | None:
     return v.text
 
 
-def _parsed_sheets(data: bytes):
-    """Shared strings and parsed sheets of a workbook, or None if its parts are
-    not well-formed workbook XML (such a file is reported by the manifest)."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(data)) as z:
-            shared = _shared_strings(z)
-            return shared, [(name, ET.fromstring(z.read(member))) for name, member in _sheet_targets(z)]
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, OSError, EOFError):
-        return None
+def _sheet_rows(source, shared: list[str]) -> list[tuple[int, list[str | None]]]:
+    """(position, cells) of every row that holds a value; cells end at the row's last value."""
+    out, number = [], 0
+    for _, row in ET.iterparse(source):
+        if row.tag != f"{_NS_MAIN}row":
+            continue
+        number = int(row.get("r")) if (row.get("r") or "").isdigit() else number + 1
+        cells: dict[int, str | None] = {}
+        for i, c in enumerate(row.iter(f"{_NS_MAIN}c")):
+            m = _CELL_REF.match(c.get("r") or "")
+            cells[_column_index(m.group(1)) if m else i] = _cell_text(c, shared)
+        width = max((i + 1 for i, text in cells.items() if text is not None), default=0)
+        if width:
+            out.append((number, [cells.get(i) for i in range(width)]))
+        row.clear()
+    return out
+
+
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError, NotImplementedError, RuntimeError, ValueError, OSError, EOFError)
+
 
+def workbook_rows(data: bytes | None):
+    """Yield (sheet_name, row_number, cells, problem) for every row with a value.
 
-def workbook_rows(path: str, data: bytes):
-    """Yield (sheet_name, row_number, cells) for every row of every sheet; cell
-    text is kept verbatim (numbers as written, formulas as their cached value).
-    A file whose parts do not parse yields no rows."""
-    parsed = _parsed_sheets(data)
-    if parsed is None:
+    Cell text is kept verbatim (numbers as written, formulas as their stored result). A
+    file or sheet that can't be read gives one row with its ``problem`` and no cells;
+    the file's other sheets are read all the same.
+    """
+    if _format_of(data) != "xlsx":
+        yield None, None, None, "no readable xlsx workbook"
         return
-    shared, parsed_sheets = parsed
-    for name, root in parsed_sheets:
-        for n, row in enumerate(root.iter(f"{_NS_MAIN}row"), start=1):
-            cells: dict[int, str | None] = {}
-            for i, c in enumerate(row.iter(f"{_NS_MAIN}c")):
-                m = _CELL_REF.match(c.get("r") or "")
-                idx = _column_index(m.group(1)) if m else i
-                cells[idx] = _cell_text(c, shared)
-            width = max(cells) + 1 if cells else 0
-            number = int(row.get("r")) if (row.get("r") or "").isdigit() else n
-            yield name, number, [cells.get(i) for i in range(width)]
-
-
-def workbook_scan(files: DataFrame, rows_per_batch: int = 10_000) -> DataFrame:
-    """Every sheet row of every xlsx file, as (file_path, sheet_name, row_number,
-    cells). Files of other formats are skipped; read them through the manifest.
-    Rows leave Python in batches of ``rows_per_batch``, one file at a time."""
-    xlsx = files.where(file_format() == F.lit("xlsx")).select("file_path", "content")
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        try:
+            shared, targets = _shared_strings(z), _sheet_targets(z)
+        except _UNREADABLE as exc:
+            yield None, None, None, f"unreadable workbook: {exc}"
+            return
+        for name, member in targets:
+            try:
+                with z.open(member) as source:
+                    rows = _sheet_rows(source, shared)
+            except _UNREADABLE as exc:
+                yield name, None, None, f"unreadable sheet: {exc}"
+                continue
+            for number, cells in rows:
+                yield name, number, cells, None
+
+
+def read_workbooks(files: DataFrame, rows_per_batch: int = 10_000) -> DataFrame:
+    """Every sheet row of every xlsx file, as (file_path, sheet_name, row_number, cells,
+    problem), with a row for each file or sheet that can't be read. Content decides
+    what is a workbook. Each file is sent to Python once; rows return in batches."""
+    schema = T.StructType([*SHEET_ROW_SCHEMA.fields, T.StructField("problem", T.StringType())])
 
     def read(batches):
         for pdf in batches:
             for path, data in zip(pdf["file_path"], pdf["content"]):
-                chunk = []
-                for sheet, number, cells in workbook_rows(path, data):
-                    chunk.append((path, sheet, number, cells))
-                    if len(chunk) >= rows_per_batch:
-                        yield pd.DataFrame(chunk, columns=SHEET_ROW_SCHEMA.fieldNames())
-                        chunk = []
-                if chunk:
-                    yield pd.DataFrame(chunk, columns=SHEET_ROW_SCHEMA.fieldNames())
-
-    return xlsx.mapInPandas(read, SHEET_ROW_SCHEMA)
+                rows = ((path, *row) for row in workbook_rows(data))
+                while chunk := list(islice(rows, rows_per_batch)):
+                    frame = pd.DataFrame(chunk, columns=schema.fieldNames())
+                    yield frame.astype({"row_number": "Int32"})
+
+    return files.select("file_path", "content").mapInPandas(read, schema)
+
+
+def workbook_scan(files: DataFrame) -> DataFrame:
+    """The rows of ``read_workbooks`` without its problems."""
+    return read_workbooks(files).where("problem is null").drop("problem")

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import reports as rp
-from ledgerflow.operators.analysis import conservation_check
+from ledgerflow.operators.analysis import conservation_check, entry_balance_report
 from ledgerflow.operators.scoring import PandasBatchScorer
 from ledgerflow.plans import close
 from ledgerflow.sinks.writers import audit_json, package_json, read_back, write_partitioned
@@ -74,12 +74,12 @@ def test_exceptions_keep_schema_when_empty(spark, scratch):
 
 
 def test_json_reports_use_brazilian_money_and_literal_accents(spark):
-    audit = spark.createDataFrame([("Cobrança", 3, Decimal("1234567.89"))],
-                                  "route string, rows long, amount decimal(18,2)")
+    audit = spark.createDataFrame([(None, "Cobrança", 3, Decimal("1234567.89"))],
+                                  "period date, route string, rows long, amount decimal(18,2)")
     (a,) = audit_json(audit).collect()
     assert a.json == '{"tipo":"Cobrança","registros":3,"soma_valor":"1.234.567,89"}'
-    pkg = spark.createDataFrame([("(sem pacote)", Decimal("-1000"), Decimal("0"))],
-                                "package string, amount_before decimal(18,2), amount_after decimal(18,2)")
+    pkg = spark.createDataFrame([(None, "(sem pacote)", Decimal("-1000"), Decimal("0"))],
+                                "period date, package string, amount_before decimal(18,2), amount_after decimal(18,2)")
     (p,) = package_json(pkg).collect()
     assert json.loads(p.json) == {"pacote": "(sem pacote)", "valor_antes_reclassf": "-1.000,00",
                                   "valor_pos_reclassf": "0,00"}
@@ -134,3 +134,25 @@ def test_lost_lines_do_not_balance(spark):
     assert all(r.balanced for r in conservation_check(c).collect())
     lost = close.cz.Classification(**{**c.__dict__, "classified": c.classified.where("route_rank != 4")})
     assert not all(r.balanced for r in conservation_check(lost).collect())
+
+
+def test_replaced_periods_lose_their_old_rows(spark, scratch):
+    may, june = datetime.date(2026, 5, 1), datetime.date(2026, 6, 1)
+    schema = "period date, code string"
+    close.replace_periods(spark.createDataFrame([(may, "01"), (june, ""), (None, None)], schema),
+                          spark.createDataFrame([(may,), (june,), (None,)], "period date"), scratch, "t")
+    # June has no row any more; May isn't part of the second run.
+    got = close.replace_periods(spark.createDataFrame([], schema), spark.createDataFrame([(june,)], "period date"), scratch, "t")
+    assert sorted(map(tuple, got.select("period", "code").collect()), key=str) == sorted([(may, "01"), (None, None)], key=str)
+
+
+def test_entry_balance_flags_dropped_and_multiplied_lines(spark):
+    schema = "period date, entry_id long, row_no long, amount decimal(18,2)"
+    ledger = spark.createDataFrame([(None, 1, 1, Decimal(5)), (None, 1, 2, Decimal(-5)), (None, 2, 3, None), (None, None, 4, Decimal(7))], schema)
+    classified = spark.createDataFrame([(None, 1, 1, Decimal(5)), (None, 1, 1, Decimal(5)), (None, 2, 3, None), (None, None, 4, Decimal(7))], schema)
+    got = {r.entry_id: tuple(r)[2:] for r in entry_balance_report(ledger, classified).collect()}
+    assert got == {
+        1: (2, 2, Decimal(0), Decimal(10), 1, 1, True),
+        2: (1, 1, Decimal(0), Decimal(0), 0, 0, False),
+        None: (1, 1, Decimal(7), Decimal(7), 0, 0, False),
+    }

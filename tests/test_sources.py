@@ -12,6 +12,7 @@ from xml.sax.saxutils import escape
 import pytest
 
 from ledgerflow import schemas
+from ledgerflow.plans.workbook_close import UPLOAD_HEADERS, close_workbooks
 from ledgerflow.sources import landing, sheets, tables
 
 
@@ -222,3 +223,43 @@ def test_workbook_scan_tolerates_broken_workbooks(spark):
     files = files_df(spark, [("norels.xlsx", no_rels.getvalue()), ("junk.xlsx", junk.getvalue())])
     got = [(r.file_path, r.sheet_name, r.row_number, r.cells) for r in landing.workbook_scan(files).collect()]
     assert got == [("norels.xlsx", "Base", 2, [None, "x"])]
+
+
+def test_one_bad_sheet_leaves_the_others(spark):
+    # The second sheet is cut off on purpose.
+    good = make_xlsx({"Base": [["a", None, 1], [None, None], ["b"]], "Cut": [["c"]]})
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name)[: 150 if name.endswith("sheet2.xml") else None])
+    files = files_df(spark, [("half.xlsx", buf.getvalue()), ("text.xlsx", b"a;b")])
+    rows = landing.read_workbooks(files).collect()
+    assert [(r.sheet_name, r.row_number, r.cells) for r in rows if r.problem is None] == [
+        ("Base", 1, ["a", None, "1"]), ("Base", 3, ["b"])
+    ]
+    assert {(r.file_path, r.sheet_name) for r in rows if r.problem} == {("half.xlsx", "Cut"), ("text.xlsx", None)}
+
+
+def test_close_from_delivered_workbooks(spark, scratch):
+    """From the sheets of a month, made up for the test, to the upload table."""
+    account, other = "8" * 25, "9" * 25
+    ledger = [["Codigo Interno", "Mes", "Conta Contabil", "Valor do Lancamento", "Nome da Classe de Valor", "Classe de Valor"],
+              [7, 46113, int(account), 12.5, "Travel", "C1"], [8, 46113, int(account), -3, "Rent", "C2"], [9, 46113, int(other), 1, "Rent", "C2"]]
+    books = {
+        "base_fechamento": {"Base": ledger},
+        "estrutura_contas": {"Estrutura de contas": [["PACOTE", "CONTA CONTÁBIL", "CONTA"], ["P", account, "M"]]},
+        "depara_custo": {"Planilha1": [["HISTORICO_2", "FORNECEDOR", "FINALIZACAO", "GRUPO", "DATA_BASE"]]},
+        "classe_valor_conta": {
+            "Base": [["Report"], [], ["Nome classe de valor", "Cód conta contábil", "Conta OM"], ["Travel", account, "M"]],
+            "Unico CV": [["Classe de valor", "Como tratar?", "Código conta contábil"], ["Rent", "Arbitrado", other]],
+        },
+    }
+    april = datetime.date(2026, 4, 1)
+    files = spark.createDataFrame([(f"{role}.xlsx", role, april, bytearray(make_xlsx(book))) for role, book in books.items()],
+                                  "file_path string, role string, period date, content binary")
+    overrides = spark.createDataFrame([], "cost_group string, destination_account string")
+    close_workbooks(files, overrides, scratch + "/close")
+    upload = spark.read.parquet(scratch + "/close/upload")
+    assert upload.columns == list(UPLOAD_HEADERS)
+    got = {tuple(r) for r in upload.select("DateTime_Out", "Conta Contabil", "Conta destino", "Valor").collect()}
+    assert got == {("01/04/2026", account, account, Decimal("12.50")), ("01/04/2026", account, other, Decimal("-3.00"))}
