@@ -26,7 +26,7 @@ cm AS (
     SELECT DISTINCT memo, supplier, finalization, cost_group FROM cost_mappings
 ),
 cmk AS (
-    SELECT cost_group,
+    SELECT finalization, cost_group,
         regexp_replace(fold_text(memo),
             '[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]',
             '', 'g') AS memo_key,
@@ -34,23 +34,17 @@ cmk AS (
     FROM cm
 ),
 coll_hit AS (
-    SELECT c.*, k.cost_group
+    SELECT c.*, k.finalization, k.cost_group
     FROM coll c JOIN cmk k ON c.supplier_key = k.supplier_key AND c.memo_key = k.memo_key
 ),
 rank1 AS (
-    -- One row per group of rows equal in every ledger column and destination:
-    -- the smallest row_no, with the chart columns of its first chart row.
-    SELECT * EXCLUDE (cost_group, chart_row_no, memo_key, supplier_key, _first) FROM (
-        SELECT h.*, o.destination_account,
-            row_number() OVER (
-                PARTITION BY h.entry_id, h.period, h.entry_date, h.shareholder_group, h.account_group,
-                    h.account, h.account_name, h.amount, h.memo, h.supplier, h.cost_center,
-                    h.cost_center_name, h.class_code, h.class_name, h.original_chart, h.gaap_account,
-                    h.legal_entity, h.division, h.area, h.manual_adjustment, h.posted_by,
-                    h.classification, h.document, h.loaded_at, o.destination_account
-                ORDER BY h.row_no, h.chart_row_no) AS _first
+    -- Rows equal in every ledger column but row_no, and in what the chart, the cost map
+    -- and the override gave, are one: that with the smallest row_no.
+    SELECT * EXCLUDE (finalization, cost_group) FROM (
+        SELECT h.* EXCLUDE (row_no, chart_row_no, memo_key, supplier_key), o.destination_account, min(h.row_no) AS row_no
         FROM coll_hit h JOIN group_overrides o ON h.cost_group = o.cost_group
-    ) WHERE _first = 1
+        GROUP BY ALL
+    )
 ),
 casc AS (
     SELECT * FROM base b

@@ -36,19 +36,21 @@ LINES = [
     (14, 6, "A3", "C4", "Ops", "X", "m", 4096, "10"),
 ]
 
-# row_no -> (route_rank, destination, erp_index) for every classified row.
-EXPECTED = {
-    3: (1, "A3", "3"),
-    5: (1, "A2", "4"),
-    7: (2, "A1", "6"),
-    8: (3, "A2", "7"),
-    9: (4, "A1", "8"),
-    10: (5, "A99", "9"),
-    11: (6, "A3", "10"),
-    12: (6, "A1", "11"),
-    13: (6, None, "12"),
-    14: (4, "A4", "6_1"),
-}
+# (row_no, route_rank, destination, erp_index) of every classified row. Line 5 meets two
+# cost-map rows of different finalization, so it is there twice.
+EXPECTED = [
+    (3, 1, "A3", "3"),
+    (5, 1, "A2", "4"),
+    (5, 1, "A2", "4_1"),
+    (7, 2, "A1", "6"),
+    (8, 3, "A2", "7"),
+    (9, 4, "A1", "8"),
+    (10, 5, "A99", "9"),
+    (11, 6, "A3", "10"),
+    (12, 6, "A1", "11"),
+    (13, 6, None, "12"),
+    (14, 4, "A4", "6_1"),
+]
 
 
 def ledger(spark: SparkSession, lines=LINES):

@@ -28,12 +28,9 @@ def test_routes_destinations_and_erp_index(hand):
     rows = rp.with_occurrence(c.classified, fixtures.CONFIG).select(
         "row_no", "route_rank", "destination_account", "entry_id", "occurrence"
     ).collect()
-    got = {}
-    for r in rows:
-        idx = str(r.entry_id) if r.occurrence == 0 else f"{r.entry_id}_{r.occurrence}"
-        assert r.row_no not in got, "no line classified twice in the hand fixture"
-        got[r.row_no] = (r.route_rank, r.destination_account, idx)
-    assert got == fixtures.EXPECTED
+    index = lambda r: str(r.entry_id) if r.occurrence == 0 else f"{r.entry_id}_{r.occurrence}"
+    got = [(r.row_no, r.route_rank, r.destination_account, index(r)) for r in rows]
+    assert sorted(got, key=lambda r: (r[0], r[3])) == fixtures.EXPECTED
 
 
 def test_audit(hand):
@@ -41,7 +38,7 @@ def test_audit(hand):
     audit = {r.route: (r.rows, r.amount) for r in rp.audit_by_route(c.classified, fixtures.CONFIG).collect()}
     cfg = fixtures.CONFIG
     assert audit == {
-        cfg.collection.label: (2, Decimal("12.00")),
+        cfg.collection.label: (3, Decimal("20.00")),
         cfg.account_match.label: (1, Decimal("32.00")),
         cfg.management_match.label: (1, Decimal("64.00")),
         cfg.class_default.label: (2, Decimal("4224.00")),
@@ -56,7 +53,7 @@ def test_packages_before_and_after(hand):
            for r in rp.package_before_after(c.classified, t.chart, fixtures.CONFIG).collect()}
     assert got == {
         "(sem pacote)": (Decimal("0.00"), Decimal("2304.00")),
-        "P1": (Decimal("1900.00"), Decimal("1256.00")),
+        "P1": (Decimal("1908.00"), Decimal("1264.00")),
         "P2": (Decimal("2176.00"), Decimal("516.00")),
     }
 
@@ -75,15 +72,15 @@ def test_conservation(hand):
     _, c = hand
     (row,) = an.conservation_check(c).collect()
     assert row.balanced
-    assert (row.rows_in, row.rows_out) == (14, 10)
-    assert (row.amount_in, row.amount_out) == (Decimal("4099.00"), Decimal("4076.00"))
+    assert (row.rows_in, row.rows_out) == (14, 11)
+    assert (row.amount_in, row.amount_out) == (Decimal("4099.00"), Decimal("4084.00"))
 
 
 def test_queue_only_mode_keeps_review_rows_out(spark):
     t = fixtures.tables(spark, with_predictions=False)
     c = cz.classify_tables(t, fixtures.CONFIG, predictions=None)
     ranks = sorted(r.route_rank for r in c.classified.collect())
-    assert fixtures.CONFIG.review.rank not in ranks and len(ranks) == 7
+    assert fixtures.CONFIG.review.rank not in ranks and len(ranks) == 8
     queue = rp.review_queue(c.review).collect()
     assert sorted(q.entry_id for q in queue) == ["10", "11", "12"]
     treatments = {q.entry_id: q.treatment for q in queue}
@@ -134,7 +131,7 @@ def test_cascade_at_sf0_01(spark, tables_root):
     assert got == want, oracle.diff(got, want)
 
 
-def test_collection_line_of_a_doubled_chart_account_merges_to_its_first_chart_row(spark):
+def test_collection_line_keeps_a_row_per_chart_and_cost_map_row(spark):
     t = fixtures.tables(spark)
     repeat = spark.createDataFrame([("A1", "OM9", "P9", 0), ("A1", "OM1", "P5", 9)],
                                    "account string, management_account string, package string, row_no long")
@@ -143,8 +140,8 @@ def test_collection_line_of_a_doubled_chart_account_merges_to_its_first_chart_ro
                     t.predictions, fixtures.CONFIG)
     rank1 = sorted((r.row_no, r.management_account, r.package)
                    for r in c.classified.where(F.col("route_rank") == 1).collect())
-    # Three chart rows for A1: the collection rows stay one per line, carrying
-    # the chart row that comes first in sheet order (row_no 0).
-    assert rank1 == [(3, "OM9", "P9"), (5, "OM9", "P9")]
-    # Outside collections every chart row still emits its own row.
+    # A1 has three different chart rows, and line 5 two cost-map rows; the repeated delivery of line 3 is merged.
+    charts = [("OM1", "P1"), ("OM1", "P5"), ("OM9", "P9")]
+    assert rank1 == [(3, *c) for c in charts] + [(5, *c) for c in charts for _ in range(2)]
+    # Outside collections every chart row emits its own row, too.
     assert c.classified.where(F.col("row_no") == 7).count() == 3

@@ -43,9 +43,9 @@ def test_run_close_writes_every_output_and_reruns_identically(spark, scratch):
     res = close.CloseResult(out)
     consolidated = res.read(spark, "consolidated")
     assert set(rp.CONSOLIDATED_COLUMNS) <= set(consolidated.columns)
-    assert consolidated.count() == 10
+    assert consolidated.count() == 11
     stages = {r.stage: r.rows for r in res.read(spark, "stage_metrics").collect()}
-    assert stages["ledger"] == 14 and stages["consolidated"] == 10
+    assert stages["ledger"] == 14 and stages["consolidated"] == 11
     assert stages["consolidated"] == sum(stages[r.label] for r in fixtures.CONFIG.routes if r.label in stages)
 
 
