@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ledgerflow.config import CloseConfig
-from ledgerflow.functions.text import fold_text
+from ledgerflow.functions.text import fold_text, strip_whitespace
 from ledgerflow.operators.cascade import Classification
 from ledgerflow.operators.relational import join_null_safe
 from ledgerflow.operators.reports import MONEY, money_sum
@@ -186,6 +186,46 @@ def entry_balance_report(ledger: DataFrame, classified: DataFrame) -> DataFrame:
     return out.withColumn("flagged", (F.col("dropped_lines") > 0) | (F.col("multiplied_lines") > 0))
 
 
+def seen_at_first_close(ledger: DataFrame, close_day: int = 10) -> DataFrame:
+    """The lines loaded by the end of ``close_day`` (1 to 28) in the month after their period.
+
+    Lines without a period or a loading time came later.
+    """
+    day_after = F.date_add(F.add_months(F.trunc("period", "month"), 1), close_day)
+    return ledger.where(F.col("loaded_at") < day_after.cast(ledger.schema["loaded_at"].dataType))
+
+
+def period_restatement(first: DataFrame, restated: DataFrame) -> DataFrame:
+    """Per (period, destination): classified amounts of the first close, of the restated one, and the change.
+
+    Nulls are values of their own; an account that only one close has counts as 0 in the other.
+    """
+    side = lambda df, late: df.select("period", "destination_account", "amount", F.lit(late).alias("_late"))
+    out = side(first, False).unionByName(side(restated, True)).groupBy("period", "destination_account").agg(
+        money_sum(F.when(~F.col("_late"), F.col("amount"))).alias("amount_first"),
+        money_sum(F.when(F.col("_late"), F.col("amount"))).alias("amount_restated"),
+    )
+    return out.withColumn("change", (F.col("amount_restated") - F.col("amount_first")).cast(MONEY))
+
+
+def cost_map_near_misses(unmatched: DataFrame, cost_map_keys: DataFrame) -> DataFrame:
+    """Cost-map keys found in the whole memo of collection lines that missed the cost map.
+
+    ``unmatched`` has the lines with their ``supplier_key``. A line counts once under every
+    key it nearly matches, however many chart rows repeat it. Empty memo keys match nothing.
+    """
+    lines = unmatched.select(
+        "row_no", "amount", F.col("supplier_key").alias("_supplier"), strip_whitespace(fold_text("memo")).alias("_memo")
+    ).dropDuplicates(["row_no"])
+    keys = cost_map_keys.where("memo_key <> ''").groupBy("supplier_key", "memo_key").agg(
+        F.array_sort(F.collect_set("cost_group")).alias("cost_groups")
+    )
+    near = (F.col("_supplier") == F.col("supplier_key")) & F.col("_memo").contains(F.col("memo_key"))
+    return lines.join(keys, near).groupBy("supplier_key", "memo_key", "cost_groups").agg(
+        F.count(F.lit(1)).alias("lines"), money_sum().alias("amount")
+    )
+
+
 def conservation_check(c: Classification, with_predictions: bool = True) -> DataFrame:
     """Per period: ledger money and rows in against classified out, reconciled as
     in - dropped - merged + fan_out = out.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,23 @@ def entry_balance_report(spark: SparkSession, root: str) -> DataFrame:
     return an.entry_balance_report(load_tables(spark, root, False, False).ledger, classification(spark, root).classified)
 
 
+def period_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How lines that came after a period's first close changed its amount per destination."""
+    t = load_tables(spark, root)
+    first = replace(t, ledger=an.seen_at_first_close(t.ledger))
+    closes = [cz.classify_tables(x, DEFAULT_CONFIG).classified for x in (first, t)]
+    return an.period_restatement(*closes)
+
+
+def cost_map_near_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Cost-map keys that collection lines missed because of how their memo was cut."""
+    t = load_tables(spark, root, False, False)
+    lines = cz.enrich_with_chart(cz.exclude_classes(t.ledger, DEFAULT_CONFIG), t.chart, DEFAULT_CONFIG)
+    _, collections = cz.split_collections(lines, DEFAULT_CONFIG)
+    unmatched = cz.match_cost_map(collections, t.cost_map, DEFAULT_CONFIG).where("not matched")
+    return an.cost_map_near_misses(unmatched, cz.cost_map_keys(t.cost_map))
+
+
 def prediction_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How supplied predictions cover the review lines of each period."""
     t = load_tables(spark, root)
