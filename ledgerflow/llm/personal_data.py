@@ -3,7 +3,7 @@
 Addresses and numbers are found by pattern. Words that keep company with one of
 them are judged by information: if a word's occurrences lie mostly beside one
 protected value, reading the word reveals that value, and it is removed or
-generalised too.
+generalised too, wherever it stands.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.words import ALPHANUMERIC, term_counts, word_keys
+from ledgerflow.llm.words import ALPHANUMERIC, numbered, slices, split_words, term_counts, utf8, word_keys
 from ledgerflow.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
@@ -73,8 +74,42 @@ def _neighbours(text: str, spans: list[tuple[int, int, str]], reach: int, width:
         yield text[start:end].lower(), " ".join(w[2] for w in words), free
 
 
+def _places(folded: str) -> np.ndarray:
+    """Start and end of each word of a text whose separators are blanks."""
+    inside = np.frombuffer(folded.encode("latin-1", "replace"), np.uint8) != ord(" ")
+    return np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _in_values(places: np.ndarray, spans: list[tuple[int, int, str]]) -> np.ndarray:
+    """Whether each word overlaps one of the values."""
+    inside = np.zeros(len(places), bool)
+    for start, end, _ in spans:
+        inside[np.searchsorted(places[:, 1], start, "right") : np.searchsorted(places[:, 0], end)] = True
+    return inside
+
+
+SLOTS, SHIFTS = 1 << 20, (20, 26, 32, 38)
+
+
+def _term_filter(terms: DataFrame) -> np.ndarray:
+    """A Bloom filter of the column ``term``. Its size is fixed, so more terms only let more others pass."""
+    bits = " | ".join(f"shiftleft(1L, cast(shiftright(term, {s}) & 63 as int))" for s in SHIFTS)
+    rows = terms.groupBy(F.expr(f"term & {SLOTS - 1}L").alias("slot")).agg(F.bit_or(F.expr(bits)).alias("bits")).toPandas()
+    out = np.zeros(SLOTS, np.int64)
+    out[rows["slot"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return out
+
+
+def _may_hold(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key passes the filter; all of its terms do."""
+    bits = np.zeros(len(keys), np.int64)
+    for s in SHIFTS:
+        bits |= np.int64(1) << ((keys >> s) & 63)
+    return held[keys & (SLOTS - 1)] & bits == bits
+
+
 SPAN = "start: long, end: long, kind: string"
-NEAR = "value: long, context: long, term: long, start: long, end: long"
+LIKELY = "term: long, start: long, end: long"
 
 
 def find_personal_data(
@@ -90,36 +125,27 @@ def find_personal_data(
     """One row per document: ``doc_id``, ``keep``, ``base`` and ``revealing`` spans.
 
     ``base`` holds the values found by pattern (start, end, kind; characters, end
-    exclusive). ``revealing`` holds nearby words of kind 'generalise' or 'remove'.
+    exclusive). ``revealing`` holds words of kind 'generalise' or 'remove' outside them.
     For a word t and a value v, p(v) is the share of all words that stand within
     ``reach`` words of v, and p(v|t) the same share of t's occurrences. The word
     discloses log(p(v|t) / p(v)) of the value's information, -log p(v). From
     the share ``generalise`` it is generalised, from ``remove`` removed. Counts cover all
     documents; a pair needs ``min_contexts`` different surroundings, so copies of one
-    text are no evidence.
+    text are no evidence. A revealing word is reported at each of its places in all
+    texts, since it points to the value there too.
 
     A null text is empty; repeated documents each get a row; a table without
     personal data gives empty spans.
     """
-    read = docs.select(F.col(text_col).cast("string").alias("__text"), F.col(doc_id), *[F.col(c) for c in keep])
-    span, near = (pa.list_(pa.struct([(n, pa.string() if n == "kind" else pa.int64()) for n in names])) for names in (("start", "end", "kind"), ("value", "context", "term", "start", "end")))
+    texts = docs.select(F.col(text_col).cast("string").alias("__text"))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base, around = [], []
-            for text in batch.column(0).to_pylist():
-                spans = find_values(text or "")
-                base.append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
-                pairs = [(v, c, w) for v, c, words in _neighbours(text or "", spans, reach) for w in words]
-                keys = word_keys([x.encode() for v, c, w in pairs for x in (v, c, w[2])]).reshape(-1, 3).tolist()
-                around.append([{"value": v, "context": c, "term": t, "start": w[0], "end": w[1]} for (v, c, t), (_, _, w) in zip(keys, pairs, strict=True)])
-            yield pa.record_batch([*batch.columns[1:], pa.array(base, span), pa.array(around, near)], names=[*batch.schema.names[1:], "base", "__near"])
+            around = [(v, c, w[2]) for text in batch.column(0).to_pylist() if text for v, c, words in _neighbours(text, find_values(text), reach) for w in words]
+            keys = word_keys([x.encode() for row in around for x in row]).reshape(-1, 3)
+            yield pa.record_batch([*map(pa.array, keys.T.copy())], names=["value", "context", "term"])
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema.fields[1:])
-    found = read.mapInArrow(find, f"{columns}, base array<struct<{SPAN}>>, __near array<struct<{NEAR}>>")
-    found = checkpointed(found.withColumn("__row", F.monotonically_increasing_id()))
-
-    beside = found.select("__row", F.inline("__near"))
+    beside = texts.mapInArrow(look_around, "value long, context long, term long")
     pairs = beside.groupBy("value", "term", "context").agg(F.count("*").alias("n")).groupBy("value", "term").agg(F.sum("n").alias("near"), F.count("*").alias("contexts"))
     pairs = checkpointed(pairs)
     values = pairs.groupBy("value").agg(F.sum("near").alias("value_words"))
@@ -129,10 +155,39 @@ def find_personal_data(
     shares = likely.join(values, "value").join(terms, "term")
     given = F.least(F.col("near") / F.col("n"), F.lit(1.0))
     disclosed = 1 - F.log(given) / F.log(F.col("value_words") / all_words)
-    revealing = shares.select("value", "term", disclosed.alias("disclosed")).where(F.col("disclosed") >= generalise)
-
     kind = F.when(F.max("disclosed") >= remove, "remove").otherwise("generalise")
-    marked = beside.join(revealing, ["value", "term"]).groupBy("__row", "start", "end").agg(kind.alias("kind"))
+    revealing = shares.select("term", disclosed.alias("disclosed")).where(F.col("disclosed") >= generalise).groupBy("term").agg(kind.alias("kind"))
+    revealing = checkpointed(revealing)
+
+    sent = docs.sparkSession.sparkContext.broadcast(_term_filter(revealing))
+    read = docs.select(F.col(text_col).cast("string").alias("__text"), F.col(doc_id), *[F.col(c) for c in keep])
+    span, likely_term = (pa.list_(pa.struct([(n, pa.string() if n == "kind" else pa.int64()) for n in names])) for names in (("start", "end", "kind"), ("term", "start", "end")))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            base, likely, texts = [], [], utf8(batch.column(0))
+            for part in slices(texts, 8 << 20):
+                lists = [split_words(text, ALPHANUMERIC) for text in texts[part]]
+                ids, words = numbered(lists)
+                keys = word_keys(words)
+                hits = np.flatnonzero(_may_hold(sent.value, keys)[ids])
+                edges = np.cumsum([0, *map(len, lists)])
+                cuts = np.searchsorted(hits, edges).tolist()
+                for i, text in enumerate(texts[part]):
+                    spans, own = find_values((text or b"").decode()), hits[cuts[i] : cuts[i + 1]]
+                    base.append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
+                    likely.append([])
+                    if len(own):
+                        places = _places(text.translate(ALPHANUMERIC).decode())
+                        free = own[~_in_values(places, spans)[own - edges[i]]]
+                        at = places[free - edges[i]].tolist()
+                        likely[-1] = [{"term": t, "start": a, "end": b} for t, (a, b) in zip(keys[ids[free]].tolist(), at, strict=True)]
+            yield pa.record_batch([*batch.columns[1:], pa.array(base, span), pa.array(likely, likely_term)], names=[*batch.schema.names[1:], "base", "__likely"])
+
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema.fields[1:])
+    found = read.mapInArrow(find, f"{columns}, base array<struct<{SPAN}>>, __likely array<struct<{LIKELY}>>")
+    found = checkpointed(found.withColumn("__row", F.monotonically_increasing_id()))
+    marked = found.select("__row", F.inline("__likely")).join(revealing, "term")
     marked = marked.groupBy("__row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("revealing"))
     none = F.array().cast(f"array<struct<{SPAN}>>")
     return found.join(marked, "__row", "left").select(doc_id, *keep, "base", F.coalesce("revealing", none).alias("revealing"))
@@ -142,12 +197,10 @@ def sanitised(docs: DataFrame, doc_id: str = "doc_id", text_col: str = "text", *
     """``docs`` with a label in the place of each span that ``find_personal_data`` reports.
 
     Overlapping spans share the first one's label. All rows and columns stay; a null
-    text stays null. Texts without a digit or @ can't hold a value, so only the others are
-    joined with their spans.
+    text stays null.
     """
     key = [F.col(doc_id).alias("__id"), F.xxhash64(text_col).alias("__hash")]
-    candidate = F.coalesce(F.col(text_col).rlike("[@0-9]"), F.lit(False))
-    touched = docs.where(candidate).select("*", *key)
+    touched = docs.select("*", *key)
     found = find_personal_data(docs.select(*key, F.col(text_col).alias("__text")), "__id", "__text", ("__hash",), **settings)
     spans = found.select("__id", "__hash", F.array_sort(F.concat("base", "revealing")).alias("__spans")).where(F.size("__spans") > 0).dropDuplicates(["__id", "__hash"])
     same = touched["__id"].eqNullSafe(spans["__id"]) & (touched["__hash"] == spans["__hash"])
@@ -162,5 +215,4 @@ def sanitised(docs: DataFrame, doc_id: str = "doc_id", text_col: str = "text", *
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     clean = F.aggregate("__spans", start, mask, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    changed = joined.withColumn(text_col, F.when(F.col("__spans").isNull(), text).otherwise(clean)).drop("__spans")
-    return docs.where(~candidate).unionByName(changed)
+    return joined.withColumn(text_col, F.when(F.col("__spans").isNull(), text).otherwise(clean)).drop("__spans")

@@ -68,6 +68,15 @@ def test_sanitised_texts(docs):
     assert rows[30] == before[30]
 
 
+def test_a_revealing_word_goes_wherever_it_stands(spark, docs):
+    apart = [(70, "the road to zorblatt, and the sea", "s"), (0, "the sun " * 20 + "é Zorblatt kim@example.org", "s")]
+    more = docs.union(spark.createDataFrame(apart, docs.schema))
+    found = [(r.doc_id, s.start, s.end) for r in find_personal_data(more).collect() for s in r.revealing]
+    assert len(found) == 9 and {(70, 12, 20), (0, 162, 170)} < set(found)
+    clean = {r.text for r in sanitised(more).where("doc_id = 70").collect()}
+    assert len(clean) == 1 and "zorblatt" not in clean.pop()
+
+
 def test_empty_table(docs):
     assert find_personal_data(docs.limit(0)).count() == 0
     assert sanitised(docs.limit(0)).count() == 0
