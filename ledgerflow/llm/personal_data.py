@@ -29,7 +29,6 @@ ADDRESS = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile("[0-9]")
-WORD = re.compile("[^ ]+")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -62,18 +61,6 @@ def find_values(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
-def _neighbours(text: str, spans: list[tuple[int, int, str]], reach: int, width: int = 400) -> Iterator[tuple[str, str, list[tuple[int, int, str]]]]:
-    """For each value: the value, the text around it, and the up to ``reach`` words on either side."""
-    for start, end, _ in spans:
-        before, after = text[max(0, start - width) : start], text[end : end + width]
-        words = []
-        for part, offset, own in ((before, start - len(before), slice(-reach, None)), (after, end, slice(reach))):
-            folded = part.encode().translate(ALPHANUMERIC).decode()
-            words += [(offset + m.start(), offset + m.end(), m[0]) for m in list(WORD.finditer(folded))[own]]
-        free = [w for w in words if not any(a < w[1] and w[0] < b for a, b, _ in spans)]
-        yield text[start:end].lower(), " ".join(w[2] for w in words), free
-
-
 def _places(folded: str) -> np.ndarray:
     """Start and end of each word of a text whose separators are blanks."""
     inside = np.frombuffer(folded.encode("latin-1", "replace"), np.uint8) != ord(" ")
@@ -88,6 +75,18 @@ def _in_values(places: np.ndarray, spans: list[tuple[int, int, str]]) -> np.ndar
     return inside
 
 
+def _neighbours(text: str, spans: list[tuple[int, int, str]], reach: int) -> Iterator[tuple[str, str, list[str]]]:
+    """For each value: the value, the up to ``reach`` whole words on either side as one text, and those outside all values."""
+    folded = text.encode().translate(ALPHANUMERIC).decode() if spans else ""
+    places = _places(folded)
+    inside = _in_values(places, spans)
+    for start, end, _ in spans:
+        before, after = np.searchsorted(places[:, 1], start, "right"), np.searchsorted(places[:, 0], end)
+        near = np.r_[max(0, before - reach) : before, after : min(len(places), after + reach)]
+        words = [folded[a:b] for a, b in places[near].tolist()]
+        yield text[start:end].lower(), " ".join(words), [w for w, own in zip(words, inside[near].tolist(), strict=True) if not own]
+
+
 SLOTS, SHIFTS = 1 << 20, (20, 26, 32, 38)
 
 
@@ -141,7 +140,7 @@ def find_personal_data(
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            around = [(v, c, w[2]) for text in batch.column(0).to_pylist() if text for v, c, words in _neighbours(text, find_values(text), reach) for w in words]
+            around = [(v, c, w) for text in batch.column(0).to_pylist() if text for v, c, words in _neighbours(text, find_values(text), reach) for w in words]
             keys = word_keys([x.encode() for row in around for x in row]).reshape(-1, 3)
             yield pa.record_batch([*map(pa.array, keys.T.copy())], names=["value", "context", "term"])
 

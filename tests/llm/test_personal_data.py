@@ -77,6 +77,18 @@ def test_a_revealing_word_goes_wherever_it_stands(spark, docs):
     assert len(clean) == 1 and "zorblatt" not in clean.pop()
 
 
+def test_long_words_beside_a_value_stay_whole(spark):
+    rng = random.Random(3)
+    noise = lambda: " ".join(rng.choice(["sun", "tree", "road", "sea", "cat", "dog"]) for _ in range(60))
+    before, after = "x" * 900, "é" * 700
+    rows = [(i, f"{noise()} {before} {noise()[:9]} kim@example.org the {after} {noise()}") for i in range(40)]
+    rows += [(i, f"{noise()} {noise()} {noise()}") for i in range(40, 200)]
+    texts = dict(rows)
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    words = [texts[r.doc_id][s.start : s.end] for r in found for s in r.revealing]
+    assert words.count(before) == words.count(after) == 40
+
+
 def test_empty_table(docs):
     assert find_personal_data(docs.limit(0)).count() == 0
     assert sanitised(docs.limit(0)).count() == 0
