@@ -1,7 +1,9 @@
 """A gated recurrent language model that scores whole texts.
 
-Word counts come from the whole training corpus. The network covers the most common
-words; all others share one symbol, within which a word's own count tells it apart.
+Word counts come from the whole training corpus, and every word in it has a symbol of
+its own. The most common words have their own vectors. All others are numbered by
+frequency, and the three digits of a word's number have vectors that it shares with other
+words; the base of the digits follows the number of distinct words.
 Every partition of the corpus trains its own copy of the network, and the copies are
 averaged.
 """
@@ -9,7 +11,7 @@ averaged.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,30 +23,39 @@ from ledgerflow.llm.sequences import Lanes, sums
 from ledgerflow.llm.words import slices, term_counts, utf8, word_keys
 from ledgerflow.session import checkpointed
 
-OTHER, END = 0, 1  # the symbol of all words outside the network's vocabulary, and of a text's end
+OTHER, END = 0, 1  # the symbol of all words that the training texts don't have, and of a text's end
 
 
 @dataclass(frozen=True)
 class Shape:
-    """Sizes of the network: its symbols are ``OTHER``, a group of its own, and ``classes`` groups of ``members``."""
+    """Sizes of the network: ``OTHER`` with the rare words is one group, beside ``classes`` groups of ``members``.
+
+    Rare words have the symbols from ``symbols`` on, up to the third power of ``base``.
+    """
 
     hidden: int = 16
     classes: int = 32
     members: int = 32
     window: int = 32
+    base: int = 0
 
     @property
     def symbols(self) -> int:
         return self.classes * self.members + 1
 
     def group(self, symbols: np.ndarray) -> np.ndarray:
-        return (symbols + (self.members - 1)) // self.members
+        return np.where(symbols < self.symbols, (symbols + (self.members - 1)) // self.members, 0).astype(np.int16)
+
+    def digits(self, symbols: np.ndarray) -> list[np.ndarray]:
+        """The three digits of rare words, the highest first."""
+        number = symbols.astype(np.int64) - self.symbols
+        return [(number // self.base**k % self.base).astype(np.int16) for k in (2, 1, 0)]
 
     def parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
-        """Views of one flat array: input table, recurrent weights, class and member outputs."""
-        h, c, m = self.hidden, self.classes, self.members
+        """Views of one flat array: input table, recurrent weights, class and member outputs; inputs, outputs and followers of digits."""
+        h, c, m, b = self.hidden, self.classes, self.members, self.base
         out, at = {}, 0
-        for name, shape in {"table": (self.symbols, 3 * h), "again": (3 * h, h), "group": (h + 1, c + 1), "member": (c, h + 1, m)}.items():
+        for name, shape in {"table": (self.symbols, 3 * h), "again": (3 * h, h), "group": (h + 1, c + 1), "member": (c, h + 1, m), "given": (3, b, 3 * h), "digit": (3, h + 1, b), "after": (2, b, h)}.items():
             n = int(np.prod(shape))
             out[name], at = flat[at : at + n].reshape(shape), at + n
         return out
@@ -52,7 +63,7 @@ class Shape:
     @property
     def size(self) -> int:
         h = self.hidden
-        return self.symbols * 3 * h + 3 * h * h + (h + 1) * (self.classes + 1) + self.classes * (h + 1) * self.members
+        return self.symbols * 3 * h + 3 * h * h + (h + 1) * (self.classes + 1) + self.classes * (h + 1) * self.members + self.base * (9 * h + 3 * (h + 1) + 2 * h)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -83,14 +94,36 @@ def _miss(powers: np.ndarray, total: np.ndarray, rows: np.ndarray, at: np.ndarra
     return powers
 
 
+def _add_rows(out: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Adds each row to the place ``at`` in ``out``; places can repeat."""
+    if len(at):
+        order = np.argsort(at, kind="stable")
+        starts = np.flatnonzero(np.r_[True, np.diff(at[order]) > 0])
+        out[at[order][starts]] += np.add.reduceat(rows[order], starts)
+
+
 class Network:
-    """Gated recurrent units with a class-factored softmax: first the word's group, then the word.
+    """Gated recurrent units with a class-factored softmax: first the word's group, then the word or its digits.
+
+    ``totals`` are the occurrences of rare words by their first two digits. Words that differ
+    in the last digit only are about equally frequent.
 
     Within a window, arrays are laid out by step, unit and lane, so that numpy runs along the lanes.
     """
 
-    def __init__(self, shape: Shape, flat: np.ndarray):
+    def __init__(self, shape: Shape, flat: np.ndarray, totals: np.ndarray | None = None):
         self.shape, self.flat, self.p = shape, flat, shape.parts(flat)
+        totals = np.ones((shape.base, shape.base)) if totals is None else totals
+        share = np.maximum(totals / max(1, totals.sum()), 1e-20)
+        self.usual = np.log(share.sum(axis=1)).astype(np.float32), np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    def inputs(self, symbols: np.ndarray) -> np.ndarray:
+        """What each symbol gives to the gates."""
+        gates = self.p["table"][np.where(symbols < self.shape.symbols, symbols, OTHER)]
+        rare = np.flatnonzero(symbols.ravel() >= self.shape.symbols)
+        if len(rare):
+            gates.reshape(-1, gates.shape[-1])[rare] += sum(self.p["given"][k][d] for k, d in enumerate(self.shape.digits(symbols.ravel()[rare])))
+        return gates
 
     def forward(self, symbols: np.ndarray, going: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         """States before and after each step, the gates with the new states, and what the states before gave them.
@@ -98,7 +131,7 @@ class Network:
         ``symbols`` are the inputs. A text's first step, where ``going`` is 0, starts from zero.
         """
         n, again = self.shape.hidden, self.p["again"]
-        gates = np.ascontiguousarray(self.p["table"][symbols].transpose(0, 2, 1))
+        gates = np.ascontiguousarray(self.inputs(symbols).transpose(0, 2, 1))
         inner, starts = np.empty_like(gates), (going == 0).any(axis=1)
         before, after = (np.empty((len(symbols), *h.shape), np.float32) for _ in range(2))
         for t in range(len(symbols)):
@@ -139,8 +172,31 @@ class Network:
                 miss = _miss(logits, *sums_, member)
                 gradient["member"][c] += x.T @ miss
                 back[own] += miss @ self.p["member"][c].T
+        rare = np.flatnonzero(wanted[: edges[0]] >= self.shape.symbols)
+        for start in range(0, len(rare), 4096):
+            self._digits(states, wanted, rare[start : start + 4096], score, back, gradient)
         return score, None if back is None else back[:, :n]
 
+    def _digits(self, states: np.ndarray, wanted: np.ndarray, at: np.ndarray, score: np.ndarray, back: np.ndarray | None, gradient: dict[str, np.ndarray] | None) -> None:
+        """Adds to the scores, and to what changes with the states, the digits of the rare words ``at``."""
+        digits, x, changes = self.shape.digits(wanted[at]), states[at], []
+        for k, digit in enumerate(digits):
+            if k:
+                x[:, :-1] += self.p["after"][k - 1][digits[k - 1]]
+            logits = x @ self.p["digit"][k]
+            if k < 2:
+                logits += self.usual[1][digits[0]] if k else self.usual[0]
+            log, *sums_ = _chosen(logits, digit)
+            score[at] += log
+            if gradient is not None:
+                miss = _miss(logits, *sums_, digit)
+                gradient["digit"][k] += x.T @ miss
+                changes.append(miss @ self.p["digit"][k].T)
+        if gradient is not None:
+            _add_rows(gradient["after"][1], digits[1], changes[2][:, :-1])
+            _add_rows(gradient["after"][0], digits[0], (changes[1] + changes[2])[:, :-1])
+            back[at] += sum(changes)
+
     def backward(self, symbols: np.ndarray, going: np.ndarray, kept: tuple[np.ndarray, ...], back: np.ndarray, gradient: dict[str, np.ndarray]) -> None:
         """Adds the gradient through the steps of one window; it isn't carried further back. ``back`` is changed."""
         n, again = self.shape.hidden, self.p["again"].T
@@ -161,9 +217,10 @@ class Network:
         gradient["again"] += (through @ before.transpose(0, 2, 1)).sum(axis=0)
         np.multiply(back, slope, out=through[:, 2 * n :])
         flat, rows = symbols.ravel(), through.transpose(0, 2, 1).reshape(-1, 3 * n)
-        order = np.argsort(flat, kind="stable")
-        starts = np.flatnonzero(np.r_[True, np.diff(flat[order]) > 0])
-        gradient["table"][flat[order][starts]] += np.add.reduceat(rows[order], starts)
+        _add_rows(gradient["table"], np.where(flat < self.shape.symbols, flat, OTHER).astype(np.int16), rows)
+        rare = np.flatnonzero(flat >= self.shape.symbols)
+        for k, digit in enumerate(self.shape.digits(flat[rare]) if len(rare) else ()):
+            _add_rows(gradient["given"][k], digit, rows[rare])
 
     def run(self, symbols: np.ndarray, lengths: np.ndarray, lanes: int, rate: float = 0.0) -> np.ndarray:
         """Log-probability of every symbol of the texts, each ending in ``END``.
@@ -172,8 +229,8 @@ class Network:
         whole. With a ``rate`` the weights are also trained (Adam), window by window.
         """
         side, n, w = Lanes(lengths, lanes), self.shape.hidden, self.shape.window
-        target = side.lay(symbols.astype(np.int16), -1)  # numpy sorts short integers fastest
-        given = np.concatenate((np.full((1, target.shape[1]), END, np.int16), np.maximum(target[:-1], 0)))
+        target = side.lay(symbols.astype(np.int32), -1)
+        given = np.concatenate((np.full((1, target.shape[1]), END, np.int32), np.maximum(target[:-1], 0)))
         given[side.first] = END
         going, scores = (~side.first).astype(np.float32), np.zeros(target.shape, np.float32)
         h = np.zeros((n, target.shape[1]), np.float32)
@@ -201,7 +258,7 @@ class Network:
 
 @dataclass
 class LanguageModel:
-    """Keys and counts of the most common words by key, the network's weights, and totals of the corpus."""
+    """Keys, counts and symbols of the most common words by key, the network's weights, and totals of the corpus."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -210,9 +267,10 @@ class LanguageModel:
     tokens: int  # N, ends included
     distinct: int  # V, the end included
     ends: int
-    other_tokens: int
+    other_tokens: int  # of words from the symbol ``shape.symbols`` on
     other_distinct: int
     shape: Shape
+    totals: np.ndarray  # as in ``Network``
 
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Key, count (0 if it isn't among the common words) and symbol of each word."""
@@ -235,35 +293,89 @@ def _numbered_texts(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray,
     return lengths + 1, np.insert(symbol[ids], np.cumsum(lengths), END), ids, keys, counts
 
 
-def _average_weights(docs: DataFrame, text_col: str, model: LanguageModel, lanes: int, rate: float) -> np.ndarray:
+def _encoded(docs: DataFrame, model: LanguageModel, rest: DataFrame, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per text: ``keep``, the ``symbols`` of its words and end, and sums over its words.
+
+    ``n_common`` words are kept with the model and ``n_found`` are in ``rest``; ``common`` and
+    ``found`` are their sums of log10(count + 0.5). ``rare`` holds the places (upper half) and
+    symbols (lower half) of the latter, which are ``OTHER`` in ``symbols``.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(replace(model, weights=None))
+    read = docs.select(F.col(text_col).cast("string").alias("__text"), *keep)
+    names = ["symbols", "n_common", "common", "at", "terms"]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0)
+            for part in slices(utf8(texts), 8 << 20):
+                lengths, symbols, ids, keys, n = _numbered_texts(texts[part], sent.value)
+                words, known = lengths - 1, n[ids] > 0
+                place = np.arange(len(ids)) - np.repeat(np.cumsum(words) - words, words)
+                lists = lambda values, sizes, kind: pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(values.astype(kind)))
+                missing = sums(~known, words)
+                columns = [lists(symbols, lengths, np.int32), pa.array(sums(known, words).astype(np.int64)), pa.array(sums(np.log10(n + 0.5)[ids] * known, words))]
+                columns += [lists(place[~known], missing, np.int32), lists(keys[ids[~known]], missing, np.int64)]
+                yield pa.record_batch([*(c.slice(part.start, len(words)) for c in batch.columns[1:]), *columns], names=[*batch.schema.names[1:], *names])
+
+    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in read.schema.fields[1:])
+    coded = read.mapInArrow(encode, f"{kinds}symbols array<int>, n_common long, common double, at array<int>, terms array<long>")
+    coded = checkpointed(coded.withColumn("__row", F.monotonically_increasing_id()))
+    looked = coded.select("__row", F.inline(F.arrays_zip("at", "terms"))).join(rest.withColumnRenamed("term", "terms"), "terms")
+    placed = F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("symbol"))
+    looked = looked.groupBy("__row").agg(F.collect_list(placed).alias("rare"), F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 0.5)).alias("found"))
+    return coded.drop("at", "terms").join(looked, "__row", "left").drop("__row").fillna(0, ["n_found", "found"])
+
+
+def _sequences(lists: pa.Array, rare: pa.Array, most: int = 1 << 20) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Slices of encoded texts with about ``most`` tokens each: their lengths and all their symbols."""
+    count = lambda x: pc.fill_null(pc.list_value_length(x), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    lengths, symbols, places = count(lists), np.array(lists.flatten()), np.array(rare.flatten(), np.int64)
+    ends = np.cumsum(lengths)
+    symbols[np.repeat(ends - lengths, count(rare)) + (places >> 32)] = places & 0xFFFFFFFF
+    edges = [0, *(np.flatnonzero(np.diff(ends // most)) + 1).tolist(), len(lengths)]
+    for a, b in zip(edges, edges[1:]):
+        if a < b:
+            yield slice(a, b), lengths[a:b], symbols[ends[a] - lengths[a] : ends[b - 1]]
+
+
+def _average_weights(coded: DataFrame, model: LanguageModel, lanes: int, rate: float) -> np.ndarray:
     """One pass of training in every partition from the same start; mean of the results by number of words."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    start = model.weights, model.shape, model.totals
+    sent = coded.sparkSession.sparkContext.broadcast(start)
     schema = pa.schema([("at", pa.int32()), ("value", pa.float64()), ("weight", pa.float64())])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        network, seen = Network(model.shape, model.weights.copy()), 0
+        weights, shape, totals = sent.value
+        network, seen = Network(shape, weights.copy(), totals), 0
         for batch in batches:
-            texts = batch.column(0)
-            for part in slices(utf8(texts), 8 << 20):
-                lengths, symbols, *_ = _numbered_texts(texts[part], model)
+            for _, lengths, symbols in _sequences(*batch.columns):
                 network.run(symbols, lengths, lanes, rate)
                 seen += len(symbols)
         if seen:
             n = len(network.flat)
             yield pa.record_batch([np.arange(n, dtype=np.int32), network.flat.astype(np.float64) * seen, np.full(n, float(seen))], schema=schema)
 
-    learned = docs.select(F.col(text_col).cast("string")).mapInArrow(learn, "at int, value double, weight double")
+    learned = coded.mapInArrow(learn, "at int, value double, weight double")
     rows = learned.groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).toPandas()
     weights = model.weights.copy()
     weights[rows["at"].to_numpy()] = rows["value"].to_numpy()
     return weights
 
 
+def _numbered_words(counts: DataFrame, first: int) -> DataFrame:
+    """``counts`` with a ``symbol`` for each word, from ``first`` on, the most frequent first."""
+    placed = checkpointed(counts.sort(F.desc("n"), "term").withColumn("__at", F.monotonically_increasing_id()))
+    part = F.shiftright("__at", 33)
+    sizes = sorted((r.part, r["count"]) for r in placed.groupBy(part.alias("part")).count().collect())
+    starts = np.cumsum([first, *(n for _, n in sizes)]).tolist()
+    before = F.create_map(*[F.lit(x) for (p, _), at in zip(sizes, starts) for x in (p, at)]) if sizes else F.create_map(F.lit(0), F.lit(first))
+    return placed.select("term", "n", (before[part] + F.col("__at").bitwiseAND((1 << 33) - 1)).cast("int").alias("symbol"))
+
+
 def train(
     docs: DataFrame, text_col: str = "text", shape: Shape | None = None, common: int = 200_000, lanes: int = 128, rate: float = 0.01, rounds: int = 2
 ) -> tuple[LanguageModel, DataFrame]:
-    """A model of all texts in ``docs``, and the written counts of every word (``term``, ``n``).
+    """A model of all texts in ``docs``, and a written table of the words outside it (``term``, ``n``, ``symbol``).
 
     At most ``common`` words and their counts are kept with the model, those above a
     count that the histogram of counts gives; the rest stay in the table. An empty
@@ -280,61 +392,57 @@ def train(
     top = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "term"], ascending=[False, True]) if kept else counts.limit(0).toPandas()
     keys, frequency = top["term"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
     symbols = np.arange(len(keys)) + 2
-    symbols[shape.symbols - 2 :] = OTHER
-    order, inside = np.argsort(keys), symbols != OTHER
     words, distinct = sum(n * t for n, t in sizes), sum(t for _, t in sizes)
+    inside = symbols < shape.symbols
+    # Words that the table holds are never among those with their own vectors.
+    first = max(len(keys) + 2, shape.symbols)
+    rare = max(0, first + distinct - len(keys) - shape.symbols)
+    shape = replace(shape, base=int(np.ceil(np.cbrt(rare) - 1e-9)))
+    rest = _numbered_words(counts.where(F.col("n") < least) if kept else counts, first)
+    totals = np.zeros(shape.base**2)
+    if rare:
+        np.add.at(totals, (symbols[~inside] - shape.symbols) // shape.base, frequency[~inside])
+        found = rest.groupBy(F.floor((F.col("symbol") - shape.symbols) / shape.base).alias("at")).agg(F.sum("n").alias("n")).toPandas()
+        totals[found["at"].to_numpy(np.int64)] += found["n"].to_numpy(np.int64)
+    order = np.argsort(keys)
     start = np.random.default_rng(7).normal(0, 0.1, shape.size).astype(np.float32)
-    model = LanguageModel(
-        keys[order], frequency[order], symbols[order], start, words + total, distinct + (total > 0), total, words - int(frequency[inside].sum()), distinct - int(inside.sum()), shape
-    )
+    other = words - int(frequency[inside].sum()), distinct - int(inside.sum())
+    model = LanguageModel(keys[order], frequency[order], symbols[order], start, words + total, distinct + (total > 0), total, *other, shape, totals.reshape(shape.base, shape.base))
+    coded = checkpointed(_encoded(docs, model, rest, text_col).select("symbols", "rare"))
     for _ in range(rounds):
-        model.weights = _average_weights(docs, text_col, model, lanes, rate)
-    return model, counts
+        model.weights = _average_weights(coded, model, lanes, rate)
+    return model, rest
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, doc_id: str = "doc_id", text_col: str = "text", lanes: int = 512) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, rest: DataFrame, doc_id: str = "doc_id", text_col: str = "text", lanes: int = 512) -> DataFrame:
     """One row per document: its id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     Tokens are the words (A-Z lower-cased) and an end. ``n_known`` of them occur in the
     training texts. ``base_score`` adds log10((c + 0.5) / (N + 0.5 (V + 1))) with a token's count c.
-    ``score`` is the log10 probability of the whole text by the network; for a word outside
-    its vocabulary, the symbol's probability times the word's share among such words.
+    ``score`` is the log10 probability of the whole text by the network. A word that the
+    training texts don't have counts as half an occurrence among the rare ones.
 
     Words that aren't kept with the model are looked up by a join. A null or empty text
     is its end alone; repeated documents each get a row; an empty table gives an empty result.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    read = docs.select(F.col(text_col).cast("string").alias("__text"), F.col(doc_id))
-    names = ["n_tokens", "n_rare", "n_other", "base", "inside", "network"]
-    rare = pa.list_(pa.int64())
+    sent = docs.sparkSession.sparkContext.broadcast((model.shape, model.weights, model.totals))
+    coded = _encoded(docs.select(F.col(doc_id).alias("__id"), F.col(text_col).alias("__own")), model, rest, "__own", ("__id",))
+    coded = coded.select("symbols", "rare", "__id", "n_common", "common", "n_found", "found")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        network = Network(model.shape, model.weights)
+        network = Network(*sent.value)
         for batch in batches:
-            texts = batch.column(0)
-            for part in slices(utf8(texts), 8 << 20):
-                lengths, symbols, ids, keys, n = _numbered_texts(texts[part], model)
-                words, known = lengths - 1, n[ids] > 0
-                log = np.log10(n + 0.5)[ids]
-                other = np.delete(symbols, np.cumsum(lengths) - 1) == OTHER
-                unknown = keys[ids[~known]]
-                edges = np.r_[0, np.cumsum(sums(~known, words))].astype(np.int64)
-                columns = [lengths, sums(~known, words).astype(np.int64), sums(other, words).astype(np.int64), sums(log * known, words), sums(log * (known & other), words)]
-                columns.append(sums(network.run(symbols, lengths, lanes), lengths) / np.log(10))
-                lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(unknown, pa.int64()))
-                yield pa.record_batch([batch.column(1).slice(part.start, len(words)), *map(pa.array, columns), lists.cast(rare)], names=["__id", *names, "rare"])
-
-    kind = read.schema[1].dataType.simpleString()
-    found = read.mapInArrow(score, f"__id {kind}, n_tokens long, n_rare long, n_other long, base double, inside double, network double, rare array<long>")
-    found = checkpointed(found.withColumn("__row", F.monotonically_increasing_id()))
-    log = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
-    looked = found.select("__row", F.explode("rare").alias("term")).join(counts, "term", "left")
-    looked = looked.groupBy("__row").agg(F.sum(log).alias("log"), F.count("n").alias("seen"))
-    left, seen = F.coalesce("log", F.lit(0.0)), F.coalesce("seen", F.lit(0))
-    share = lambda tokens, distinct: float(np.log10(tokens + 0.5 * (distinct + 1)))
-    end = float(np.log10(model.ends + 0.5))
-    base = F.col("base") + left + end - F.col("n_tokens") * share(model.tokens, model.distinct)
-    own = F.col("network") + F.col("inside") + left - F.col("n_other") * share(model.other_tokens, model.other_distinct)
-    n_known = F.col("n_tokens") - F.col("n_rare") + seen - int(model.ends == 0)
-    return found.join(looked, "__row", "left").select(F.col("__id").alias(doc_id), "n_tokens", n_known.alias("n_known"), base.alias("base_score"), own.alias("score"))
+            for part, lengths, symbols in _sequences(*batch.columns[:2]):
+                rare = sums(symbols >= network.shape.symbols, lengths).astype(np.int64)
+                columns = [lengths, rare, sums(network.run(symbols, lengths, lanes), lengths) / np.log(10)]
+                yield pa.record_batch([*(c.slice(part.start, len(lengths)) for c in batch.columns[2:]), *map(pa.array, columns)], names=[*batch.schema.names[2:], "n_tokens", "n_rare", "network"])
+
+    kind = coded.schema["__id"].dataType.simpleString()
+    found = coded.mapInArrow(score, f"__id {kind}, n_common long, common double, n_found long, found double, n_tokens long, n_rare long, network double")
+    known = F.col("n_common") + F.col("n_found")
+    unseen = 0.5 / (model.other_tokens + 0.5 * (model.other_distinct + 1))
+    missing = F.col("n_tokens") - 1 - known
+    base = F.col("common") + F.col("found") + missing * float(np.log10(0.5)) + float(np.log10(model.ends + 0.5))
+    base -= F.col("n_tokens") * float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
+    own = F.col("network") + missing * float(np.log10(unseen)) + F.col("n_rare") * float(np.log10(1 - min(unseen, 0.5)))
+    return found.select(F.col("__id").alias(doc_id), "n_tokens", (known + int(model.ends > 0)).alias("n_known"), base.alias("base_score"), own.alias("score"))

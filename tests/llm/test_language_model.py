@@ -81,3 +81,13 @@ def test_scores(spark):
     assert sum(r.score for r in fresh) > 0.9 * sum(r.base_score for r in fresh)  # both are negative
     empty, none = train(spark.createDataFrame([], "text string"))
     assert score_texts(spark.createDataFrame(new[:2], "doc_id long, text string, n string"), empty, none).count() == 2
+
+
+def test_context_tells_rare_words_apart(spark):
+    words = [f"w{i}" for i in range(30)]
+    rows = [(i, " ".join(words[(i + k) % 30] for k in range(60))) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(1)
+    for common in (10, 100):  # with words looked up in the table, and with all of them in the model
+        model, rest = train(docs, shape=Shape(16, 1, 2, 16), common=common, lanes=16, rate=0.02)
+        r = score_texts(docs.limit(20), model, rest).groupBy().sum("score", "base_score").first()
+        assert r[0] > 0.6 * r[1]  # both are negative
