@@ -199,7 +199,8 @@ def workbook_rows(data: bytes | None):
 def read_workbooks(files: DataFrame, rows_per_batch: int = 10_000) -> DataFrame:
     """Every sheet row of every xlsx file, as (file_path, sheet_name, row_number, cells,
     problem), with a row for each file or sheet that can't be read. Content decides
-    what is a workbook. Each file is sent to Python once; rows return in batches."""
+    what is a workbook. Each file is sent to Python once; rows return in batches.
+    Files are dealt to all shuffle partitions first, since a table of them can be one split."""
     schema = T.StructType([*SHEET_ROW_SCHEMA.fields, T.StructField("problem", T.StringType())])
 
     def read(batches):
@@ -210,7 +211,8 @@ def read_workbooks(files: DataFrame, rows_per_batch: int = 10_000) -> DataFrame:
                     frame = pd.DataFrame(chunk, columns=schema.fieldNames())
                     yield frame.astype({"row_number": "Int32"})
 
-    return files.select("file_path", "content").mapInPandas(read, schema)
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("file_path", "content").repartition(parts, "file_path").mapInPandas(read, schema)
 
 
 def workbook_scan(files: DataFrame) -> DataFrame:

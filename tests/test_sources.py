@@ -10,6 +10,7 @@ from decimal import Decimal
 from xml.sax.saxutils import escape
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.plans.workbook_close import UPLOAD_HEADERS, close_workbooks
@@ -209,6 +210,12 @@ def test_ledger_scan_keeps_codes_as_text(spark, scratch):
     assert [tuple(r) for r in rows] == [(1, code, " 0101 ", Decimal("12.50"), None), (2, code, "abc", None, None)]
 
 
+def test_workbooks_of_one_split_are_read_by_many_tasks(spark):
+    files = spark.createDataFrame([(f"{i}.xlsx", b"no workbook") for i in range(40)], "file_path string, content binary").coalesce(1)
+    rows = landing.read_workbooks(files).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 40 and len({r.task for r in rows}) > 4
+
+
 def test_workbook_scan_tolerates_broken_workbooks(spark):
     no_rels = io.BytesIO()
     with zipfile.ZipFile(no_rels, "w") as z:
