@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, language_model, mixing, neighbours, personal_data, quality_rules, samples, simhash, token_counts, toxicity, warc
+from ledgerflow.llm import contamination, language_model, minhash, mixing, neighbours, personal_data, quality_rules, samples, simhash, token_counts, toxicity, warc
 from ledgerflow.session import new_run_dir
 
 
@@ -103,6 +103,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of distinct word runs and its group of near-duplicates."""
+    return minhash.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
+
+
 MOST_LABELLED = 6000
 
 
