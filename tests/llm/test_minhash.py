@@ -40,7 +40,7 @@ def documents():
     passage = [word() for _ in range(60)]
     texts += [passage + [word() for _ in range(40)] for _ in range(40)]
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
-    return rows + [(900, None), (901, ""), (902, " \n"), (903, texts[5][0].upper()), (904, rows[9][1].upper()), (904, rows[9][1].upper()), (None, rows[3][1]), (None, "only here")]
+    return rows + [(900, None), (901, ""), (902, " \n"), (903, texts[5][0].upper()), (904, rows[9][1].upper()), (904, rows[9][1].upper()), (904, rows[12][1]), (None, rows[3][1]), (None, "only here")]
 
 
 def test_groups(spark):
@@ -49,6 +49,7 @@ def test_groups(spark):
 
 def test_crowded_regions(spark, monkeypatch):
     monkeypatch.setattr(minhash, "CROWD", 8)
+    monkeypatch.setattr(minhash, "BLOCK_RUNS", 300)
     monkeypatch.setattr(minhash, "FEW_IDS", 0)
     check(spark, documents())
 
