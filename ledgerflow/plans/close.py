@@ -12,12 +12,14 @@ import hashlib
 import os
 import time
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow import schemas
 from ledgerflow.config import DEFAULT_CONFIG, CloseConfig
 from ledgerflow.operators import cascade as cz
 from ledgerflow.operators import reports as rp
@@ -39,7 +41,8 @@ class CloseResult:
     Every run writes tables of its own, ``<output>/run=<number>``, and ends by naming the
     periods it closed in ``periods``. A period's rows are those of its latest run, so a
     rerun replaces exactly its periods, solved exceptions vanish, and a run that fails
-    changes nothing.
+    changes nothing. Readers open the folders of current runs only. Those of ``replaced``
+    runs are left for the caller to delete.
     """
 
     root: str
@@ -58,14 +61,31 @@ class CloseResult:
     def read(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current rows of an output, all periods ever closed under the root. An output in
         folders by period needs its ``schema``, as it may have no rows at all."""
-        reader = spark.read
+        current, _ = self._runs(spark)
+        folder = os.path.join(self.root, name)
+        reader = spark.read.option("basePath", folder)
         if schema is not None:
             reader = reader.schema(T.StructType([*schema.fields, T.StructField("run", T.LongType())]))
-        rows = reader.parquet(os.path.join(self.root, name))
+        rows = reader.parquet(*[os.path.join(folder, f"run={run}") for run in sorted({r for _, r in current} or {self.run})])
+        # One pair for each month ever closed.
+        latest = spark.createDataFrame(current, "_period date, _run long")
+        mine = F.col("period").eqNullSafe(F.col("_period")) & (F.col("run") == F.col("_run"))
+        return rows.join(F.broadcast(latest), mine, "left_semi").drop("run")
+
+    def written(self, spark: SparkSession, name: str) -> DataFrame:
+        """The rows of an output that this run wrote."""
+        return spark.read.parquet(self.path(name))
+
+    def replaced(self, spark: SparkSession) -> list[int]:
+        """Runs of which no period is current any more; nothing reads their folders."""
+        current, runs = self._runs(spark)
+        return sorted(runs - {run for _, run in current})
+
+    def _runs(self, spark: SparkSession) -> tuple[list[tuple[date | None, int]], set[int]]:
+        """The latest run of each period, and all runs that closed a period."""
         closed = spark.read.parquet(os.path.join(self.root, "periods"))
-        latest = closed.groupBy(F.col("period").alias("_period")).agg(F.max("run").alias("_run"))
-        current = F.col("period").eqNullSafe(F.col("_period")) & (F.col("run") == F.col("_run"))
-        return rows.join(latest, current, "left_semi").drop("run")
+        found = closed.groupBy("period").agg(F.max("run").cast("long"), F.collect_set("run")).collect()
+        return [(period, run) for period, run, _ in found], {int(run) for *_, runs in found for run in runs}
 
 
 def with_predictions(c: cz.Classification, predictions: DataFrame) -> cz.Classification:
@@ -128,7 +148,7 @@ def input_dir(spark: SparkSession, job: str, root: str) -> str:
 def _close(spark: SparkSession, root: str, job: str, mode: str) -> DataFrame:
     tables = load_tables(spark, root, with_predictions=mode == "predictions")
     res = run_close(spark, tables, input_dir(spark, job, root), mode=mode)
-    return res.read(spark, "audit").select("period", "route", "rows", "amount")
+    return res.written(spark, "audit").select("period", "route", "rows", "amount")
 
 
 def close_period(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +179,7 @@ def ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the ledger into a table by period and summarise it: lines, distinct entries, amount."""
     target = input_dir(spark, "ledger", root)
     ingest_ledger(spark, table_path(root, "ledger_entries"), target)
-    df = read_back(spark, target)
+    df = read_back(spark, target, schemas.LEDGER)
     return df.groupBy("period").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("entry_id").alias("entries"),
@@ -190,7 +210,7 @@ def upsert_consolidated(spark: SparkSession, root: str) -> DataFrame:
     rows = rp.consolidated_ledger(c.classified, DEFAULT_CONFIG, keep=("period",))
     upsert_by_period(rows, table)
     upsert_by_period(rows, table)
-    return read_back(spark, table).select("period", "erp_index", "destination_account", "amount", "account")
+    return read_back(spark, table, rows.schema).select("period", "erp_index", "destination_account", "amount", "account")
 
 
 def replace_periods(rows: DataFrame, ledger: DataFrame, root: str, name: str) -> DataFrame:
@@ -223,8 +243,9 @@ def consolidated_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write the consolidated ledger partitioned by period and read it back."""
     path = os.path.join(new_run_dir(spark, "consolidated"), "consolidated")
     _, c = _classification(spark, root, shared=True)
-    write_partitioned(rp.consolidated_ledger(c.classified, DEFAULT_CONFIG, keep=("period",)), path)
-    return read_back(spark, path).select("period", "erp_index", "destination_account", "amount")
+    rows = rp.consolidated_ledger(c.classified, DEFAULT_CONFIG, keep=("period",))
+    write_partitioned(rows, path)
+    return read_back(spark, path, rows.schema).select("period", "erp_index", "destination_account", "amount")
 
 
 EXCEPTION_DATASETS = ("contas", "centros_de_custo")

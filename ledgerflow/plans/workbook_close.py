@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_CONFIG, CloseConfig
 from ledgerflow.operators import cascade as cz
 from ledgerflow.operators import reports as rp
-from ledgerflow.session import new_run_dir
+from ledgerflow.operators.revisions import revision_impact
+from ledgerflow.session import checkpointed, new_run_dir
 from ledgerflow.sources import landing
-from ledgerflow.sources.tables import group_overrides_scan, table_path
-from ledgerflow.sources.workbooks import RULE_ROLES, delivered_tables
+from ledgerflow.sources.tables import group_overrides_scan, load_tables, table_path
+from ledgerflow.sources.workbooks import RULE_ROLES, delivered_tables, rule_versions
 
 # Headers of the upload file, in the order of its columns.
 UPLOAD_HEADERS = (
@@ -38,8 +41,9 @@ def close_workbooks(files: DataFrame, group_overrides: DataFrame, out: str, cfg:
 
     ``files`` has file_path, role, period (the month of delivery) and content. Each month
     is classified under its own rules. Written under ``out``: ``sheets`` (all rows read,
-    and what couldn't be read in ``problem``), ``classified`` by month, and ``upload``
-    with the headers that the upload expects.
+    and what couldn't be read in ``problem``), ``incomplete`` (months that can't be closed,
+    and the ``missing`` roles), ``classified`` by month, and ``upload`` with the headers
+    that the upload expects.
     """
     spark = files.sparkSession
     # Files are few; their rows are not. So the roles are joined to the rows by path.
@@ -47,11 +51,16 @@ def close_workbooks(files: DataFrame, group_overrides: DataFrame, out: str, cfg:
     landing.read_workbooks(files).join(roles, "file_path").write.partitionBy("month", "role").parquet(f"{out}/sheets")
     sheets = spark.read.parquet(f"{out}/sheets")
     wanted = [*RULE_ROLES, "base_fechamento"]
-    complete = roles.where(F.col("role").isin(wanted)).groupBy("month").agg(F.count_distinct("role").alias("n"))
-    for (month,) in complete.where(F.col("n") == len(wanted)).select("month").orderBy("month").toLocalIterator():
+    missing = F.array_except(F.array(*map(F.lit, wanted)), F.collect_set("role")).alias("missing")
+    months = checkpointed(roles.groupBy("month").agg(missing))
+    months.where(F.size("missing") > 0).write.parquet(f"{out}/incomplete")
+    for (month,) in months.where(F.size("missing") == 0).select("month").orderBy("month").toLocalIterator():
         rows = sheets.where((F.col("month") == F.lit(month)) & F.col("problem").isNull())
         tables = delivered_tables(rows, group_overrides)
         cz.classify_tables(tables, cfg).classified.write.parquet(f"{out}/classified/month={month}")
+    if months.where(F.size("missing") == 0).isEmpty():
+        none = delivered_tables(sheets.limit(0), group_overrides)
+        cz.classify_tables(none, cfg).classified.write.parquet(f"{out}/classified")
     upload = rp.consolidated_ledger(spark.read.parquet(f"{out}/classified"), cfg)
     upload.toDF(*UPLOAD_HEADERS).write.parquet(f"{out}/upload")
 
@@ -62,3 +71,10 @@ def close_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
     overrides = group_overrides_scan(spark, table_path(root, "group_overrides"))
     close_workbooks(spark.read.parquet(table_path(root, "closing_workbooks")), overrides, out)
     return rp.audit_by_route(spark.read.parquet(f"{out}/classified"), DEFAULT_CONFIG).select("period", "route", "rows", "amount")
+
+
+def rule_revision_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of newly delivered rules, the destination accounts that they give or take lines or money."""
+    versions, rules = rule_versions(spark.read.parquet(table_path(root, "closing_workbooks")))
+    tables = dataclasses.replace(load_tables(spark, root, with_registry=False), **rules)
+    return revision_impact(tables, versions, DEFAULT_CONFIG)

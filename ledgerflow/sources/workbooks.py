@@ -6,11 +6,15 @@ in the sheet. Account codes keep all their digits; dates are stored as day numbe
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
+from ledgerflow.session import checkpointed
+from ledgerflow.sources.landing import read_workbooks
 from ledgerflow.sources.sheets import RULE_SHEETS, sheet_table
 from ledgerflow.sources.tables import LedgerTables
 
@@ -83,3 +87,24 @@ def delivered_tables(rows: DataFrame, group_overrides: DataFrame) -> LedgerTable
         class_policy=_typed(table("classe_valor_conta", "Unico CV", *RULE_SHEETS["Unico CV"]), schemas.CLASS_POLICY),
         predictions=_typed(sheet_table(named, "predictions", "Chave única", PREDICTION_HEADERS), schemas.PREDICTIONS),
     )
+
+
+def rule_versions(files: DataFrame) -> tuple[list[date], dict[str, DataFrame]]:
+    """The months that delivered a whole rule set, and the rules of all months.
+
+    ``files`` has file_path, role, period (the month of delivery) and content. A rule set is
+    a cost map and the class rules; each table has its month in ``version``.
+    """
+    sheets = {"cost_map": ("depara_custo", "Planilha1"), "class_accounts": ("classe_valor_conta", "Base"), "class_policy": ("classe_valor_conta", "Unico CV")}
+    wanted = {role for role, _ in sheets.values()}
+    files = files.where(F.col("role").isin(*wanted))
+    months = files.groupBy("period").agg(F.count_distinct("role").alias("n")).where(F.col("n") == len(wanted))
+    roles = files.select("file_path", "role", F.col("period").alias("version"))
+    rows = checkpointed(read_workbooks(files).where("problem is null").join(roles, "file_path"))
+
+    def rules(role: str, sheet: str) -> DataFrame:
+        marker, columns = RULE_SHEETS[sheet]
+        table = sheet_table(rows.where(F.col("role") == role), sheet, marker, columns)
+        return table.join(roles, "file_path").select("version", *columns.values())
+
+    return sorted(r.period for r in months.toLocalIterator()), {name: rules(*of) for name, of in sheets.items()}

@@ -15,6 +15,7 @@ from ledgerflow.operators import reports as rp
 from ledgerflow.operators.analysis import conservation_check, entry_balance_report
 from ledgerflow.operators.scoring import PandasBatchScorer
 from ledgerflow.plans import close
+from ledgerflow.plans.workbook_close import close_workbooks
 from ledgerflow.sinks.writers import audit_json, package_json, read_back, write_partitioned
 from tests import fixtures
 
@@ -156,3 +157,19 @@ def test_entry_balance_flags_dropped_and_multiplied_lines(spark):
         2: (1, 1, Decimal(0), Decimal(0), 0, 0, False),
         None: (1, 1, Decimal(7), Decimal(7), 0, 0, False),
     }
+
+
+def test_reruns_read_only_the_current_run(spark, scratch):
+    t = fixtures.tables(spark)
+    runs = [close.run_close(spark, t, scratch, fixtures.CONFIG) for _ in range(3)]
+    audit = runs[2].read(spark, "audit")
+    assert {f.split("run=")[1].split("/")[0] for f in audit.inputFiles()} == {str(runs[2].run)}
+    assert runs[2].replaced(spark) == [r.run for r in runs[:2]]
+
+
+def test_months_without_all_workbooks_are_named(spark, scratch):
+    files = spark.createDataFrame([("a", "depara_custo", fixtures.PERIOD, b"")], "file_path string, role string, period date, content binary")
+    close_workbooks(files, fixtures.tables(spark).group_overrides, scratch, fixtures.CONFIG)
+    (month,) = spark.read.parquet(f"{scratch}/incomplete").collect()
+    assert month.month == fixtures.PERIOD and set(month.missing) == {"estrutura_contas", "classe_valor_conta", "base_fechamento"}
+    assert spark.read.parquet(f"{scratch}/upload").count() == 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import cascade as cz
 from ledgerflow.operators import reports as rp
-from ledgerflow.operators.scoring import AccountHistoryScorer, PandasBatchScorer, one_row_per_key
+from ledgerflow.operators.scoring import SCORED_COLUMNS, AccountHistoryScorer, DecisionListScorer, PandasBatchScorer, held_out_accuracy, one_row_per_key
 from ledgerflow.plans.classification import classify_ledger
 from tests import fixtures
 
@@ -103,3 +103,44 @@ def test_numbered_rows_are_shuffled_once(spark, tmp_path):
     # and then the join with the offsets: one shuffle on that path.
     assert _exchanges_above(plan, "ReadSchema: struct<e:bigint,row:bigint,rank:int,d:string>") == 1
     assert sorted(r.occurrence for r in df.where("e = 3").collect()) == list(range(29))
+
+
+def test_held_out_rows_never_reach_the_scorer(spark):
+    columns = "period date, entry_id long, class_name string, route_rank int, destination_account string, account string, amount decimal(18,2)"
+    ranks = [(i, "C1", 4, "A1") for i in range(200)] + [(i, None, 2, f"A{i % 2}") for i in range(200, 400)] + [(i, "C3", 2, "A1") for i in range(400, 420)]
+    # Both lines of an entry go to the same side; C3 has no line in review; a null id or destination is no known row.
+    rows = [(None, i, c, r, d, d, None) for i, c, r, d in ranks for _ in range(2)]
+    rows += [(None, 1, "C1", 6, "A1", "A1", None), (None, 2, None, 6, "A1", "A1", None), (None, None, "C1", 4, "A1", "A1", None), (None, 3, "C1", 4, None, "A1", None)]
+    classified = spark.createDataFrame(rows, columns)
+    for c in set(SCORED_COLUMNS) - set(classified.columns):
+        classified = classified.withColumn(c, F.lit(None).cast("string"))
+    seen = {}
+
+    class Always:
+        def score(self, asked):
+            seen["asked"] = [r.unique_key for r in asked.collect()]
+            assert not {"destination_account", "route", "route_rank"} & set(asked.columns)
+            return asked.select(F.col("unique_key").alias("entry_id")).distinct().withColumn("adjusted_account", F.lit("A1"))
+
+    def fit(known):
+        seen["known"] = [str(r.entry_id) for r in known.collect()]
+        return Always()
+
+    got = {r.class_name: r for r in held_out_accuracy(classified, fit, fixtures.CONFIG).collect()}
+    assert not set(seen["known"]) & set(seen["asked"])
+    assert len(seen["known"]) + len(seen["asked"]) == 800 and 80 <= len(seen["asked"]) <= 240
+    answers = {str(i): (c, d == "A1") for i, c, _, d in ranks}
+    for name, r in got.items():
+        mine = [answers[i][1] for i in seen["asked"] if answers[i][0] == name]
+        assert (r.held_out, r.correct, r.accuracy) == (len(mine), sum(mine), sum(mine) / len(mine))
+    assert set(got) == {"C1", None}
+
+
+def test_the_surest_feature_decides(spark):
+    columns = "class_code string, account string, shareholder_group string, supplier string, memo string, destination_account string"
+    history = [("K1", f"A{i}", "Ops", "S", f"x-{i}", f"A{i}") for i in range(9)] + [("K1", "A1", "Fees", "S", "y-court costs", "A99")] * 3
+    scorer = DecisionListScorer(spark.createDataFrame(history, columns))
+    asked = [("1", "B7", "K1", "Ops", "S_n-new"), ("2", "B7", "K1", "Fees", "S_z-Court  costs"), ("3", "B7", "K2", "Other", "S"), (None, "B7", "K1", "Ops", "S")]
+    asked = spark.createDataFrame(asked, "unique_key string, account_code string, class_code string, shareholder_group string, supplier_memo string")
+    got = scorer.score(asked.withColumn("amount", F.lit(1))).collect()
+    assert sorted(map(tuple, got)) == [("1", "B7"), ("2", "A99"), ("3", None)]
