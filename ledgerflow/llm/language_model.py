@@ -2,7 +2,7 @@
 
 Word counts come from the whole training corpus, and every word in it has a symbol of
 its own. The most common words have their own vectors. All others are numbered by
-frequency, and the three digits of a word's number have vectors that it shares with other
+frequency, and the digits of a word's number have vectors that it shares with other
 words; the base of the digits follows the number of distinct words.
 Every partition of the corpus trains its own copy of the network, and the copies are
 averaged.
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.sequences import Lanes, sums
 from ledgerflow.llm.words import slices, term_counts, utf8, word_keys
-from ledgerflow.session import checkpointed
+from ledgerflow.session import checkpointed, new_run_dir
 
+GROUPS = 16
 OTHER, END = 0, 1  # the symbol of all words that the training texts don't have, and of a text's end
 
 
@@ -30,7 +31,7 @@ OTHER, END = 0, 1  # the symbol of all words that the training texts don't have,
 class Shape:
     """Sizes of the network: ``OTHER`` with the rare words is one group, beside ``classes`` groups of ``members``.
 
-    Rare words have the symbols from ``symbols`` on, up to the third power of ``base``.
+    Rare words have the symbols from ``symbols`` on, numbers of up to ``places`` digits to the ``base``.
     """
 
     hidden: int = 16
@@ -38,6 +39,7 @@ class Shape:
     members: int = 32
     window: int = 32
     base: int = 0
+    places: int = 5
 
     @property
     def symbols(self) -> int:
@@ -47,23 +49,30 @@ class Shape:
         return np.where(symbols < self.symbols, (symbols + (self.members - 1)) // self.members, 0).astype(np.int16)
 
     def digits(self, symbols: np.ndarray) -> list[np.ndarray]:
-        """The three digits of rare words, the highest first."""
+        """The digits of rare words, the highest first."""
         number = symbols.astype(np.int64) - self.symbols
-        return [(number // self.base**k % self.base).astype(np.int16) for k in (2, 1, 0)]
+        return [(number // self.base**k % self.base).astype(np.int16) for k in reversed(range(self.places))]
+
+    def marks(self, digits: list[np.ndarray]) -> np.ndarray:
+        """A row for each word with a 1 for each of its digits, so that sums by digit are matrix products."""
+        out = np.zeros((len(digits[0]), self.places * self.base), np.float32)
+        for k, digit in enumerate(digits):
+            out[np.arange(len(digit)), k * self.base + digit] = 1
+        return out
 
     def parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Views of one flat array: input table, recurrent weights, class and member outputs; inputs, outputs and followers of digits."""
-        h, c, m, b = self.hidden, self.classes, self.members, self.base
+        h, c, m, b, d = self.hidden, self.classes, self.members, self.base, self.places
         out, at = {}, 0
-        for name, shape in {"table": (self.symbols, 3 * h), "again": (3 * h, h), "group": (h + 1, c + 1), "member": (c, h + 1, m), "given": (3, b, 3 * h), "digit": (3, h + 1, b), "after": (2, b, h)}.items():
+        for name, shape in {"table": (self.symbols, 3 * h), "again": (3 * h, h), "group": (h + 1, c + 1), "member": (c, h + 1, m), "given": (d, b, 3 * h), "digit": (d, h + 1, b), "after": (d - 1, b, h)}.items():
             n = int(np.prod(shape))
             out[name], at = flat[at : at + n].reshape(shape), at + n
         return out
 
     @property
     def size(self) -> int:
-        h = self.hidden
-        return self.symbols * 3 * h + 3 * h * h + (h + 1) * (self.classes + 1) + self.classes * (h + 1) * self.members + self.base * (9 * h + 3 * (h + 1) + 2 * h)
+        h, d = self.hidden, self.places
+        return self.symbols * 3 * h + 3 * h * h + (h + 1) * (self.classes + 1) + self.classes * (h + 1) * self.members + self.base * (3 * d * h + d * (h + 1) + (d - 1) * h)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -105,7 +114,7 @@ def _add_rows(out: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
 class Network:
     """Gated recurrent units with a class-factored softmax: first the word's group, then the word or its digits.
 
-    ``totals`` are the occurrences of rare words by their first two digits. Words that differ
+    ``totals`` are the occurrences of rare words by all digits but the last. Words that differ
     in the last digit only are about equally frequent.
 
     Within a window, arrays are laid out by step, unit and lane, so that numpy runs along the lanes.
@@ -113,16 +122,22 @@ class Network:
 
     def __init__(self, shape: Shape, flat: np.ndarray, totals: np.ndarray | None = None):
         self.shape, self.flat, self.p = shape, flat, shape.parts(flat)
-        totals = np.ones((shape.base, shape.base)) if totals is None else totals
+        totals = np.ones(shape.base ** (shape.places - 1)) if totals is None else totals
         share = np.maximum(totals / max(1, totals.sum()), 1e-20)
-        self.usual = np.log(share.sum(axis=1)).astype(np.float32), np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32)
+        # For each digit but the last, how frequent its values are after the digits before it.
+        self.usual: list[np.ndarray] = []
+        while len(share) > 1:
+            share = share.reshape(-1, shape.base)
+            self.usual.insert(0, np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32))
+            share = share.sum(axis=1)
 
     def inputs(self, symbols: np.ndarray) -> np.ndarray:
         """What each symbol gives to the gates."""
         gates = self.p["table"][np.where(symbols < self.shape.symbols, symbols, OTHER)]
         rare = np.flatnonzero(symbols.ravel() >= self.shape.symbols)
         if len(rare):
-            gates.reshape(-1, gates.shape[-1])[rare] += sum(self.p["given"][k][d] for k, d in enumerate(self.shape.digits(symbols.ravel()[rare])))
+            marks = self.shape.marks(self.shape.digits(symbols.ravel()[rare]))
+            gates.reshape(-1, gates.shape[-1])[rare] += marks @ self.p["given"].reshape(-1, gates.shape[-1])
         return gates
 
     def forward(self, symbols: np.ndarray, going: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -180,12 +195,14 @@ class Network:
     def _digits(self, states: np.ndarray, wanted: np.ndarray, at: np.ndarray, score: np.ndarray, back: np.ndarray | None, gradient: dict[str, np.ndarray] | None) -> None:
         """Adds to the scores, and to what changes with the states, the digits of the rare words ``at``."""
         digits, x, changes = self.shape.digits(wanted[at]), states[at], []
+        before = np.zeros(len(at), np.int64)
         for k, digit in enumerate(digits):
             if k:
                 x[:, :-1] += self.p["after"][k - 1][digits[k - 1]]
             logits = x @ self.p["digit"][k]
-            if k < 2:
-                logits += self.usual[1][digits[0]] if k else self.usual[0]
+            if k < len(self.usual):
+                logits += self.usual[k][before]
+                before = before * self.shape.base + digit
             log, *sums_ = _chosen(logits, digit)
             score[at] += log
             if gradient is not None:
@@ -193,9 +210,11 @@ class Network:
                 gradient["digit"][k] += x.T @ miss
                 changes.append(miss @ self.p["digit"][k].T)
         if gradient is not None:
-            _add_rows(gradient["after"][1], digits[1], changes[2][:, :-1])
-            _add_rows(gradient["after"][0], digits[0], (changes[1] + changes[2])[:, :-1])
-            back[at] += sum(changes)
+            later, marks = changes.pop(), self.shape.marks(digits)
+            for k in reversed(range(len(changes))):
+                gradient["after"][k] += marks[:, k * self.shape.base : (k + 1) * self.shape.base].T @ later[:, :-1]
+                later += changes[k]
+            back[at] += later
 
     def backward(self, symbols: np.ndarray, going: np.ndarray, kept: tuple[np.ndarray, ...], back: np.ndarray, gradient: dict[str, np.ndarray]) -> None:
         """Adds the gradient through the steps of one window; it isn't carried further back. ``back`` is changed."""
@@ -219,8 +238,8 @@ class Network:
         flat, rows = symbols.ravel(), through.transpose(0, 2, 1).reshape(-1, 3 * n)
         _add_rows(gradient["table"], np.where(flat < self.shape.symbols, flat, OTHER).astype(np.int16), rows)
         rare = np.flatnonzero(flat >= self.shape.symbols)
-        for k, digit in enumerate(self.shape.digits(flat[rare]) if len(rare) else ()):
-            _add_rows(gradient["given"][k], digit, rows[rare])
+        if len(rare):
+            gradient["given"].reshape(-1, 3 * n)[:] += self.shape.marks(self.shape.digits(flat[rare])).T @ rows[rare]
 
     def run(self, symbols: np.ndarray, lengths: np.ndarray, lanes: int, rate: float = 0.0) -> np.ndarray:
         """Log-probability of every symbol of the texts, each ending in ``END``.
@@ -293,6 +312,13 @@ def _numbered_texts(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray,
     return lengths + 1, np.insert(symbol[ids], np.cumsum(lengths), END), ids, keys, counts
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read again; compressed, symbols take half the room of a checkpoint."""
+    path = new_run_dir(rows.sparkSession, "symbols")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _encoded(docs: DataFrame, model: LanguageModel, rest: DataFrame, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per text: ``keep``, the ``symbols`` of its words and end, and sums over its words.
 
@@ -319,7 +345,7 @@ def _encoded(docs: DataFrame, model: LanguageModel, rest: DataFrame, text_col: s
 
     kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in read.schema.fields[1:])
     coded = read.mapInArrow(encode, f"{kinds}symbols array<int>, n_common long, common double, at array<int>, terms array<long>")
-    coded = checkpointed(coded.withColumn("__row", F.monotonically_increasing_id()))
+    coded = _written(coded.withColumn("__row", F.monotonically_increasing_id()))
     looked = coded.select("__row", F.inline(F.arrays_zip("at", "terms"))).join(rest.withColumnRenamed("term", "terms"), "terms")
     placed = F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("symbol"))
     looked = looked.groupBy("__row").agg(F.collect_list(placed).alias("rare"), F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 0.5)).alias("found"))
@@ -342,7 +368,7 @@ def _average_weights(coded: DataFrame, model: LanguageModel, lanes: int, rate: f
     """One pass of training in every partition from the same start; mean of the results by number of words."""
     start = model.weights, model.shape, model.totals
     sent = coded.sparkSession.sparkContext.broadcast(start)
-    schema = pa.schema([("at", pa.int32()), ("value", pa.float64()), ("weight", pa.float64())])
+    names = ["weights", "seen"]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, shape, totals = sent.value
@@ -352,14 +378,22 @@ def _average_weights(coded: DataFrame, model: LanguageModel, lanes: int, rate: f
                 network.run(symbols, lengths, lanes, rate)
                 seen += len(symbols)
         if seen:
-            n = len(network.flat)
-            yield pa.record_batch([np.arange(n, dtype=np.int32), network.flat.astype(np.float64) * seen, np.full(n, float(seen))], schema=schema)
+            yield pa.record_batch([pa.array([network.flat.astype(np.float32).tobytes()]), pa.array([seen])], names=names)
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mean, total = 0.0, 0
+        for batch in batches:
+            for weights, seen in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total += seen
+                mean += (np.frombuffer(weights, np.float32) - mean) * (seen / total)
+        if total:
+            yield pa.record_batch([pa.array([mean.astype(np.float32).tobytes()]), pa.array([total])], names=names)
 
-    learned = coded.mapInArrow(learn, "at int, value double, weight double")
-    rows = learned.groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).toPandas()
-    weights = model.weights.copy()
-    weights[rows["at"].to_numpy()] = rows["value"].to_numpy()
-    return weights
+    # One row from each task, averaged in a fixed number of groups first, so that few reach the driver.
+    kind = "weights binary, seen long"
+    grouped = coded.mapInArrow(learn, kind).repartition(GROUPS).mapInArrow(average, kind)
+    found = next(average(grouped.toArrow().to_batches()), None)
+    return np.frombuffer(found["weights"][0].as_py(), np.float32).copy() if found else model.weights
 
 
 def _numbered_words(counts: DataFrame, first: int) -> DataFrame:
@@ -397,9 +431,9 @@ def train(
     # Words that the table holds are never among those with their own vectors.
     first = max(len(keys) + 2, shape.symbols)
     rare = max(0, first + distinct - len(keys) - shape.symbols)
-    shape = replace(shape, base=int(np.ceil(np.cbrt(rare) - 1e-9)))
+    shape = replace(shape, base=int(np.ceil(rare ** (1 / shape.places) - 1e-9)))
     rest = _numbered_words(counts.where(F.col("n") < least) if kept else counts, first)
-    totals = np.zeros(shape.base**2)
+    totals = np.zeros(shape.base ** (shape.places - 1))
     if rare:
         np.add.at(totals, (symbols[~inside] - shape.symbols) // shape.base, frequency[~inside])
         found = rest.groupBy(F.floor((F.col("symbol") - shape.symbols) / shape.base).alias("at")).agg(F.sum("n").alias("n")).toPandas()
@@ -407,8 +441,8 @@ def train(
     order = np.argsort(keys)
     start = np.random.default_rng(7).normal(0, 0.1, shape.size).astype(np.float32)
     other = words - int(frequency[inside].sum()), distinct - int(inside.sum())
-    model = LanguageModel(keys[order], frequency[order], symbols[order], start, words + total, distinct + (total > 0), total, *other, shape, totals.reshape(shape.base, shape.base))
-    coded = checkpointed(_encoded(docs, model, rest, text_col).select("symbols", "rare"))
+    model = LanguageModel(keys[order], frequency[order], symbols[order], start, words + total, distinct + (total > 0), total, *other, shape, totals)
+    coded = _written(_encoded(docs, model, rest, text_col).select("symbols", "rare"))
     for _ in range(rounds):
         model.weights = _average_weights(coded, model, lanes, rate)
     return model, rest
