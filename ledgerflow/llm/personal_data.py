@@ -75,16 +75,37 @@ def _in_values(places: np.ndarray, spans: list[tuple[int, int, str]]) -> np.ndar
     return inside
 
 
-def _neighbours(text: str, spans: list[tuple[int, int, str]], reach: int) -> Iterator[tuple[str, str, list[str]]]:
-    """For each value: the value, the up to ``reach`` whole words on either side as one text, and those outside all values."""
+def entities(kind: str, value: str) -> list[str]:
+    """The value, and what it shares with others: a person's name or domain, a network, an exchange, a card issuer."""
+    value = value.lower()
+    if kind == "email":
+        name, domain = value.rsplit("@", 1)
+        return [value, f"{name}@", f"@{domain}"]
+    if kind == "ip":
+        return [value, value.rsplit(".", 1)[0] + "."]
+    digits = "".join(DIGITS.findall(value))
+    return [digits, f"{kind} {digits[:6] if kind == 'card' else digits[:-4]}"]
+
+
+def _neighbours(text: str, spans: list[tuple[int, int, str]], reach: int) -> Iterator[tuple[str, str, str]]:
+    """Every entity, surroundings and word of which a place lies within ``reach`` words of the entity's values.
+
+    Words inside values are left out. A place counts once for an entity, however many of
+    its values stand around it.
+    """
     folded = text.encode().translate(ALPHANUMERIC).decode() if spans else ""
-    places = _places(folded)
+    places, seen = _places(folded), set()
     inside = _in_values(places, spans)
-    for start, end, _ in spans:
+    for start, end, kind in spans:
         before, after = np.searchsorted(places[:, 1], start, "right"), np.searchsorted(places[:, 0], end)
         near = np.r_[max(0, before - reach) : before, after : min(len(places), after + reach)]
         words = [folded[a:b] for a, b in places[near].tolist()]
-        yield text[start:end].lower(), " ".join(words), [w for w, own in zip(words, inside[near].tolist(), strict=True) if not own]
+        context = " ".join(words)
+        for entity in entities(kind, text[start:end]):
+            for place, word, own in zip(near.tolist(), words, inside[near].tolist(), strict=True):
+                if not own and (entity, place) not in seen:
+                    seen.add((entity, place))
+                    yield entity, context, word
 
 
 SLOTS, SHIFTS = 1 << 20, (20, 26, 32, 38)
@@ -125,9 +146,10 @@ def find_personal_data(
 
     ``base`` holds the values found by pattern (start, end, kind; characters, end
     exclusive). ``revealing`` holds words of kind 'generalise' or 'remove' outside them.
-    For a word t and a value v, p(v) is the share of all words that stand within
-    ``reach`` words of v, and p(v|t) the same share of t's occurrences. The word
-    discloses log(p(v|t) / p(v)) of the value's information, -log p(v). From
+    What they protect are ``entities``: single values, and people, domains, networks and
+    the like that several values share. For a word t and an entity v, p(v) is the share of
+    all words that stand within ``reach`` words of v, and p(v|t) the same share of t's
+    occurrences. The word discloses log(p(v|t) / p(v)) of the entity's information, -log p(v). From
     the share ``generalise`` it is generalised, from ``remove`` removed. Counts cover all
     documents; a pair needs ``min_contexts`` different surroundings, so copies of one
     text are no evidence. A revealing word is reported at each of its places in all
@@ -140,7 +162,7 @@ def find_personal_data(
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            around = [(v, c, w) for text in batch.column(0).to_pylist() if text for v, c, words in _neighbours(text, find_values(text), reach) for w in words]
+            around = [row for text in batch.column(0).to_pylist() if text for row in _neighbours(text, find_values(text), reach)]
             keys = word_keys([x.encode() for row in around for x in row]).reshape(-1, 3)
             yield pa.record_batch([*map(pa.array, keys.T.copy())], names=["value", "context", "term"])
 
@@ -153,7 +175,8 @@ def find_personal_data(
     all_words = terms.agg(F.sum("n").cast("double")).scalar()
     shares = likely.join(values, "value").join(terms, "term")
     given = F.least(F.col("near") / F.col("n"), F.lit(1.0))
-    disclosed = 1 - F.log(given) / F.log(F.col("value_words") / all_words)
+    # An entity that stands beside all words is no secret.
+    disclosed = F.when(F.col("value_words") < all_words, 1 - F.log(given) / F.log(F.col("value_words") / all_words))
     kind = F.when(F.max("disclosed") >= remove, "remove").otherwise("generalise")
     revealing = shares.select("term", disclosed.alias("disclosed")).where(F.col("disclosed") >= generalise).groupBy("term").agg(kind.alias("kind"))
     revealing = checkpointed(revealing)

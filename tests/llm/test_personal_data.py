@@ -1,11 +1,13 @@
 """Personal data by pattern and by association. All values are made up for the test."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
-from ledgerflow.llm.personal_data import KINDS, find_personal_data, find_values, passes_luhn, sanitised
+from ledgerflow.llm.personal_data import KINDS, entities, find_personal_data, find_values, passes_luhn, sanitised
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -89,6 +91,55 @@ def test_long_words_beside_a_value_stay_whole(spark):
     assert words.count(before) == words.count(after) == 40
 
 
+def disclosed(texts, reach=8):
+    """Per word, the greatest share of an entity's information that it gives, by a direct count."""
+    near, context, total = {}, {}, Counter()
+    for text in texts:
+        words = [(m.start(), m.end(), m[0].lower()) for m in re.finditer("[A-Za-z0-9]+", text)]
+        values = plain(text)
+        own = {i for i, (a, b, _) in enumerate(words) for s, e, _ in values if a < e and b > s}
+        total.update(w for *_, w in words)
+        for s, e, kind in values:
+            before, after = [i for i, (_, b, _) in enumerate(words) if b <= s], [i for i, (a, *_) in enumerate(words) if a >= e]
+            around = before[-reach:] + after[:reach]
+            for entity in entities(kind, text[s:e]):
+                for i in set(around) - own:
+                    near.setdefault((entity, words[i][2]), set()).add((text, i))
+                    context.setdefault((entity, words[i][2]), set()).add(tuple(words[j][2] for j in around))
+    size, found = Counter(), {}
+    for (entity, _), places in near.items():
+        size[entity] += len(places)
+    for (entity, word), places in near.items():
+        p = size[entity] / total.total()
+        if p < 1 and len(context[entity, word]) >= 3:
+            found[word] = max(found.get(word, -9), 1 - math.log(len(places) / total[word]) / math.log(p))
+    return found
+
+
+def test_disclosure_equals_a_direct_count(spark):
+    rng = random.Random(4)
+    noise = lambda n: " ".join(rng.choice("sun tree road sea cat dog".split()) + str(rng.randint(0, 9)) for _ in range(n))
+    # The address stands on both sides of the word, but in half of the word's places only.
+    texts = [f"{noise(90)} jo@a.example {noise(3)} report {noise(3)} jo@a.example {noise(60)}" for _ in range(10)]
+    texts += [f"{noise(90)} report {noise(90)}" for _ in range(10)]
+    # People of one domain share a word, though each of them occurs once.
+    texts += [f"{noise(90)} Zenith {noise(2)} p{i}@acme.example {noise(60)}" for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = disclosed(texts)
+    assert want["zenith"] == 1 and want["report"] < 0.9
+    for least in (0.5, 0.8, 0.95):
+        rows = find_personal_data(docs, generalise=least, remove=0.95).collect()
+        got = {(texts[r.doc_id][s.start : s.end].lower(), s.kind) for r in rows for s in r.revealing}
+        assert got == {(w, "remove" if x >= 0.95 else "generalise") for w, x in want.items() if x >= least}
+
+
+def test_few_words_in_all(spark):
+    texts = [f"to jo@a.example {w}" for w in "abcde"]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert disclosed(texts) == {"to": 1}
+    assert [(s.start, s.end, s.kind) for r in rows for s in r.revealing] == [(0, 2, "remove")] * 5
+
+
 def test_empty_table(docs):
     assert find_personal_data(docs.limit(0)).count() == 0
     assert sanitised(docs.limit(0)).count() == 0
