@@ -15,7 +15,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.phrase_index import PhraseIndex
@@ -98,6 +98,14 @@ def _spans(hit: np.ndarray, text: bytes) -> list[dict[str, int]]:
     return [{"start": at[a][0], "end": at[b - 1][1]} for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1), strict=True)]
 
 
+def without_spans(text: Column, spans: Column) -> Column:
+    """``text`` with a blank in the place of each of its ``spans`` (in order, apart from one another)."""
+    starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"].cast("int")))
+    ends = F.concat(F.transform(spans, lambda s: s["start"].cast("int")), F.array(F.length(text)))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+    return F.when(F.size(spans) > 0, F.array_join(parts, " ")).otherwise(text)
+
+
 def benchmark_spans(
     docs: DataFrame,
     items: DataFrame,
