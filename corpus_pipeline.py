@@ -3,6 +3,7 @@
 Toxic documents go first, then near-duplicates and documents that hold benchmark
 passages; personal data is masked, and the sources are mixed to their weights. Each
 stage reads what the one before has written, so a lost executor costs one stage's work.
+Null and empty texts pass every stage but the last, which has no words of them to take.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from ledgerflow.session import new_run_dir
 
 def _whole(docs: DataFrame) -> DataFrame:
     """Documents with all their columns in one, so that no operator's columns clash with them."""
-    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("__document"))
+    return docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("__document"))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,10 +32,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth stands in the benchmark; they stay as they are."""
+    """Documents of which less than a twentieth stands in the benchmark, without these passages."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = contamination.benchmark_spans(_whole(docs), benchmark, keep=("__document",))
-    return found.where(~queries.contaminated()).select("__document.*")
+    clean = contamination.without_spans(F.col("__document.text"), F.col("spans"))
+    return found.where(~queries.contaminated()).select(F.col("__document").withField("text", clean).alias("__document")).select("__document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +45,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, a row for each use, with ``taken`` words in all uses and ``position``."""
-    return mixing.training_order(mixing.mix(docs)).select(*docs.columns, "taken", "position")
+    """The documents in training order, a row for each use, with ``taken`` words in all uses and ``position``.
+
+    These two replace columns of their names; all others stay.
+    """
+    own = [F.col(f"__document.`{c}`") for c in docs.columns if c not in ("taken", "position")]
+    return mixing.training_order(mixing.mix(_whole(docs))).select(*own, "taken", "position")
 
 
 STAGES = [
