@@ -17,7 +17,7 @@ from ledgerflow.session import new_run_dir
 
 def _whole(docs: DataFrame) -> DataFrame:
     """Documents with all their columns in one, so that no operator's columns clash with them."""
-    return docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("__document"))
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("__document"))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     These two replace columns of their names; all others stay.
     """
-    own = [F.col(f"__document.`{c}`") for c in docs.columns if c not in ("taken", "position")]
-    return mixing.training_order(mixing.mix(_whole(docs))).select(*own, "taken", "position")
+    # All rows are shuffled here, so the text stays out of the struct and travels once.
+    read = ("text", "source")
+    apart = docs.select("doc_id", *read, F.struct(*[c for c in docs.columns if c not in read]).alias("__document"))
+    own = [F.col(c if c in read else f"__document.`{c}`") for c in docs.columns if c not in ("taken", "position")]
+    return mixing.training_order(mixing.mix(apart)).select(*own, "taken", "position")
 
 
 STAGES = [
