@@ -1,8 +1,8 @@
 """Text functions that build the collection join keys and the scorer text feature.
 
-All are Column -> Column. Only ``fold_text`` needs Python, for Unicode
-compatibility decomposition, which Spark has no built-in for; it sends only
-non-ASCII values to a vectorised pandas UDF and folds ASCII text on the JVM.
+All are Column -> Column and run on the JVM. Spark has no built-in for Unicode
+compatibility decomposition, so ``fold_text`` works from tables that are built here
+by rule from ``unicodedata``.
 """
 
 from __future__ import annotations
@@ -10,14 +10,8 @@ from __future__ import annotations
 import sys
 import unicodedata
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Ship this module's UDF code with the task, so Python workers need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The characters Python's str.isspace() accepts, which is what "white space"
 # means for the matching keys: ASCII controls TAB..CR, the file/group/record/unit
@@ -30,19 +24,12 @@ WHITESPACE_CLASS = (
 )
 
 
-def _fold_one(value: str | None) -> str | None:
-    if value is None:
-        return None
+def _fold_one(value: str) -> str:
     decomposed = unicodedata.normalize("NFKD", value)
     kept = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
     return kept.lower()
 
 
-@F.pandas_udf(T.StringType())
-def _fold_non_ascii(values: pd.Series) -> pd.Series:
-    return values.map(_fold_one, na_action="ignore")
-
-
 # Blocks whose characters fold one at a time: Basic Latin to Latin Extended-B,
 # the combining diacritical marks, Latin Extended Additional and General Punctuation.
 FAST_FOLD_BLOCKS = ((0x0000, 0x024F), (0x0300, 0x036F), (0x1E00, 0x1EFF), (0x2000, 0x206F))
@@ -55,8 +42,8 @@ def _fast_fold_table() -> tuple[str, str, str]:
     fold is one character or none. Folding such text character by character
     equals folding it whole (decomposition is per character, combining marks are
     all removed, and lower-casing in these blocks is context-free), so Spark's
-    ``translate`` folds it exactly on the JVM. Characters whose fold expands
-    (ligatures, fractions, a few letters) are left out and sent to Python.
+    ``translate`` folds it exactly. Text with other characters, or with some whose
+    fold expands (ligatures, fractions, a few letters), takes ``_fold_any``.
     """
     mapped_from, mapped_to, deleted, domain = [], [], [], []
     for lo, hi in FAST_FOLD_BLOCKS:
@@ -85,6 +72,59 @@ def _fast_fold_table() -> tuple[str, str, str]:
 FOLD_FROM, FOLD_TO, OUTSIDE_FAST_FOLD = _fast_fold_table()
 
 
+# Hangul syllables decompose by rule: 19 initials, each with 21 vowels, each with 28 endings.
+HANGUL = (0xAC00, 0xD7A3)
+CAPITAL_SIGMA = "\N{GREEK CAPITAL LETTER SIGMA}"
+
+
+def _whole_fold_tables() -> tuple[str, str, str, list[str]]:
+    """(matching, replacement, expanding, expansions) for every character but Hangul syllables.
+
+    The first two are for ``translate``; each of the ``expanding`` characters folds to the
+    several characters at its place in ``expansions``. A capital sigma stays, since its
+    lower case depends on the letters around it.
+    """
+    mapped, deleted, expanding = {}, [], {}
+    for cp in range(sys.maxunicode + 1):
+        ch = chr(cp)
+        if HANGUL[0] <= cp <= HANGUL[1] or 0xD800 <= cp <= 0xDFFF:
+            continue
+        folded = _fold_one(ch)
+        if unicodedata.normalize("NFKD", ch) == CAPITAL_SIGMA:
+            folded = CAPITAL_SIGMA
+        if not folded:
+            deleted.append(ch)
+        elif len(folded) > 1:
+            expanding[ch] = folded
+        elif folded != ch:
+            mapped[ch] = folded
+    return "".join(mapped) + "".join(deleted), "".join(mapped.values()), "".join(expanding), list(expanding.values())
+
+
+ANY_FROM, ANY_TO, EXPANDING, EXPANSIONS = _whole_fold_tables()
+
+
+def _hangul_parts(c: Column) -> Column:
+    """The letters of one Hangul syllable."""
+    n = F.ascii(c) - HANGUL[0]
+    initials, vowels, endings = (F.split(F.lit(",".join(map(chr, letters))), ",") for letters in (range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)))
+    ending = F.when(n % 28 > 0, F.get(endings, n % 28 - 1)).otherwise("")
+    return F.concat(F.get(initials, F.floor(n / 588).cast("int")), F.get(vowels, F.floor(n % 588 / 28).cast("int")), ending)
+
+
+def _fold_any(c: Column) -> Column:
+    """The fold of text of any characters, character by character."""
+
+    def expanded(ch: Column) -> Column:
+        place = F.instr(F.lit(EXPANDING), ch)
+        hangul = ch.between(chr(HANGUL[0]), chr(HANGUL[1]))
+        several = F.get(F.split(F.lit("\n".join(EXPANSIONS)), "\n"), place - 1)
+        return F.when(ch < "\x80", ch).when(hangul, _hangul_parts(ch)).when(place > 0, several).otherwise(ch)
+
+    folded = F.translate(F.array_join(F.transform(F.split(c, ""), expanded), ""), ANY_FROM, ANY_TO)
+    return F.when(folded.contains(CAPITAL_SIGMA), F.lower(folded)).otherwise(folded)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -98,14 +138,11 @@ def is_ascii(c: Column | str) -> Column:
 def fold_text(c: Column | str) -> Column:
     """NFKD, drop characters with a non-zero combining class, lower-case; null -> ''.
 
-    Text made only of characters in the fast-fold table is folded by Spark's
-    ``translate``; only other values reach Python, because the UDF input is
-    masked to null for the rest.
+    Text made only of characters in the fast-fold table is folded by one ``translate``.
     """
     c = _col(c)
     fast = ~c.rlike(OUTSIDE_FAST_FOLD)
-    slow = _fold_non_ascii(F.when(~fast, c))
-    return F.coalesce(F.when(fast, F.translate(c, FOLD_FROM, FOLD_TO)).otherwise(slow), F.lit(""))
+    return F.coalesce(F.when(fast, F.translate(c, FOLD_FROM, FOLD_TO)).otherwise(_fold_any(c)), F.lit(""))
 
 
 def strip_whitespace(c: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import random
+import sys
 import unicodedata
 from decimal import Decimal
 
@@ -133,3 +134,21 @@ def test_fold_text_fast_path_matches_python_over_random_text(spark):
 def test_fold_text_table_covers_every_fast_character(spark):
     values = [chr(cp) for lo, hi in FAST_FOLD_BLOCKS for cp in range(lo, hi + 1)]
     assert apply(spark, fx.fold_text, values) == [fold_text_py(v) for v in values]
+
+
+def test_fold_text_of_every_character(spark):
+    points = [cp for cp in range(sys.maxunicode + 1) if not 0xD800 <= cp <= 0xDFFF]
+    # In rows of text, so that neighbours are seen to stay apart.
+    values = ["".join(map(chr, points[i:i + 64])) for i in range(0, len(points), 64)]
+    got = apply(spark, fx.fold_text, values)
+    assert [g for g, v in zip(got, values, strict=True) if g != fold_text_py(v)] == []
+
+
+def test_fold_text_of_sigma_follows_its_place_in_the_word(spark):
+    values = ["ΟΔΟΣ ΣΟΦΟΣ", "Σ", "ΑΣ-Α", "각 ΣΑΣ ½", "\U0001d6baΑ\U0001d6ba"]
+    assert apply(spark, fx.fold_text, values) == [fold_text_py(v) for v in values]
+
+
+def test_fold_text_needs_no_python_worker(spark):
+    plan = one_col(spark, ["한글"]).select(fx.fold_text("v"))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
