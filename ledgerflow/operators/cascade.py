@@ -309,14 +309,15 @@ def integrate_predictions(rows: DataFrame, predictions: DataFrame, cfg: CloseCon
     never match; predictions with no line are ignored."""
     side = _prediction_side(predictions, rows.schema["entry_id"].dataType)
     review = F.col("route_rank") == F.lit(cfg.review.rank)
-    x = rows.join(side, (_line_key(rows, predictions) == F.col("_pred_entry")) & review, "left")
+    # Only rows that can have a prediction meet them, since predictions may need a shuffle.
+    asks = review & F.col("entry_id").isNotNull()
+    own = F.when(review, F.col("account")).otherwise(F.col("destination_account"))
+    rest = rows.where(~asks).withColumns({"destination_account": own, "predicted": F.lit(False)})
+    x = rows.where(asks).join(side, _line_key(rows, predictions) == F.col("_pred_entry"), "left")
     predicted = F.col("_pred_entry").isNotNull()
-    dest = F.when(review, F.when(predicted, F.col("_pred_account")).otherwise(F.col("account"))).otherwise(
-        F.col("destination_account")
-    )
-    return x.withColumns({"destination_account": dest, "predicted": review & predicted}).drop(
-        "_pred_entry", "_pred_account"
-    )
+    dest = F.when(predicted, F.col("_pred_account")).otherwise(F.col("account"))
+    asked = x.withColumns({"destination_account": dest, "predicted": predicted}).drop("_pred_entry", "_pred_account")
+    return rest.unionByName(asked)
 
 
 # ---------------------------------------------------------------- whole cascade
@@ -349,6 +350,16 @@ class Classification:
 COLLECTION_KEY = [*LEDGER_VALUE_COLUMNS, "management_account", "package", "finalization", "cost_group", "destination_account"]
 
 
+# Ledger columns that the cascade itself reads.
+CASCADE_COLUMNS = ("row_no", "entry_id", "period", "account", "class_name", "shareholder_group", "amount")
+
+
+def line_digest() -> Column:
+    """One value for all ledger columns but row_no: equal for a line delivered more than once."""
+    text = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in LEDGER_VALUE_COLUMNS]))
+    return F.sha2(text, 256)
+
+
 def route_label(cfg: CloseConfig) -> Column:
     """Route label of a ``route_rank``."""
     expr = None
@@ -360,7 +371,8 @@ def route_label(cfg: CloseConfig) -> Column:
 
 def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_overrides: DataFrame,
              class_accounts: DataFrame, class_policy: DataFrame, predictions: DataFrame | None,
-             cfg: CloseConfig, persist_level=None, materialize=None) -> Classification:
+             cfg: CloseConfig, persist_level=None, materialize=None,
+             columns: tuple[str, ...] | None = None) -> Classification:
     """Compose the whole cascade lazily; only ``materialize`` may start a Spark job here.
 
     ``predictions`` None means queue-only mode: review rows are not classified and
@@ -368,12 +380,18 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
     their collection keys are persisted, so that a job deriving several outputs
     scans the ledger and runs the Unicode fold once; lost blocks are rebuilt from
     lineage. ``materialize`` (a DataFrame -> DataFrame function such as a
-    checkpoint) is applied to the same intermediate instead.
+    checkpoint) is applied to the same intermediate instead. ``columns`` names the
+    ledger columns that the caller reads besides ``CASCADE_COLUMNS``: the others are
+    dropped first, and ``line_digest`` stands for them where equal collection lines merge.
     """
     kept = exclude_classes(ledger, cfg)
     base = enrich_with_chart(kept, chart, cfg)
     # Keys are computed once, for collection lines only, and shared by both branches.
     keyed = with_collection_keys(base, cfg, only_collections=True)
+    if columns is not None:
+        of_chart = ("management_account", "package", "chart_row_no", "memo_key", "supplier_key")
+        wanted = dict.fromkeys([*CASCADE_COLUMNS, *cfg.scope_columns, *columns, *of_chart])
+        keyed = keyed.select(*wanted, F.when(is_collection(cfg), line_digest()).alias("line_digest"))
     if persist_level is not None:
         keyed = keyed.persist(persist_level)
     elif materialize is not None:
@@ -386,7 +404,8 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
         "_cm_memo_key", "_cm_supplier_key", *key_cols
     )
     overridden = apply_group_override(matches, group_overrides)
-    routed = collapse_repeats(overridden, COLLECTION_KEY).drop("finalization", "cost_group").withColumns(
+    same = [c for c in [*COLLECTION_KEY, "line_digest"] if c in overridden.columns]
+    routed = collapse_repeats(overridden, same).drop("finalization", "cost_group", "line_digest").withColumns(
         {
             "route_rank": F.lit(cfg.collection.rank).cast(T.IntegerType()),
             "treatment": F.lit(None).cast(T.StringType()),
@@ -429,12 +448,12 @@ def classify(ledger: DataFrame, chart: DataFrame, cost_map: DataFrame, group_ove
 
 def classify_tables(tables, cfg: CloseConfig, predictions: DataFrame | None = "default",
                     persist_level=None,
-                    materialize=None) -> Classification:
+                    materialize=None, columns: tuple[str, ...] | None = None) -> Classification:
     """``classify`` over a ``LedgerTables`` set; ``predictions`` overrides the set's table."""
     preds = tables.predictions if isinstance(predictions, str) else predictions
     return classify(
         tables.ledger, tables.chart, tables.cost_map, tables.group_overrides, tables.class_accounts,
-        tables.class_policy, preds, cfg, persist_level, materialize,
+        tables.class_policy, preds, cfg, persist_level, materialize, columns,
     )
 
 

@@ -47,6 +47,10 @@ CONSOLIDATED_COLUMNS = [
 ]
 
 
+# Ledger columns of the upload table that the cascade itself does not read.
+UPLOADED_COLUMNS = ("account_group", "cost_center", "class_code", "memo", "supplier", "account_name")
+
+
 def consolidated_ledger(classified: DataFrame, cfg: CloseConfig, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 15-column upload table, one row per classified row; the route is not
     output. ``keep`` names extra columns to carry (such as period)."""

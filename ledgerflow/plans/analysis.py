@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.config import DEFAULT_CONFIG
 from ledgerflow.operators import analysis as an
 from ledgerflow.operators import cascade as cz
+from ledgerflow.operators import outcomes, predicted
 from ledgerflow.operators import reports as rp
 from ledgerflow.plans.classification import classification, shared_classification
 from ledgerflow.sources.tables import load_tables
@@ -69,7 +70,7 @@ def fan_out_report(spark: SparkSession, root: str) -> DataFrame:
 
 def conservation_check(spark: SparkSession, root: str) -> DataFrame:
     """Money and rows in against out per period, with the reconciliation flag."""
-    return an.conservation_check(shared_classification(spark, root))
+    return an.conservation_check(shared_classification(spark, root, columns=()))
 
 
 def entry_balance_report(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +98,7 @@ def cost_map_near_misses(spark: SparkSession, root: str) -> DataFrame:
 def prediction_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How supplied predictions cover the review lines of each period."""
     t = load_tables(spark, root)
-    return an.prediction_coverage(shared_classification(spark, root), t.predictions)
+    return an.prediction_coverage(shared_classification(spark, root, columns=()), t.predictions)
 
 
 def review_backlog_by_class(spark: SparkSession, root: str) -> DataFrame:
@@ -135,3 +136,26 @@ def approx_distinct_suppliers(spark: SparkSession, root: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of amounts per route."""
     return an.approx_amount_quantiles(classification(spark, root).classified)
+
+
+def ledger_line_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How the close treated every ledger line."""
+    return outcomes.ledger_line_outcomes(shared_classification(spark, root, columns=()))
+
+
+def management_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Reclassified amounts by package and account: month, year to date and a year earlier."""
+    t = load_tables(spark, root)
+    return outcomes.management_statement(cz.classify_tables(t, DEFAULT_CONFIG).classified, t.chart, DEFAULT_CONFIG)
+
+
+def prediction_threshold_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What a minimum confidence for predictions would change in each month's close."""
+    t = load_tables(spark, root)
+    return predicted.prediction_threshold_impact(cz.classify_tables(t, DEFAULT_CONFIG).review, t.predictions)
+
+
+def suggested_class_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Default accounts for classes in review, as predictions chose them."""
+    t = load_tables(spark, root)
+    return predicted.suggested_class_defaults(cz.classify_tables(t, DEFAULT_CONFIG).review, t.predictions)

@@ -25,12 +25,13 @@ def classification(spark: SparkSession, root: str, cfg: CloseConfig = DEFAULT_CO
 
 
 def shared_classification(spark: SparkSession, root: str, cfg: CloseConfig = DEFAULT_CONFIG,
-                          **kw) -> cz.Classification:
+                          columns: tuple[str, ...] | None = None, **kw) -> cz.Classification:
     """The cascade for jobs that read it more than once (several branches, or a
     numbering that joins the rows with their own counts): the chart-joined lines
     with their collection keys are checkpointed first, so the ledger scan and the
-    Unicode fold run once per job and every branch starts from the written copy."""
-    return cz.classify_tables(load_tables(spark, root, **kw), cfg, materialize=checkpointed)
+    Unicode fold run once per job and every branch starts from the written copy.
+    With ``columns`` it holds only these and what the cascade reads."""
+    return cz.classify_tables(load_tables(spark, root, **kw), cfg, materialize=checkpointed, columns=columns)
 
 
 def classify_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -195,12 +196,12 @@ def first_row_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 def occurrence_number(spark: SparkSession, root: str) -> DataFrame:
     """Occurrence numbers of the classified rows of each (period, entry id)."""
-    c = shared_classification(spark, root)
+    c = shared_classification(spark, root, columns=())
     return with_occurrence(c.classified, DEFAULT_CONFIG).select("row_no", "entry_id", "route_rank", "occurrence")
 
 
 def erp_index(spark: SparkSession, root: str) -> DataFrame:
     """ERP index of every classified row: the id, suffixed from its second occurrence on."""
-    c = shared_classification(spark, root)
+    c = shared_classification(spark, root, columns=())
     x = with_occurrence(c.classified, DEFAULT_CONFIG)
     return x.select("row_no", "entry_id", "occurrence", erp_index_col("entry_id", "occurrence").alias("output"))
