@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from ledgerflow.operators import cascade as cz
 from ledgerflow.operators import reports as rp
 from ledgerflow.operators.revisions import revision_impact
 from ledgerflow.session import checkpointed, new_run_dir
-from ledgerflow.sources import landing
-from ledgerflow.sources.tables import group_overrides_scan, load_tables, table_path
+from ledgerflow.sources import deliveries, landing
+from ledgerflow.sources.tables import group_overrides_scan, ledger_scan, load_tables, table_path
 from ledgerflow.sources.workbooks import RULE_ROLES, delivered_tables, rule_versions
 
+log = logging.getLogger(__name__)
+
 # Headers of the upload file, in the order of its columns.
 UPLOAD_HEADERS = (
     "Índice ERP",
@@ -78,3 +81,28 @@ def rule_revision_impact(spark: SparkSession, root: str) -> DataFrame:
     versions, rules = rule_versions(spark.read.parquet(table_path(root, "closing_workbooks")))
     tables = dataclasses.replace(load_tables(spark, root, with_registry=False), **rules)
     return revision_impact(tables, versions, DEFAULT_CONFIG)
+
+
+def close_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each month's workbooks are all there, with the headers that the close needs."""
+    return deliveries.close_readiness(spark.read.parquet(table_path(root, "closing_workbooks")))
+
+
+def rule_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Rules that each month's workbooks added, withdrew or repeat more or less often."""
+    return deliveries.rule_change_log(spark.read.parquet(table_path(root, "closing_workbooks")))
+
+
+def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered ledger workbooks against the loaded ledger, entry by entry.
+
+    Workbooks that can't be read are written to ``unreadable`` in the run's folder, which
+    a warning names.
+    """
+    files = spark.read.parquet(table_path(root, "closing_workbooks"))
+    entries, unreadable = deliveries.delivery_reconciliation(files, ledger_scan(spark, table_path(root, "ledger_entries")))
+    report = new_run_dir(spark, "delivery_reconciliation") + "/unreadable"
+    unreadable.write.parquet(report)
+    if count := spark.read.parquet(report).count():
+        log.warning("%d ledger workbooks or sheets can't be read; see %s", count, report)
+    return entries

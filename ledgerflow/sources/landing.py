@@ -13,8 +13,9 @@ import re
 import sys
 import zipfile
 import zlib
-from itertools import islice
+from itertools import islice, takewhile
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -27,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Signature of legacy OLE2 compound documents (.xls and friends).
 OLE2_MAGIC = "D0CF11E0A1B11AE1"
 
+ROWS_PER_SHEET = 1 << 20  # the most that the format allows
+
 SHEET_ROW_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType(), True),
     T.StructField("sheet_name", T.StringType(), True),
@@ -148,11 +151,13 @@ def _cell_text(c: ET.Element, shared: list[str]) -> str | None:
     return v.text
 
 
-def _sheet_rows(source, shared: list[str]) -> list[tuple[int, list[str | None]]]:
-    """(position, cells) of every row that holds a value; cells end at the row's last value."""
-    out, number = [], 0
-    for _, row in ET.iterparse(source):
-        if row.tag != f"{_NS_MAIN}row":
+def _sheet_rows(source, shared: list[str]):
+    """Yield (position, cells) of every row that holds a value; cells end at the row's last value."""
+    number, sheet = 0, None
+    for event, row in ET.iterparse(source, events=("start", "end")):
+        if row.tag == f"{_NS_MAIN}sheetData":
+            sheet = row
+        if event == "start" or row.tag != f"{_NS_MAIN}row":
             continue
         number = int(row.get("r")) if (row.get("r") or "").isdigit() else number + 1
         cells: dict[int, str | None] = {}
@@ -161,55 +166,59 @@ def _sheet_rows(source, shared: list[str]) -> list[tuple[int, list[str | None]]]
             cells[_column_index(m.group(1)) if m else i] = _cell_text(c, shared)
         width = max((i + 1 for i, text in cells.items() if text is not None), default=0)
         if width:
-            out.append((number, [cells.get(i) for i in range(width)]))
-        row.clear()
-    return out
+            yield number, [cells.get(i) for i in range(width)]
+        # Rows that have been read leave memory.
+        (row if sheet is None else sheet).clear()
 
 
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError, NotImplementedError, RuntimeError, ValueError, OSError, EOFError)
+_UNREADABLE = (expat.ExpatError, zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError, NotImplementedError, RuntimeError, ValueError, OSError, EOFError)
 
 
-def workbook_rows(data: bytes | None):
-    """Yield (sheet_name, row_number, cells, problem) for every row with a value.
+def workbook_rows(data: bytes | None, top: int = ROWS_PER_SHEET):
+    """Yield (sheet_name, row_number, cells, problem, sheet_number) for every row with a
+    value, down to row ``top`` of each sheet.
 
     Cell text is kept verbatim (numbers as written, formulas as their stored result). A
     file or sheet that can't be read gives one row with its ``problem`` and no cells;
-    the file's other sheets are read all the same.
+    the file's other sheets are read all the same. A sheet is checked to its end first,
+    and its rows then leave one by one, so that memory doesn't follow its size.
     """
     if _format_of(data) != "xlsx":
-        yield None, None, None, "no readable xlsx workbook"
+        yield None, None, None, "no readable xlsx workbook", None
         return
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         try:
             shared, targets = _shared_strings(z), _sheet_targets(z)
         except _UNREADABLE as exc:
-            yield None, None, None, f"unreadable workbook: {exc}"
+            yield None, None, None, f"unreadable workbook: {exc}", None
             return
-        for name, member in targets:
+        for place, (name, member) in enumerate(targets, start=1):
             try:
                 with z.open(member) as source:
-                    rows = _sheet_rows(source, shared)
+                    expat.ParserCreate().ParseFile(source)
             except _UNREADABLE as exc:
-                yield name, None, None, f"unreadable sheet: {exc}"
+                yield name, None, None, f"unreadable sheet: {exc}", place
                 continue
-            for number, cells in rows:
-                yield name, number, cells, None
+            with z.open(member) as source:
+                for number, cells in takewhile(lambda row: row[0] <= top, _sheet_rows(source, shared)):
+                    yield name, number, cells, None, place
 
 
-def read_workbooks(files: DataFrame, rows_per_batch: int = 10_000) -> DataFrame:
+def read_workbooks(files: DataFrame, rows_per_batch: int = 10_000, top: int = ROWS_PER_SHEET) -> DataFrame:
     """Every sheet row of every xlsx file, as (file_path, sheet_name, row_number, cells,
-    problem), with a row for each file or sheet that can't be read. Content decides
-    what is a workbook. Each file is sent to Python once; rows return in batches.
+    problem, sheet_number), with a row for each file or sheet that can't be read. Content
+    decides what is a workbook. ``top`` limits the rows of each sheet, for readers of headers.
+    Each file is sent to Python once; rows return in batches.
     Files are dealt to all shuffle partitions first, since a table of them can be one split."""
-    schema = T.StructType([*SHEET_ROW_SCHEMA.fields, T.StructField("problem", T.StringType())])
+    schema = T.StructType([*SHEET_ROW_SCHEMA.fields, T.StructField("problem", T.StringType()), T.StructField("sheet_number", T.IntegerType())])
 
     def read(batches):
         for pdf in batches:
             for path, data in zip(pdf["file_path"], pdf["content"]):
-                rows = ((path, *row) for row in workbook_rows(data))
+                rows = ((path, *row) for row in workbook_rows(data, top))
                 while chunk := list(islice(rows, rows_per_batch)):
                     frame = pd.DataFrame(chunk, columns=schema.fieldNames())
-                    yield frame.astype({"row_number": "Int32"})
+                    yield frame.astype({"row_number": "Int32", "sheet_number": "Int32"})
 
     parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return files.select("file_path", "content").repartition(parts, "file_path").mapInPandas(read, schema)
@@ -217,4 +226,4 @@ def read_workbooks(files: DataFrame, rows_per_batch: int = 10_000) -> DataFrame:
 
 def workbook_scan(files: DataFrame) -> DataFrame:
     """The rows of ``read_workbooks`` without its problems."""
-    return read_workbooks(files).where("problem is null").drop("problem")
+    return read_workbooks(files).where("problem is null").drop("problem", "sheet_number")

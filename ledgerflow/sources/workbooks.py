@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.session import checkpointed
-from ledgerflow.sources.landing import read_workbooks
+from ledgerflow.sources.landing import ROWS_PER_SHEET, read_workbooks
 from ledgerflow.sources.sheets import RULE_SHEETS, sheet_table
 from ledgerflow.sources.tables import LedgerTables
 
@@ -48,7 +48,6 @@ CHART_HEADERS = {"CONTA CONTÁBIL": "account", "CONTA": "management_account", "P
 PREDICTION_HEADERS = {"Chave única": "entry_id", "Conta ajustada": "adjusted_account"}
 
 RULE_ROLES = ("estrutura_contas", "depara_custo", "classe_valor_conta")
-ROWS_PER_SHEET = 1 << 20  # the most that the format allows
 
 
 def _typed(table: DataFrame, schema: T.StructType) -> DataFrame:
@@ -58,28 +57,33 @@ def _typed(table: DataFrame, schema: T.StructType) -> DataFrame:
     return schemas.conform(table.withColumns({c: days(c) for c in dates}), schema)
 
 
+def delivered_ledger(rows: DataFrame) -> DataFrame:
+    """The ledger lines among sheet rows that carry their ``role``; ``row_no`` follows the
+    order of the files and of the rows in them."""
+    mine = rows.where(F.col("role") == "base_fechamento")
+    lines = sheet_table(mine, "Base", "Codigo Interno", LEDGER_HEADERS)
+    # Files of one delivery are few; only their paths are numbered.
+    order = mine.agg(F.array_sort(F.collect_set("file_path")).alias("_files"))
+    order = order.select(F.posexplode("_files").alias("_file", "file_path"))
+    lines = lines.join(order, "file_path").withColumn("row_no", F.col("_file").cast("long") * ROWS_PER_SHEET + F.col("row_number"))
+    return _typed(lines, schemas.LEDGER)
+
+
 def delivered_tables(rows: DataFrame, group_overrides: DataFrame) -> LedgerTables:
     """The tables of one close from the sheet rows of its workbooks, which carry their ``role``.
 
-    ``row_no`` follows the order of the files and of the rows in them. Without a workbook of
-    predictions, review lines keep their own account.
+    Without a workbook of predictions, review lines keep their own account.
     """
     def table(role: str, sheet: str, marker: str, headers: dict[str, str]) -> DataFrame:
         return sheet_table(rows.where(F.col("role") == role), sheet, marker, headers)
 
-    lines = table("base_fechamento", "Base", "Codigo Interno", LEDGER_HEADERS)
-    # Files of one month are few; only their paths are numbered.
-    paths = F.array_sort(F.collect_set("file_path"))
-    order = rows.where(F.col("role") == "base_fechamento").agg(paths.alias("_files"))
-    order = order.select(F.posexplode("_files").alias("_file", "file_path"))
-    lines = lines.join(order, "file_path").withColumn("row_no", F.col("_file").cast("long") * ROWS_PER_SHEET + F.col("row_number"))
     chart = table("estrutura_contas", "Estrutura de contas", "CONTA CONTÁBIL", CHART_HEADERS).withColumn("row_no", F.col("row_number"))
     # The sheet of predictions may have any name.
     named = rows.where(F.col("role") == "base_reclassificada").withColumns(
         {"file_path": F.concat_ws("/", "file_path", "sheet_name"), "sheet_name": F.lit("predictions")}
     )
     return LedgerTables(
-        ledger=_typed(lines, schemas.LEDGER),
+        ledger=delivered_ledger(rows),
         chart=_typed(chart, schemas.CHART).select("row_no", "account", "management_account", "package"),
         cost_map=_typed(table("depara_custo", "Planilha1", *RULE_SHEETS["Planilha1"]), schemas.COST_MAP),
         group_overrides=group_overrides,
