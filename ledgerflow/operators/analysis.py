@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -17,6 +17,7 @@ from ledgerflow.operators.cascade import Classification
 from ledgerflow.operators.relational import join_null_safe
 from ledgerflow.operators.reports import MONEY, money_sum
 from ledgerflow.schemas import LEDGER_VALUE_COLUMNS
+from ledgerflow.session import checkpointed
 
 
 def account_movement_matrix(classified: DataFrame) -> DataFrame:
@@ -116,25 +117,11 @@ def folded_supplier(cfg: CloseConfig) -> F.Column:
     return F.when(s.isNull() | (s == F.lit(cfg.blank_supplier)), F.lit("")).otherwise(fold_text(s))
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list[F.Column], k: int, key: str,
-                    buckets: int = 64) -> DataFrame:
-    """The first k rows of each group by ``order``, with ``rank`` 1..k.
-
-    Two levels, so a group with very many rows is never sorted in one task:
-    the top k of each (group, hash bucket of ``key``) first, then the top k of
-    the at most ``buckets * k`` survivors per group.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
-    first = Window.partitionBy(group, "_bucket").orderBy(*order)
-    pre = (
-        df.withColumn("_bucket", bucket)
-        .withColumn("_r", F.row_number().over(first))
-        .where(F.col("_r") <= k)
-        .drop("_r", "_bucket")
-    )
-    final = Window.partitionBy(group).orderBy(*order)
-    ranked = pre.withColumn("rank", F.row_number().over(final).cast(T.IntegerType()))
-    return ranked.where(F.col("rank") <= k)
+def top_k_per_group(df: DataFrame, group: str, order: list[F.Column], k: int) -> DataFrame:
+    """The first k rows of each group by ``order``, with ``rank`` 1..k. Spark keeps no more
+    than k rows of a group in each task before it shuffles them."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return df.withColumn("rank", place).where(F.col("rank") <= k)
 
 
 def top_collection_suppliers(classified: DataFrame, cfg: CloseConfig, k: int = 10) -> DataFrame:
@@ -142,7 +129,7 @@ def top_collection_suppliers(classified: DataFrame, cfg: CloseConfig, k: int = 1
     (ties by supplier key)."""
     coll = classified.where(F.col("route_rank") == cfg.collection.rank)
     g = coll.groupBy("period", folded_supplier(cfg).alias("supplier_key")).agg(money_sum().alias("amount"))
-    top = top_k_per_group(g, "period", [F.desc("amount"), F.asc("supplier_key")], k, "supplier_key")
+    top = top_k_per_group(g, "period", [F.desc("amount"), F.asc("supplier_key")], k)
     return top.select("period", "rank", "supplier_key", "amount")
 
 
@@ -208,22 +195,46 @@ def period_restatement(first: DataFrame, restated: DataFrame) -> DataFrame:
     return out.withColumn("change", (F.col("amount_restated") - F.col("amount_first")).cast(MONEY))
 
 
-def cost_map_near_misses(unmatched: DataFrame, cost_map_keys: DataFrame) -> DataFrame:
+def _pieces(text: Column, widths: Column) -> Column:
+    """The distinct pieces of a text that have one of the given widths."""
+    def cut(chars: Column) -> Column:
+        at = lambda w: F.transform(chars, lambda _, i: F.concat_ws("", F.slice(chars, i + 1, w)))
+        return F.flatten(F.transform(widths, at))
+
+    # Only as the lambda's argument is the text split once, not for every piece.
+    return F.array_distinct(F.flatten(F.transform(F.array(F.split(text, "")), cut)))
+
+
+def cost_map_near_misses(unmatched: DataFrame, cost_map_keys: DataFrame, width: int = 5) -> DataFrame:
     """Cost-map keys found in the whole memo of collection lines that missed the cost map.
 
     ``unmatched`` has the lines with their ``supplier_key``. A line counts once under every
     key it nearly matches, however many chart rows repeat it. Empty memo keys match nothing.
+
+    Lines meet only keys whose rarest piece of ``width`` characters they contain (all of a
+    shorter key), so a supplier with many lines and keys, such as the blank one, doesn't
+    have each compared with each. The whole key is then looked for in the memo.
     """
-    lines = unmatched.select(
-        "row_no", "amount", F.col("supplier_key").alias("_supplier"), strip_whitespace(fold_text("memo")).alias("_memo")
-    ).dropDuplicates(["row_no"])
-    keys = cost_map_keys.where("memo_key <> ''").groupBy("supplier_key", "memo_key").agg(
+    lines = checkpointed(unmatched.select(
+        "row_no", "amount", "supplier_key", strip_whitespace(fold_text("memo")).alias("_memo")
+    ).dropDuplicates(["row_no"]))
+    keys = checkpointed(cost_map_keys.where("memo_key <> ''").groupBy("supplier_key", "memo_key").agg(
         F.array_sort(F.collect_set("cost_group")).alias("cost_groups")
+    ))
+    size = F.least(F.length("memo_key"), F.lit(width))
+    pieces = keys.select("supplier_key", "memo_key", F.explode(_pieces(F.col("memo_key"), F.array(size))).alias("piece"))
+    pieces = pieces.where(F.length("piece") == F.least(F.length("memo_key"), F.lit(width)))
+    common = pieces.groupBy("supplier_key", "piece").agg(F.count("*").alias("_n"))
+    rarest = pieces.join(common, ["supplier_key", "piece"]).groupBy("supplier_key", "memo_key").agg(
+        F.min(F.struct("_n", "piece"))["piece"].alias("piece")
     )
-    near = (F.col("_supplier") == F.col("supplier_key")) & F.col("_memo").contains(F.col("memo_key"))
-    return lines.join(keys, near).groupBy("supplier_key", "memo_key", "cost_groups").agg(
-        F.count(F.lit(1)).alias("lines"), money_sum().alias("amount")
-    )
+    widths = [r[0] for r in keys.select(size).distinct().collect()]  # at most ``width`` numbers
+    memo = _pieces(F.col("_memo"), F.array(*map(F.lit, widths)).cast("array<int>"))
+    held = lines.select("row_no", "supplier_key", F.explode(memo).alias("piece"))
+    near = held.join(rarest, ["supplier_key", "piece"]).select("row_no", "memo_key")
+    found = lines.join(near, "row_no").where(F.col("_memo").contains(F.col("memo_key")))
+    found = found.groupBy("supplier_key", "memo_key").agg(F.count(F.lit(1)).alias("lines"), money_sum().alias("amount"))
+    return found.join(keys, ["supplier_key", "memo_key"]).select("supplier_key", "memo_key", "cost_groups", "lines", "amount")
 
 
 def conservation_check(c: Classification, with_predictions: bool = True) -> DataFrame:

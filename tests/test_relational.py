@@ -113,7 +113,7 @@ def test_top_k_per_group_matches_a_full_sort(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["p1", "p2", "p3"]), f"s{i}", rnd.randint(-50, 50)) for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, key string, v int")
-    got = top_k_per_group(df, "g", [F.desc("v"), F.asc("key")], 10, "key", buckets=7)
+    got = top_k_per_group(df, "g", [F.desc("v"), F.asc("key")], 10)
     got = sorted((r.g, r.rank, r.key, r.v) for r in got.collect())
     want = []
     for g in ("p1", "p2", "p3"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -43,3 +44,23 @@ def test_near_misses_look_at_the_whole_memo(spark):
     missed = cz.match_cost_map(lines, t.cost_map, fixtures.CONFIG).where("not matched")
     got = an.cost_map_near_misses(missed.unionByName(missed), cz.cost_map_keys(t.cost_map)).collect()
     assert [tuple(r) for r in got] == [("", "custas", ["AJUIZAMENTO"], 2, Decimal("3.00"))]
+
+
+def test_near_misses_find_what_a_full_comparison_finds(spark):
+    # Made-up memos and keys of few letters, so that many keys share pieces; one supplier holds most.
+    rng = random.Random(5)
+    text = lambda letters, most: "".join(rng.choice(letters) for _ in range(rng.randint(0, most)))
+    supplier = lambda: rng.choice(["", "", "", "x", "y"])
+    lines = [(i, Decimal(i), supplier(), text("abé😀", 40)) for i in range(400)]
+    lines += [(400, None, "", None), (401, Decimal(1), "", "ab" * 20_000)]
+    keys = {(supplier(), text("abe😀", 9)) for _ in range(150)}
+    expected = {}
+    for who, key in keys:
+        found = [amount or 0 for _, amount, s, memo in lines if s == who and key and key in (memo or "").replace("é", "e")]
+        if found:
+            expected[who, key] = (["G"], len(found), sum(found))
+    unmatched = spark.createDataFrame(lines, "row_no long, amount decimal(18,2), supplier_key string, memo string")
+    chart = spark.createDataFrame([(*k, g) for k in keys for g in ("G", None)], "supplier_key string, memo_key string, cost_group string")
+    got = an.cost_map_near_misses(unmatched, chart).collect()
+    assert len(got) == len(expected) > 50
+    assert {(r.supplier_key, r.memo_key): tuple(r)[2:] for r in got} == expected
