@@ -159,6 +159,18 @@ def test_entry_balance_flags_dropped_and_multiplied_lines(spark):
     }
 
 
+def test_outputs_without_folders_are_written_where_their_rows_are(spark, scratch):
+    res = close.CloseResult(scratch, 1)
+    rows = spark.range(0, 30, 1, 3).withColumn("period", F.lit(fixtures.PERIOD))
+    res.write(rows, "plain")
+    res.write(rows, "folders", ("period",))
+    spans = lambda name: sorted(
+        (r.a, r.b) for r in res.written(spark, name).groupBy(F.input_file_name()).agg(F.min("id").alias("a"), F.max("id").alias("b")).collect()
+    )
+    assert spans("plain") == [(0, 9), (10, 19), (20, 29)]
+    assert spans("folders") == [(0, 29)]
+
+
 def test_reruns_read_only_the_current_run(spark, scratch):
     t = fixtures.tables(spark)
     runs = [close.run_close(spark, t, scratch, fixtures.CONFIG) for _ in range(3)]
