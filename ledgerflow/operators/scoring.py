@@ -37,11 +37,12 @@ class Scorer(Protocol):
         """(entry_id, adjusted_account), one row per distinct non-null unique_key."""
 
 
-def one_row_per_key(scorer_input: DataFrame) -> DataFrame:
+def one_row_per_key(scorer_input: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The representative row of each non-null unique_key: the largest absolute
     amount, then the smallest account code and text feature. A grouped max-by, so
-    a key with many rows is reduced map-side before the shuffle."""
-    cols = [c for c in scorer_input.columns if c != "unique_key"]
+    a key with many rows is reduced map-side before the shuffle. Only ``columns``
+    are carried through it, by default all."""
+    cols = [c for c in columns or scorer_input.columns if c != "unique_key"]
     order = F.struct(
         F.abs(F.col("amount")).alias("a"),
         (-F.xxhash64("account_code", "supplier_memo")).alias("h"),
@@ -93,7 +94,7 @@ class AccountHistoryScorer:
         )
 
     def score(self, scorer_input: DataFrame) -> DataFrame:
-        reps = one_row_per_key(scorer_input)
+        reps = one_row_per_key(scorer_input, ("account_code",))
         out = reps.join(self.model, F.col("account_code") == F.col("_m_account"), "left")
         return out.select(F.col("unique_key").alias("entry_id"), "adjusted_account")
 

@@ -51,6 +51,14 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_account_history_scorer_shuffles_no_column_that_it_does_not_read(spark):
+    history = spark.createDataFrame([("A1", "B1")], "account string, destination_account string")
+    asked = queue(spark).withColumn("cost_center_code", F.concat("account_code", F.lit("x")))
+    scored = AccountHistoryScorer(history, spark.createDataFrame([("B1",)], "account string")).score(asked)
+    assert "cost_center_code" not in physical_plan(scored)
+    assert sorted(map(tuple, scored.collect())) == [("1", None), ("2", None)]
+
+
 def test_cascade_plan_is_broadcast_joins_only(spark, tables_root):
     plan = physical_plan(classify_ledger(spark, tables_root))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
