@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.sequences import Lanes, sums
@@ -24,6 +24,7 @@ from ledgerflow.llm.words import slices, term_counts, utf8, word_keys
 from ledgerflow.session import checkpointed, new_run_dir
 
 GROUPS = 16
+COPY_TOKENS = 4_000_000
 OTHER, END = 0, 1  # the symbol of all words that the training texts don't have, and of a text's end
 
 
@@ -48,18 +49,20 @@ class Shape:
     def group(self, symbols: np.ndarray) -> np.ndarray:
         return np.where(symbols < self.symbols, (symbols + (self.members - 1)) // self.members, 0).astype(np.int16)
 
-    def digits(self, symbols: np.ndarray) -> list[np.ndarray]:
-        """The digits of rare words, the highest first."""
-        number = symbols.astype(np.int64) - self.symbols
-        return [(number // self.base**k % self.base).astype(np.int16) for k in reversed(range(self.places))]
-
-    def marks(self, digits: list[np.ndarray]) -> np.ndarray:
-        """A row for each word with a 1 for each of its digits, so that sums by digit are matrix products."""
-        out = np.zeros((len(digits[0]), self.places * self.base), np.float32)
-        for k, digit in enumerate(digits):
-            out[np.arange(len(digit)), k * self.base + digit] = 1
+    def digits(self, symbols: np.ndarray) -> np.ndarray:
+        """The digits of rare words by place, the highest first."""
+        number = symbols.astype(np.int32) - self.symbols
+        out = np.empty((self.places, len(number)), np.int32)
+        for k in reversed(range(self.places)):
+            higher = number // self.base
+            np.subtract(number, higher * self.base, out=out[k])
+            number = higher
         return out
 
+    def marks(self, digits: np.ndarray) -> np.ndarray:
+        """By place and value, a 1 for each word with that digit, so that sums by digit are matrix products."""
+        return _marks(digits, self.base)
+
     def parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Views of one flat array: input table, recurrent weights, class and member outputs; inputs, outputs and followers of digits."""
         h, c, m, b, d = self.hidden, self.classes, self.members, self.base, self.places
@@ -75,40 +78,40 @@ class Shape:
         return self.symbols * 3 * h + 3 * h * h + (h + 1) * (self.classes + 1) + self.classes * (h + 1) * self.members + self.base * (3 * d * h + d * (h + 1) + (d - 1) * h)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    """The logistic function, in place."""
-    x *= 0.5
-    np.tanh(x, out=x)
-    x += 1
-    x *= 0.5
-    return x
+def _marks(at: np.ndarray, values: int) -> np.ndarray:
+    """For each row of ``at``, a 1 in the row of each value and the column that holds it."""
+    out = np.zeros((len(at), values, at.shape[1]), np.float32)
+    columns = np.arange(at.shape[1])
+    for marks, row in zip(out, at):
+        marks[row, columns] = 1
+    return out
 
 
-def _chosen(logits: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log-probability of one column in each row of ``logits`` (changed to their exponents), and the rows' sums.
+def _softmax(x: np.ndarray, at: np.ndarray, weights: np.ndarray, edges: list[int], usual: np.ndarray | None = None, gradient: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability of the row ``at`` for each column of ``x``, and how it changes with ``x`` if a gradient is asked for.
 
+    The columns between two ``edges`` have their own ``weights`` and ``gradient``. ``usual`` is added to the logits.
     States lie between -1 and 1, so exponents of the logits don't overflow.
     """
-    rows = np.arange(len(at))
-    own = logits[rows, at]
+    pieces = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+    logits, columns = np.empty((weights.shape[2], len(at)), np.float32), np.arange(len(at))
+    for k, own in pieces:
+        np.matmul(weights[k].T, x[:, own], out=logits[:, own])
+    if usual is not None:
+        logits += usual
+    score = logits[at, columns]
     np.exp(logits, out=logits)
-    total = logits @ np.ones(logits.shape[1], logits.dtype)
-    return own - np.log(total), total, rows
-
-
-def _miss(powers: np.ndarray, total: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """How the log-probability changes with each logit."""
-    powers /= -total[:, None]
-    powers[rows, at] += 1
-    return powers
-
-
-def _add_rows(out: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """Adds each row to the place ``at`` in ``out``; places can repeat."""
-    if len(at):
-        order = np.argsort(at, kind="stable")
-        starts = np.flatnonzero(np.r_[True, np.diff(at[order]) > 0])
-        out[at[order][starts]] += np.add.reduceat(rows[order], starts)
+    total = logits.sum(axis=0)
+    score -= np.log(total)
+    if gradient is None:
+        return score, None
+    logits *= -1 / total
+    logits[at, columns] = 1 - np.exp(score)
+    back = np.empty_like(x)
+    for k, own in pieces:
+        gradient[k] += x[:, own] @ logits[:, own].T
+        np.matmul(weights[k], logits[:, own], out=back[:, own])
+    return score, back
 
 
 class Network:
@@ -133,32 +136,44 @@ class Network:
 
     def inputs(self, symbols: np.ndarray) -> np.ndarray:
         """What each symbol gives to the gates."""
-        gates = self.p["table"][np.where(symbols < self.shape.symbols, symbols, OTHER)]
-        rare = np.flatnonzero(symbols.ravel() >= self.shape.symbols)
+        flat = symbols.ravel()
+        gates = self.p["table"].take(np.where(flat < self.shape.symbols, flat, OTHER), axis=0)
+        rare = np.flatnonzero(flat >= self.shape.symbols)
         if len(rare):
-            marks = self.shape.marks(self.shape.digits(symbols.ravel()[rare]))
-            gates.reshape(-1, gates.shape[-1])[rare] += marks @ self.p["given"].reshape(-1, gates.shape[-1])
-        return gates
+            first, *others = zip(self.p["given"], self.shape.digits(flat[rare]))
+            added = first[0].take(first[1], axis=0)
+            for given, digit in others:
+                added += given.take(digit, axis=0)
+            gates[rare] += added
+        return gates.reshape(*symbols.shape, -1)
 
     def forward(self, symbols: np.ndarray, going: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         """States before and after each step, the gates with the new states, and what the states before gave them.
 
         ``symbols`` are the inputs. A text's first step, where ``going`` is 0, starts from zero.
         """
-        n, again = self.shape.hidden, self.p["again"]
+        n, again = self.shape.hidden, self.p["again"].astype(np.float32)
         gates = np.ascontiguousarray(self.inputs(symbols).transpose(0, 2, 1))
+        # The logistic function of x is (1 + tanh(x / 2)) / 2.
+        gates[:, : 2 * n] *= 0.5
+        again[: 2 * n] *= 0.5
         inner, starts = np.empty_like(gates), (going == 0).any(axis=1)
         before, after = (np.empty((len(symbols), *h.shape), np.float32) for _ in range(2))
-        for t in range(len(symbols)):
-            before[t] = h * going[t] if starts[t] else h
-            h, back, gate, new = before[t], inner[t], gates[t, : 2 * n], gates[t, 2 * n :]
-            np.matmul(again, h, out=back)
-            gate += back[: 2 * n]
-            _sigmoid(gate)
-            new += gate[n:] * back[2 * n :]
+        reset = np.empty_like(before[0])
+        steps = zip(before, after, inner, inner[:, : 2 * n], inner[:, 2 * n :], gates[:, : 2 * n], gates[:, :n], gates[:, n : 2 * n], gates[:, 2 * n :])
+        for t, (old, kept, back, back_gate, back_new, gate, z, r, new) in enumerate(steps):
+            old[:] = h
+            if starts[t]:
+                old *= going[t]
+            np.matmul(again, old, out=back)
+            gate += back_gate
+            np.tanh(gate, out=gate)
+            gate += 1
+            gate *= 0.5
+            new += np.multiply(r, back_new, out=reset)
             np.tanh(new, out=new)
-            kept = np.subtract(h, new, out=after[t])
-            kept *= gate[:n]
+            np.subtract(old, new, out=kept)
+            kept *= z
             kept += new
             h = kept
         return before, after, gates, inner[:, 2 * n :]
@@ -166,80 +181,100 @@ class Network:
     def output(self, states: np.ndarray, wanted: np.ndarray, gradient: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-probability of each ``wanted`` symbol, and how it changes with the state if a gradient is asked for.
 
-        ``wanted`` is sorted by group, and ``states`` has a row for each.
+        ``wanted`` is sorted by group, and ``states`` has a row for each. Within, each has a column.
         """
-        n, group = self.shape.hidden, self.shape.group(wanted)
-        states = np.concatenate((states, np.ones((len(states), 1), np.float32)), axis=1)
-        logits, back = states @ self.p["group"], None
-        score, *sums_ = _chosen(logits, group)
-        if gradient is not None:
-            miss = _miss(logits, *sums_, group)
-            gradient["group"] += states.T @ miss
-            back = miss @ self.p["group"].T
-        edges = np.searchsorted(group, np.arange(1, self.shape.classes + 2))
-        for c in np.flatnonzero(np.diff(edges)):
-            own = slice(edges[c], edges[c + 1])
-            x, member = states[own], (wanted[own] - 1) % self.shape.members
-            logits = x @ self.p["member"][c]
-            log, *sums_ = _chosen(logits, member)
-            score[own] += log
-            if gradient is not None:
-                miss = _miss(logits, *sums_, member)
-                gradient["member"][c] += x.T @ miss
-                back[own] += miss @ self.p["member"][c].T
+        n, group, learns = self.shape.hidden, self.shape.group(wanted), gradient is not None
+        x = np.ones((n + 1, len(wanted)), np.float32)
+        x[:n] = states.T
+        edges = np.searchsorted(group, np.arange(1, self.shape.classes + 2)).tolist()
+        score, back = np.empty(len(wanted), np.float32), np.empty_like(x) if learns else None
+        for start in range(0, len(wanted), 1000):
+            own = slice(start, start + 1000)
+            score[own], change = _softmax(x[:, own], group[own], self.p["group"][None], [0, len(group[own])], None, gradient["group"][None] if learns else None)
+            if learns:
+                back[:, own] = change
+        common = slice(edges[0], None)
+        log, change = _softmax(x[:, common], (wanted[common] - 1) % self.shape.members, self.p["member"], [e - edges[0] for e in edges], None, gradient["member"] if learns else None)
+        score[common] += log
+        if learns:
+            back[:, common] += change
         rare = np.flatnonzero(wanted[: edges[0]] >= self.shape.symbols)
         for start in range(0, len(rare), 4096):
-            self._digits(states, wanted, rare[start : start + 4096], score, back, gradient)
-        return score, None if back is None else back[:, :n]
+            at = rare[start : start + 4096]
+            # A slice is faster than a list of places, and rare words mostly stand together.
+            together = at[-1] - at[0] + 1 == len(at)
+            self._digits(x, wanted, slice(at[0], at[-1] + 1) if together else at, score, back, gradient)
+        return score, back[:n].T if learns else None
 
-    def _digits(self, states: np.ndarray, wanted: np.ndarray, at: np.ndarray, score: np.ndarray, back: np.ndarray | None, gradient: dict[str, np.ndarray] | None) -> None:
+    def _digits(self, states: np.ndarray, wanted: np.ndarray, at: np.ndarray | slice, score: np.ndarray, back: np.ndarray | None, gradient: dict[str, np.ndarray] | None) -> None:
         """Adds to the scores, and to what changes with the states, the digits of the rare words ``at``."""
-        digits, x, changes = self.shape.digits(wanted[at]), states[at], []
-        before = np.zeros(len(at), np.int64)
+        digits, x, changes = self.shape.digits(wanted[at]), states[:, at].copy(), []
+        marks, before, log = self.shape.marks(digits), np.zeros(1, np.int32), 0
         for k, digit in enumerate(digits):
             if k:
-                x[:, :-1] += self.p["after"][k - 1][digits[k - 1]]
-            logits = x @ self.p["digit"][k]
+                x[:-1] += self.p["after"][k - 1].T @ marks[k - 1]
+            usual = None
             if k < len(self.usual):
-                logits += self.usual[k][before]
+                usual = self.usual[k].take(before, axis=0).T
                 before = before * self.shape.base + digit
-            log, *sums_ = _chosen(logits, digit)
-            score[at] += log
-            if gradient is not None:
-                miss = _miss(logits, *sums_, digit)
-                gradient["digit"][k] += x.T @ miss
-                changes.append(miss @ self.p["digit"][k].T)
+            own, change = _softmax(x, digit, self.p["digit"][k : k + 1], [0, len(digit)], usual, None if gradient is None else gradient["digit"][k : k + 1])
+            log += own
+            changes.append(change)
+        score[at] += log
         if gradient is not None:
-            later, marks = changes.pop(), self.shape.marks(digits)
+            later = changes.pop()
             for k in reversed(range(len(changes))):
-                gradient["after"][k] += marks[:, k * self.shape.base : (k + 1) * self.shape.base].T @ later[:, :-1]
+                gradient["after"][k] += marks[k] @ later[:-1].T
                 later += changes[k]
-            back[at] += later
+            back[:, at] += later
 
     def backward(self, symbols: np.ndarray, going: np.ndarray, kept: tuple[np.ndarray, ...], back: np.ndarray, gradient: dict[str, np.ndarray]) -> None:
         """Adds the gradient through the steps of one window; it isn't carried further back. ``back`` is changed."""
-        n, again = self.shape.hidden, self.p["again"].T
+        n, starts = self.shape.hidden, (going == 0).any(axis=1)
         before, _, gates, inner = kept
         z, r, new = gates[:, :n], gates[:, n : 2 * n], gates[:, 2 * n :]
-        slope = (1 - z) * (1 - new * new)
-        # How the two gates and the part of the old state in the new one change with the state after a step.
-        change = np.stack(((before - new) * z * (1 - z), slope * inner * r * (1 - r), slope * r), axis=1)
-        carried = np.zeros_like(back[0])
-        for t in range(len(symbols) - 1, -1, -1):
-            d, through = back[t], change[t]
+        # How the two gates, the part of the old state in the new one, and the old state itself change with the state after a step.
+        change = np.empty((len(gates), 4, *z.shape[1:]), np.float32)
+        again = np.concatenate((self.p["again"].T, np.eye(n)), axis=1, dtype=np.float32)
+        closed = 1 - z
+        slope = new * new
+        np.subtract(1, slope, out=slope)
+        slope *= closed
+        closed *= z
+        np.subtract(before, new, out=change[:, 0])
+        change[:, 0] *= closed
+        np.multiply(slope, r, out=change[:, 2])
+        np.subtract(1, r, out=closed)
+        closed *= inner
+        np.multiply(closed, change[:, 2], out=change[:, 1])
+        change[:, 3] = z
+        carried, through = np.zeros_like(back[0]), change.reshape(len(gates), 4 * n, -1)
+        for d, parts, rows, start, goes in zip(back[::-1], change[::-1], through[::-1], starts[::-1], going[::-1]):
             d += carried
-            through *= d
-            carried = again @ through.reshape(3 * n, -1)
-            carried += d * z[t]
-            carried *= going[t]
-        through = change.reshape(gates.shape)
+            parts *= d
+            np.matmul(again, rows, out=carried)
+            if start:
+                carried *= goes
+        through = through[:, : 3 * n]
         gradient["again"] += (through @ before.transpose(0, 2, 1)).sum(axis=0)
         np.multiply(back, slope, out=through[:, 2 * n :])
-        flat, rows = symbols.ravel(), through.transpose(0, 2, 1).reshape(-1, 3 * n)
-        _add_rows(gradient["table"], np.where(flat < self.shape.symbols, flat, OTHER).astype(np.int16), rows)
-        rare = np.flatnonzero(flat >= self.shape.symbols)
+        self._add_inputs(symbols.ravel(), through.transpose(0, 2, 1).reshape(-1, 3 * n), gradient)
+
+    def _add_inputs(self, symbols: np.ndarray, rows: np.ndarray, gradient: dict[str, np.ndarray]) -> None:
+        """Adds each symbol's row to the gradient of its vectors."""
+        group, size = self.shape.group(symbols), self.shape.members
+        order = np.argsort(group, kind="stable")
+        symbols, rows = symbols[order], rows.take(order, axis=0)
+        edges = np.searchsorted(group[order], np.arange(1, self.shape.classes + 2)).tolist()
+        gradient["table"][OTHER] += rows[: edges[0]].sum(axis=0)
+        members = _marks((symbols[None, edges[0] :] - 1) % size, size)[0]
+        for c, (a, b) in enumerate(zip(edges, edges[1:])):
+            if a < b:
+                gradient["table"][1 + c * size : 1 + (c + 1) * size] += members[:, a - edges[0] : b - edges[0]] @ rows[a:b]
+        rare = np.flatnonzero(symbols[: edges[0]] >= self.shape.symbols)
         if len(rare):
-            gradient["given"].reshape(-1, 3 * n)[:] += self.shape.marks(self.shape.digits(flat[rare])).T @ rows[rare]
+            marks = self.shape.marks(self.shape.digits(symbols[rare]))
+            gradient["given"].reshape(-1, rows.shape[1])[:] += marks.reshape(-1, len(rare)) @ rows[rare]
 
     def run(self, symbols: np.ndarray, lengths: np.ndarray, lanes: int, rate: float = 0.0) -> np.ndarray:
         """Log-probability of every symbol of the texts, each ending in ``END``.
@@ -253,25 +288,35 @@ class Network:
         given[side.first] = END
         going, scores = (~side.first).astype(np.float32), np.zeros(target.shape, np.float32)
         h = np.zeros((n, target.shape[1]), np.float32)
-        mean, square = (np.zeros_like(self.flat) for _ in range(2)) if rate else (None, None)
+        mean, square, flat, change = (np.zeros_like(self.flat) if rate else None for _ in range(4))
+        gradient = self.shape.parts(flat) if rate else None
         for step, start in enumerate(range(0, len(target), w), 1):
             part = slice(start, start + w)
             kept, wanted = self.forward(given[part], going[part], h), target[part].ravel()
             h, places = kept[1][-1], np.flatnonzero(wanted >= 0)
             places = places[np.argsort(self.shape.group(wanted[places]), kind="stable")]
-            flat = np.zeros_like(self.flat) if rate else None
-            gradient = self.shape.parts(flat) if rate else None
-            states = kept[1].transpose(0, 2, 1).reshape(-1, n)
-            scores[part].reshape(-1)[places], back = self.output(states[places], wanted[places], gradient)
+            states = kept[1].transpose(1, 0, 2).reshape(n, -1)
+            if rate:
+                flat[:] = 0
+            scores[part].reshape(-1)[places], back = self.output(states.take(places, axis=1).T, wanted[places], gradient)
             if rate:
                 states[:] = 0
-                states[places] = back
-                back = np.ascontiguousarray(states.reshape(-1, target.shape[1], n).transpose(0, 2, 1))
+                states[:, places] = back.T
+                back = np.ascontiguousarray(states.reshape(n, -1, target.shape[1]).transpose(1, 0, 2))
                 self.backward(given[part], going[part], kept, back, gradient)
                 flat /= max(1, len(places))
-                mean += 0.1 * (flat - mean)
-                square += 0.01 * (flat * flat - square)
-                self.flat += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+                mean *= 0.9
+                mean += np.multiply(flat, 0.1, out=change)
+                square *= 0.99
+                flat *= change
+                flat *= 0.1
+                square += flat
+                np.sqrt(square, out=change)
+                change *= (1 - 0.99**step) ** -0.5
+                change += 1e-6
+                np.divide(mean, change, out=change)
+                change *= rate / (1 - 0.9**step)
+                self.flat += change
         return side.read(scores)
 
 
@@ -406,16 +451,8 @@ def _numbered_words(counts: DataFrame, first: int) -> DataFrame:
     return placed.select("term", "n", (before[part] + F.col("__at").bitwiseAND((1 << 33) - 1)).cast("int").alias("symbol"))
 
 
-def train(
-    docs: DataFrame, text_col: str = "text", shape: Shape | None = None, common: int = 200_000, lanes: int = 128, rate: float = 0.01, rounds: int = 2
-) -> tuple[LanguageModel, DataFrame]:
-    """A model of all texts in ``docs``, and a written table of the words outside it (``term``, ``n``, ``symbol``).
-
-    At most ``common`` words and their counts are kept with the model, those above a
-    count that the histogram of counts gives; the rest stay in the table. An empty
-    table gives a model that has seen no word.
-    """
-    shape = shape or Shape()
+def _untrained(docs: DataFrame, text_col: str, shape: Shape, common: int) -> tuple[LanguageModel, DataFrame]:
+    """The words of ``docs`` with the network's first weights, as ``train`` returns them."""
     counts = checkpointed(term_counts(docs, text_col))
     sizes = sorted(((r.n, r["count"]) for r in counts.groupBy("n").count().toLocalIterator()), reverse=True)
     total, kept, least = docs.count(), 0, 0
@@ -442,9 +479,29 @@ def train(
     start = np.random.default_rng(7).normal(0, 0.1, shape.size).astype(np.float32)
     other = words - int(frequency[inside].sum()), distinct - int(inside.sum())
     model = LanguageModel(keys[order], frequency[order], symbols[order], start, words + total, distinct + (total > 0), total, *other, shape, totals)
-    coded = _written(_encoded(docs, model, rest, text_col).select("symbols", "rare"))
+    return model, rest
+
+
+def _learn(coded: DataFrame, model: LanguageModel, lanes: int, rate: float, rounds: int) -> None:
+    """Trains the model's network on all encoded texts, ``rounds`` times."""
+    # Copies that see few words each have a worse average, so small files are joined while every core has work.
+    copies = max(coded.sparkSession.sparkContext.defaultParallelism, model.tokens // COPY_TOKENS)
+    coded = coded.select("symbols", "rare").coalesce(copies)
     for _ in range(rounds):
         model.weights = _average_weights(coded, model, lanes, rate)
+
+
+def train(
+    docs: DataFrame, text_col: str = "text", shape: Shape | None = None, common: int = 200_000, lanes: int = 128, rate: float = 0.01, rounds: int = 2
+) -> tuple[LanguageModel, DataFrame]:
+    """A model of all texts in ``docs``, and a written table of the words outside it (``term``, ``n``, ``symbol``).
+
+    At most ``common`` words and their counts are kept with the model, those above a
+    count that the histogram of counts gives; the rest stay in the table. An empty
+    table gives a model that has seen no word.
+    """
+    model, rest = _untrained(docs, text_col, shape or Shape(), common)
+    _learn(_written(_encoded(docs, model, rest, text_col).select("symbols", "rare")), model, lanes, rate, rounds)
     return model, rest
 
 
@@ -459,8 +516,27 @@ def score_texts(docs: DataFrame, model: LanguageModel, rest: DataFrame, doc_id:
     Words that aren't kept with the model are looked up by a join. A null or empty text
     is its end alone; repeated documents each get a row; an empty table gives an empty result.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model.shape, model.weights, model.totals))
     coded = _encoded(docs.select(F.col(doc_id).alias("__id"), F.col(text_col).alias("__own")), model, rest, "__own", ("__id",))
+    return _scores(coded, model, doc_id, lanes)
+
+
+def train_and_score(
+    docs: DataFrame, learns: Column, doc_id: str = "doc_id", text_col: str = "text", shape: Shape | None = None, common: int = 200_000, lanes: int = 128, rate: float = 0.01, rounds: int = 2
+) -> tuple[LanguageModel, DataFrame]:
+    """A model of the texts for which ``learns`` is true, and the scores of all texts as ``score_texts`` gives them.
+
+    Every text is encoded once, for training and for its score.
+    """
+    docs = docs.select(F.col(doc_id).alias("__id"), F.col(text_col).alias("__own"), F.coalesce(learns, F.lit(False)).alias("__learns"))
+    model, rest = _untrained(docs.where("__learns"), "__own", shape or Shape(), common)
+    coded = _written(_encoded(docs, model, rest, "__own", ("__id", "__learns")))
+    _learn(coded.where("__learns"), model, lanes, rate, rounds)
+    return model, _scores(coded, model, doc_id)
+
+
+def _scores(coded: DataFrame, model: LanguageModel, doc_id: str, lanes: int = 512) -> DataFrame:
+    """The rows of ``score_texts`` from encoded texts."""
+    sent = coded.sparkSession.sparkContext.broadcast((model.shape, model.weights, model.totals))
     coded = coded.select("symbols", "rare", "__id", "n_common", "common", "n_found", "found")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -136,6 +136,5 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its log10 probability by word counts and by the recurrent network."""
     docs = _table(spark, folder, "documents")
-    model, counts = language_model.train(docs.where(~_in_fold(1)))
-    scores = language_model.score_texts(docs, model, counts)
+    model, scores = language_model.train_and_score(docs, ~_in_fold(1))
     return scores.select("doc_id", _in_fold(1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerflow.llm.language_model import Network, Shape, score_texts, train
+from ledgerflow.llm.language_model import Network, Shape, score_texts, train, train_and_score
 
 
 def test_gradient_equals_differences():
@@ -91,3 +91,19 @@ def test_context_tells_rare_words_apart(spark):
         model, rest = train(docs, shape=Shape(16, 1, 2, 16), common=common, lanes=16, rate=0.02)
         r = score_texts(docs.limit(20), model, rest).groupBy().sum("score", "base_score").first()
         assert r[0] > 0.6 * r[1]  # both are negative
+
+
+def test_one_encoding_serves_training_and_scores(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 500}" for _ in range(30)), i % 4 > 0 if i % 7 else None) for i in range(200)] + [(200, None, True), (3, "", False)]
+    docs = spark.createDataFrame(rows, "id long, body string, learns boolean").repartition(1).cache()
+    options = {"shape": Shape(8, 5, 5, 16), "common": 60, "lanes": 16, "rate": 0.02}
+    model, scores = train_and_score(docs, docs.learns, "id", "body", **options)
+    apart, rest = train(docs.where("learns"), "body", **options)
+    assert (model.tokens, model.distinct) == (apart.tokens, apart.distinct)
+    by_id = lambda found: sorted(tuple(r) for r in found.collect())
+    got, want = by_id(scores), by_id(score_texts(docs, apart, rest, "id", "body"))
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    assert [r[3] for r in got] == pytest.approx([r[3] for r in want])
+    # Texts come to the network in another order, so only the whole is compared.
+    assert sum(r[4] for r in got) == pytest.approx(sum(r[4] for r in want), rel=0.01)
